@@ -34,6 +34,10 @@ def cell_codes(binned: DataFrame, catalog: BinCatalog) -> list[Column]:
             for f in catalog.features]
 
 
+def _feature_is(name: str):
+    return lambda s: s["feature"] == F.lit(name)
+
+
 def rule_keys(rules: DataFrame, catalog: BinCatalog) -> DataFrame:
     """Add ``k_<feature>`` (required bin, -1 free, -3 conflicting) and ``matchable``.
 
@@ -44,8 +48,7 @@ def rule_keys(rules: DataFrame, catalog: BinCatalog) -> DataFrame:
     cols = []
     for f in catalog.features:
         bins = F.array_distinct(F.transform(
-            F.filter("path", lambda s, name=f.name: s["feature"] == F.lit(name)),
-            lambda s: s["bin_idx"]))
+            F.filter("path", _feature_is(f.name)), lambda s: s["bin_idx"]))
         cols.append(F.when(F.size(bins) == 0, F.lit(FREE))
                     .when(F.size(bins) == 1, F.get(bins, 0))
                     .otherwise(F.lit(CONFLICT)).alias(f.key_column()))
