@@ -105,3 +105,98 @@ def extract_features(spark: SparkSession, root: str) -> DataFrame:
 def feature_label_pairs(spark: SparkSession, root: str) -> DataFrame:
     """One (image, feature, value, label) row per example and feature."""
     return ex.feature_label_pairs(archive_examples(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over views named after the tables).  Each statement
+# states what its job returns in plain SQL; tests compare the two.
+
+# Words of a title the way the learner counts them (see functions.text).
+TITLE_WORDS_SQL = """CAST(CASE WHEN coalesce({t}, '') = '' THEN 1
+     WHEN rtrim({t}, ' ') = '' THEN 0
+     ELSE len(string_split(rtrim({t}, ' '), ' ')) END AS INTEGER)"""
+
+# Valid posts (usable key, one row per post_seq) projected to the features.
+POST_FEATURES_CTE = f"""valid_posts AS (
+  SELECT * EXCLUDE (_dup) FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_seq) AS _dup
+    FROM posts WHERE image_id IS NOT NULL AND image_id <> -1) WHERE _dup = 1
+), features AS (
+  SELECT post_seq, image_id, coalesce(unixtime, 0) AS unixtime,
+         {TITLE_WORDS_SQL.format(t='title')} AS number_words_title,
+         coalesce(total_votes, 0) AS attention, coalesce(score, 0) AS rating,
+         coalesce(number_of_comments, 0) AS engagement,
+         CAST(epoch_us(arrived_at) // 240000000 AS BIGINT) AS batch_id
+  FROM valid_posts
+)"""
+
+# One labelled example per image: oldest post's features, post count, label.
+EXAMPLES_CTE = POST_FEATURES_CTE + """, examples AS (
+  SELECT image_id, number_words_title, attention, rating, engagement, unixtime, n_posts,
+         CASE WHEN n_posts >= 2 THEN 1 ELSE 0 END AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY unixtime, post_seq DESC) AS rn,
+               count(*) OVER (PARTITION BY image_id) AS n_posts FROM features)
+  WHERE rn = 1
+)"""
+
+# The same per (arrival batch, image).
+BATCH_EXAMPLES_CTE = POST_FEATURES_CTE + """, batch_examples AS (
+  SELECT batch_id, image_id, number_words_title, attention, rating, engagement, unixtime, n_posts,
+         CASE WHEN n_posts >= 2 THEN 1 ELSE 0 END AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, image_id
+                                     ORDER BY unixtime, post_seq DESC) AS rn,
+               count(*) OVER (PARTITION BY batch_id, image_id) AS n_posts FROM features)
+  WHERE rn = 1
+)"""
+
+EXAMPLES_SQL = "WITH " + EXAMPLES_CTE + " SELECT * FROM examples"
+
+FIRST_POST_SQL = ("WITH " + EXAMPLES_CTE + " SELECT image_id, unixtime, number_words_title,"
+                  " attention, rating, engagement FROM examples")
+
+REPOST_COUNTS_SQL = """SELECT image_id, count(DISTINCT post_seq) AS n_posts FROM posts
+WHERE image_id IS NOT NULL AND image_id <> -1 GROUP BY image_id"""
+
+LABEL_AT_THREE_SQL = f"""SELECT image_id, n_posts, CASE WHEN n_posts >= 3 THEN 1 ELSE 0 END AS label
+FROM ({REPOST_COUNTS_SQL})"""
+
+MAX_REPOSTS_SQL = f"""SELECT max(n_posts) AS max_posts,
+  CAST(count(*) FILTER (WHERE n_posts = (SELECT max(n_posts) FROM ({REPOST_COUNTS_SQL}))) AS BIGINT)
+    AS n_images
+FROM ({REPOST_COUNTS_SQL})"""
+
+EXAMPLES_BEFORE_2021_SQL = "WITH " + EXAMPLES_CTE + " SELECT * FROM examples WHERE unixtime < 1609459200"
+
+EXAMPLES_PER_BATCH_SQL = "WITH " + BATCH_EXAMPLES_CTE + " SELECT * FROM batch_examples"
+
+CLASS_COUNTS_SQL = "WITH " + EXAMPLES_CTE + """, c AS (
+  SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1 FROM examples)
+SELECT 0 AS label, n0 AS n_examples, CASE WHEN n0 + n1 > 0 THEN n0 / (n0 + n1) END AS share FROM c
+UNION ALL
+SELECT 1, n1, CASE WHEN n0 + n1 > 0 THEN n1 / (n0 + n1) END FROM c"""
+
+# Exact 80/20 split in the reproducible hash order.
+HOLDOUT_SPLIT_SQL = "WITH " + EXAMPLES_CTE + """, h AS (
+  SELECT image_id,
+         (((image_id % 2147483647) + 2147483647) % 2147483647) * 1103515245 % 2147483647 AS h
+  FROM examples)
+SELECT image_id, row_number() OVER (ORDER BY h, image_id) AS pos,
+       row_number() OVER (ORDER BY h, image_id) <= (count(*) OVER () * 80) // 100 AS is_train
+FROM h"""
+
+REPOST_COUNT_DISTRIBUTION_SQL = f"""SELECT n_posts, count(*) AS n_images,
+  CAST(sum(count(*)) OVER (ORDER BY n_posts DESC) AS BIGINT) AS n_images_at_least
+FROM ({REPOST_COUNTS_SQL}) GROUP BY n_posts"""
+
+TITLE_WORD_COUNT_SQL = f"""SELECT post_seq, any_value(image_id) AS image_id,
+  any_value({TITLE_WORDS_SQL.format(t='title')}) AS words
+FROM posts GROUP BY post_seq"""
+
+EXTRACT_FEATURES_SQL = ("WITH " + POST_FEATURES_CTE + " SELECT post_seq, image_id, unixtime,"
+                        " number_words_title, attention, rating, engagement FROM features")
+
+FEATURE_LABEL_PAIRS_SQL = "WITH " + EXAMPLES_CTE + """
+SELECT image_id, 'number_words_title' AS feature, number_words_title AS value, label FROM examples
+UNION ALL SELECT image_id, 'attention', attention, label FROM examples
+UNION ALL SELECT image_id, 'rating', rating, label FROM examples
+UNION ALL SELECT image_id, 'engagement', engagement, label FROM examples"""

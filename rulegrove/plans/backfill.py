@@ -13,11 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rulegrove.functions.batches import batch_id as batch_of, batch_start
-from rulegrove.operators import examples as ex
-from rulegrove.operators.batch_learning import GroupRun, learn_groups, split_counts
+from rulegrove.operators.batch_learning import GroupRun, codes_as_bins, learn_groups, split_counts
 from rulegrove.operators.champion import pair_wrong_counts, select_champion as choose
 from rulegrove.operators.splits import bin_entropy, split_scores
-from rulegrove.operators.batch_learning import codes_as_bins
 from rulegrove.plans.archive import batch_examples
 from rulegrove.plans.history import mixed_batch_examples
 from rulegrove.plans.learning import catalog
@@ -133,5 +131,3 @@ def retrain_with_history(spark: SparkSession, root: str) -> DataFrame:
     metrics.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
-
-__all__ = ["ex"]
