@@ -12,7 +12,7 @@ from rulegrove.operators import splits as S
 from rulegrove.operators.holdout import holdout_split as split_examples
 from rulegrove.operators.scoring import cell_code_counts, cell_map, wrong_counts
 from rulegrove.operators.tree import grow_trees
-from rulegrove.plans.archive import archive_examples
+from rulegrove.plans.archive import EXAMPLES_CTE, archive_examples
 from rulegrove.session import job_dir
 from rulegrove.sources.tables import read_bin_ranges
 
@@ -165,3 +165,125 @@ def cell_predictions(spark: SparkSession, root: str) -> DataFrame:
     for c in real[1:]:
         cond = cond & c
     return cmap.where(cond).select(*codes, "prediction", "is_fallback")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Bins come from a lookup in bin_ranges: the smallest
+# bin_idx of a range of the feature holding the value.
+
+
+FEATURE_NAMES = ("number_words_title", "attention", "rating", "engagement")
+
+BIN_LOOKUP_SQL = """(SELECT min(r.bin_idx) FROM bin_ranges r WHERE r.feature = '{f}'
+   AND (r.lo IS NULL OR e.{f} >= r.lo) AND (r.hi IS NULL OR e.{f} <= r.hi))"""
+
+# Examples with one bin column per feature.
+BINNED_CTE = EXAMPLES_CTE + ", binned AS (SELECT e.*, " + ", ".join(
+    BIN_LOOKUP_SQL.format(f=f) + f" AS {f}_bin" for f in FEATURE_NAMES) + " FROM examples e)"
+
+# Distinct bins of the catalog, and examples in long form (one row per feature).
+CATALOG_CTE = """, bins AS (
+  SELECT b.feature, f.feature_idx, b.bin_idx, b.bin_name
+  FROM (SELECT feature, bin_idx, min(bin_name) AS bin_name FROM bin_ranges
+        GROUP BY feature, bin_idx) b
+  JOIN (SELECT feature, min(feature_idx) AS feature_idx FROM bin_ranges GROUP BY feature) f
+    USING (feature)
+), long AS (""" + " UNION ALL ".join(
+    f"SELECT image_id, label, '{f}' AS feature, {f}_bin AS bin_idx FROM binned"
+    for f in FEATURE_NAMES) + ")"
+
+ENTROPY_SQL_EXPR = """(CASE WHEN {n0} + {n1} = 0 THEN 1.0 ELSE
+  -(CASE WHEN {n0} > 0 THEN ({n0} / ({n0} + {n1})) * log2({n0} / ({n0} + {n1})) ELSE 0 END
+    + CASE WHEN {n1} > 0 THEN ({n1} / ({n0} + {n1})) * log2({n1} / ({n0} + {n1})) ELSE 0 END) END)"""
+
+BIN_FEATURES_SQL = "WITH " + BINNED_CTE + """ SELECT image_id, number_words_title_bin,
+  attention_bin, rating_bin, engagement_bin, label FROM binned"""
+
+FILTER_RATING_NEGATIVE_SQL = "WITH " + EXAMPLES_CTE + """ SELECT image_id, rating, label
+FROM examples e WHERE EXISTS (SELECT 1 FROM bin_ranges r WHERE r.feature = 'rating'
+  AND r.bin_name = 'rating_negative'
+  AND (r.lo IS NULL OR e.rating >= r.lo) AND (r.hi IS NULL OR e.rating <= r.hi))"""
+
+_CELLS_CTE = BINNED_CTE + CATALOG_CTE + """, counts AS (
+  SELECT number_words_title_bin AS w, attention_bin AS a, rating_bin AS r, engagement_bin AS g,
+         count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1
+  FROM binned GROUP BY ALL
+), grid AS (
+  SELECT w.bin_idx AS w, a.bin_idx AS a, r.bin_idx AS r, g.bin_idx AS g
+  FROM (SELECT bin_idx FROM bins WHERE feature = 'number_words_title') w,
+       (SELECT bin_idx FROM bins WHERE feature = 'attention') a,
+       (SELECT bin_idx FROM bins WHERE feature = 'rating') r,
+       (SELECT bin_idx FROM bins WHERE feature = 'engagement') g
+), cells AS (
+  SELECT grid.w, grid.a, grid.r, grid.g, coalesce(c.n0, 0) AS n0, coalesce(c.n1, 0) AS n1
+  FROM grid LEFT JOIN counts c ON c.w = grid.w AND c.a = grid.a AND c.r = grid.r AND c.g = grid.g
+)"""
+
+CELL_CLASS_COUNTS_SQL = "WITH " + _CELLS_CTE + """
+SELECT w AS number_words_title_bin, a AS attention_bin, r AS rating_bin, g AS engagement_bin, n0, n1
+FROM cells
+UNION ALL
+SELECT w, a, r, g, n0, n1 FROM counts WHERE w IS NULL OR a IS NULL OR r IS NULL OR g IS NULL"""
+
+MAJORITY_CLASS_SQL = "WITH " + _CELLS_CTE + """
+SELECT w AS number_words_title_bin, a AS attention_bin, r AS rating_bin, g AS engagement_bin,
+  CASE WHEN n0 + n1 = 0 THEN NULL WHEN n1 > n0 THEN 1 ELSE 0 END AS majority FROM cells"""
+
+ENTROPY_OF_ALL_SQL = "WITH " + EXAMPLES_CTE + """, c AS (
+  SELECT count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1
+  FROM examples)
+SELECT n0, n1, """ + ENTROPY_SQL_EXPR.format(n0="n0", n1="n1") + " AS entropy FROM c"
+
+_BIN_ENTROPY_CTE = BINNED_CTE + CATALOG_CTE + """, bin_counts AS (
+  SELECT b.feature, b.feature_idx, b.bin_idx, b.bin_name,
+         count(l.image_id) FILTER (WHERE l.label = 0) AS n0,
+         count(l.image_id) FILTER (WHERE l.label = 1) AS n1
+  FROM bins b LEFT JOIN long l ON l.feature = b.feature AND l.bin_idx = b.bin_idx
+  GROUP BY ALL
+), bin_entropy AS (
+  SELECT *, """ + ENTROPY_SQL_EXPR.format(n0="n0", n1="n1") + """ AS entropy FROM bin_counts
+), scores AS (
+  SELECT feature, feature_idx, sum(entropy) AS entropy_sum, 1.0 - sum(entropy) AS score,
+         CAST(row_number() OVER (ORDER BY round(sum(entropy), 9), feature_idx) AS INTEGER) AS rank
+  FROM bin_entropy GROUP BY feature, feature_idx
+)"""
+
+BIN_ENTROPY_SQL = "WITH " + _BIN_ENTROPY_CTE + " SELECT * FROM bin_entropy"
+
+SPLIT_SCORES_SQL = "WITH " + _BIN_ENTROPY_CTE + " SELECT * FROM scores"
+
+BEST_SPLIT_SQL = "WITH " + _BIN_ENTROPY_CTE + """ SELECT feature, bin_idx, bin_name, n0, n1, entropy
+FROM bin_entropy WHERE feature = (SELECT feature FROM scores WHERE rank = 1)"""
+
+# Second level: for each bin of the root feature, the best of the other features.
+SPLIT_SEGMENTS_SQL = "WITH " + _BIN_ENTROPY_CTE + """, root AS (
+  SELECT feature FROM scores WHERE rank = 1
+), root_bins AS (
+  SELECT bin_idx AS root_bin FROM bins WHERE feature = (SELECT feature FROM root)
+), ex_root AS (
+  SELECT image_id, label, bin_idx AS root_bin FROM long WHERE feature = (SELECT feature FROM root)
+), segments AS (
+  SELECT rb.root_bin, count(er.image_id) FILTER (WHERE er.label = 0) AS n0,
+         count(er.image_id) FILTER (WHERE er.label = 1) AS n1
+  FROM root_bins rb LEFT JOIN ex_root er ON er.root_bin = rb.root_bin GROUP BY rb.root_bin
+), child_counts AS (
+  SELECT rb.root_bin, b.feature, b.feature_idx, b.bin_idx,
+         count(l.image_id) FILTER (WHERE l.label = 0) AS n0,
+         count(l.image_id) FILTER (WHERE l.label = 1) AS n1
+  FROM root_bins rb CROSS JOIN bins b
+  LEFT JOIN ex_root er ON er.root_bin = rb.root_bin
+  LEFT JOIN long l ON l.image_id = er.image_id AND l.feature = b.feature AND l.bin_idx = b.bin_idx
+  WHERE b.feature <> (SELECT feature FROM root)
+  GROUP BY ALL
+), sums AS (
+  SELECT root_bin, feature, feature_idx,
+         sum(""" + ENTROPY_SQL_EXPR.format(n0="n0", n1="n1") + """) AS entropy_sum
+  FROM child_counts GROUP BY ALL
+), best AS (
+  SELECT root_bin, arg_min(feature, (round(entropy_sum, 9), feature_idx)) AS next_feature,
+         arg_min(entropy_sum, (round(entropy_sum, 9), feature_idx)) AS entropy_sum
+  FROM sums GROUP BY root_bin
+)
+SELECT (SELECT feature FROM root) AS root_feature, s.root_bin, s.n0, s.n1, b.next_feature,
+       b.entropy_sum
+FROM segments s JOIN best b USING (root_bin)"""
