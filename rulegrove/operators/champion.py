@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rulegrove.lineage import cut_lineage
-from rulegrove.operators.scoring import wrong_counts
 
 
 def pair_wrong_counts(test_counts: DataFrame, cmap: DataFrame, catalog, group: str = "batch_id"
@@ -65,24 +64,33 @@ def champion_chain(pairs: DataFrame, batches: DataFrame) -> DataFrame:
     return reach.join(successors, "node").select(F.col("node").alias("b"), "next_b")
 
 
-def select_champion(pairs: DataFrame, n_test: DataFrame) -> DataFrame:
+def select_champion(pairs: DataFrame, n_test: DataFrame, initial: int | None = None) -> DataFrame:
     """Per batch: error, champion_error, champion_batch_id, promoted.
 
-    ``n_test``: b, n_test for every batch with test rows.  The running
-    champion is a running maximum over the batch sequence, whose length is
-    the number of batches, not of rows.
+    ``n_test``: b, n_test for every batch with test rows.  ``initial`` is the
+    champion carried in from earlier batches (its tree must appear in
+    ``pairs`` as m); without one the first batch's tree becomes champion.
+    The running champion is a running maximum over the batch sequence, whose
+    length is the number of batches, not of rows.
     """
-    chain = champion_chain(pairs, n_test.select("b"))
+    batches = n_test.select("b")
+    if initial is not None:
+        batches = batches.unionByName(n_test.sparkSession.range(1).select(
+            F.lit(initial).cast("bigint").alias("b")))
+    chain = champion_chain(pairs, batches)
     own = pairs.where(F.col("m") == F.col("b")).select("b", F.col("n_wrong").alias("own_wrong"))
     per_batch = (n_test.join(own, "b", "left")
                  .join(chain.select("b", F.lit(True).alias("promoted")), "b", "left")
                  .withColumn("promoted", F.coalesce("promoted", F.lit(False))))
     order = Window.orderBy("b")
     running = order.rowsBetween(Window.unboundedPreceding, 0)
+    start = F.lit(initial).cast("bigint")
     with_champ = per_batch.select(
         "b", "n_test", "own_wrong", "promoted",
-        F.max(F.when(F.col("promoted"), F.col("b"))).over(running).alias("champion_batch_id"))
-    with_prev = with_champ.withColumn("prev_champion", F.lag("champion_batch_id").over(order))
+        F.coalesce(F.max(F.when(F.col("promoted"), F.col("b"))).over(running), start)
+        .alias("champion_batch_id"))
+    with_prev = with_champ.withColumn(
+        "prev_champion", F.coalesce(F.lag("champion_batch_id").over(order), start))
     prev_err = pairs.select(F.col("m").alias("prev_champion"), "b",
                             F.col("n_wrong").alias("champ_wrong"))
     out = with_prev.join(prev_err, ["prev_champion", "b"], "left")

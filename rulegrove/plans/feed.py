@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rulegrove.functions.batches import batch_id, batch_start
 from rulegrove.operators import examples as ex
+from rulegrove.plans.archive import TITLE_WORDS_SQL
 from rulegrove.session import job_dir
 from rulegrove.sources.feed import REASONS, SUBMISSION_COLUMNS, parse_lines, rejected_lines
 from rulegrove.sources.tables import read_feed_lines
@@ -130,3 +131,105 @@ def approx_distinct_images_per_batch(spark: SparkSession, root: str) -> DataFram
     return (parsed.groupBy("batch_id")
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("image_id", SKETCH_LG_K))
                  .cast("double").alias("approx_images")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  Lists are 1-based there: field i is f[i + 1].
+
+def _strict_int_sql(x: str, type_name: str) -> str:
+    return f"(CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS {type_name}) END)"
+
+
+def _int_or_zero_sql(x: str, type_name: str) -> str:
+    return f"(CASE WHEN {x} = '' THEN 0 ELSE {_strict_int_sql(x, type_name)} END)"
+
+
+# Every feed row parsed, with its rejection reason (NULL when valid).
+PARSED_FEED_CTE = """p0 AS (
+  SELECT line_id, arrived_at, line, line || ' ' AS l FROM feed_lines
+), p1 AS (
+  SELECT *, length(l) - length(replace(l, '"', '')) AS nq, strpos(l, '"') AS q1,
+         length(l) - strpos(reverse(l), '"') + 1 AS ql
+  FROM p0
+), p2 AS (
+  SELECT *, string_split(CASE WHEN nq >= 2 THEN regexp_replace(l, '(?s)".*"', '') ELSE l END, ',')
+              AS f,
+         substring(l, q1 + 1) AS after_q
+  FROM p1
+), p3 AS (
+  SELECT *,
+    CASE WHEN nq >= 1 THEN (CASE WHEN strpos(after_q, '"') > 0
+                                 THEN substring(after_q, 1, strpos(after_q, '"') - 1)
+                                 ELSE after_q END)
+         ELSE f[4] END AS word_text,
+    """ + _strict_int_sql("f[1]", "BIGINT") + """ AS image_id,
+    """ + _int_or_zero_sql("f[2]", "BIGINT") + """ AS unixtime,
+    """ + _int_or_zero_sql("f[5]", "INTEGER") + """ AS total_votes,
+    """ + _int_or_zero_sql("f[11]", "INTEGER") + """ AS score,
+    """ + _int_or_zero_sql("f[12]", "INTEGER") + """ AS number_of_comments
+  FROM p2
+), parsed AS (
+  SELECT line_id, arrived_at, line, image_id, unixtime, f[3] AS rawtime,
+         CASE WHEN nq >= 2 THEN substring(l, q1 + 1, ql - q1 - 1) ELSE f[4] END AS title,
+         """ + TITLE_WORDS_SQL.format(t="word_text") + """ AS number_words_title,
+         total_votes, f[6] AS reddit_id, f[8] AS subreddit, score, number_of_comments,
+         f[13] AS username,
+         CASE WHEN len(f) <> 15 THEN 'field_count'
+              WHEN image_id IS NULL THEN 'bad_key'
+              WHEN unixtime IS NULL OR total_votes IS NULL OR score IS NULL
+                   OR number_of_comments IS NULL THEN 'bad_number'
+              WHEN image_id = -1 THEN 'sentinel_key' END AS reason,
+         CAST(epoch_us(arrived_at) // 240000000 AS BIGINT) AS batch_id
+  FROM p3
+)"""
+
+PARSE_SUBMISSIONS_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT line_id, arrived_at, image_id,
+  unixtime, rawtime, title, number_words_title, total_votes, reddit_id, subreddit, score,
+  number_of_comments, username FROM parsed WHERE reason IS NULL"""
+
+REJECT_LINES_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT line_id, arrived_at, reason, line
+FROM parsed WHERE reason IS NOT NULL"""
+
+REJECT_REASON_COUNTS_SQL = "WITH " + PARSED_FEED_CTE + """, reasons AS (
+  SELECT * FROM (VALUES ('field_count'), ('bad_key'), ('bad_number'), ('sentinel_key')) v(reason))
+SELECT r.reason, count(p.line_id) AS n_rows, count(DISTINCT p.line_id) AS n_line_ids
+FROM reasons r LEFT JOIN parsed p ON p.reason = r.reason GROUP BY r.reason"""
+
+# One example per image from the valid feed rows (all repeats count).
+LINE_EXAMPLES_SQL = "WITH " + PARSED_FEED_CTE + """
+SELECT image_id, number_words_title, total_votes AS attention, score AS rating,
+       number_of_comments AS engagement, unixtime, n_posts,
+       CASE WHEN n_posts >= 2 THEN 1 ELSE 0 END AS label
+FROM (SELECT *, row_number() OVER (PARTITION BY image_id ORDER BY unixtime, line_id DESC) AS rn,
+             count(*) OVER (PARTITION BY image_id) AS n_posts
+      FROM parsed WHERE reason IS NULL)
+WHERE rn = 1"""
+
+FEED_REPLAYS_SQL = """SELECT line_id, count(*) AS n_received, count(DISTINCT arrived_at) AS n_arrivals,
+  min(arrived_at) AS first_arrival, max(arrived_at) AS last_arrival
+FROM feed_lines GROUP BY line_id HAVING count(*) >= 2"""
+
+MICRO_BATCHES_SQL = """WITH b AS (
+  SELECT CAST(epoch_us(arrived_at) // 240000000 AS BIGINT) AS batch_id, line_id FROM feed_lines
+), per AS (
+  SELECT batch_id, count(*) AS n_lines, count(DISTINCT line_id) AS n_line_ids FROM b GROUP BY batch_id
+), spine AS (
+  SELECT unnest(range(min(batch_id), max(batch_id) + 1)) AS batch_id FROM per
+)
+SELECT s.batch_id, to_timestamp(s.batch_id * 240) AS batch_start,
+       coalesce(p.n_lines, 0) AS n_lines, coalesce(p.n_line_ids, 0) AS n_line_ids
+FROM spine s LEFT JOIN per p USING (batch_id)"""
+
+BATCH_COUNTS_SQL = "WITH " + PARSED_FEED_CTE + """, img AS (
+  SELECT batch_id, image_id, count(*) AS n FROM parsed WHERE reason IS NULL GROUP BY ALL
+), per AS (
+  SELECT batch_id, count(*) AS n_lines FROM parsed GROUP BY batch_id
+), ex AS (
+  SELECT batch_id, CAST(sum(n) AS BIGINT) AS n_valid, count(*) AS n_examples,
+         count(*) FILTER (WHERE n >= 2) AS n_label1 FROM img GROUP BY batch_id
+)
+SELECT p.batch_id, p.n_lines, coalesce(e.n_valid, 0) AS n_valid,
+       coalesce(e.n_examples, 0) AS n_examples, coalesce(e.n_label1, 0) AS n_label1,
+       (coalesce(e.n_examples, 0) * 80) // 100 AS n_train,
+       coalesce(e.n_examples, 0) - (coalesce(e.n_examples, 0) * 80) // 100 AS n_test
+FROM per p LEFT JOIN ex e USING (batch_id)"""

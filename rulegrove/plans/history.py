@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from rulegrove.operators import examples as ex
 from rulegrove.operators import history as H
-from rulegrove.plans.archive import archive_examples, batch_examples, repost_counts
+from rulegrove.plans.archive import (BATCH_EXAMPLES_CTE, EXAMPLES_CTE, REPOST_COUNTS_SQL,
+                                     archive_examples, batch_examples, repost_counts)
 from rulegrove.session import job_dir
 from rulegrove.sources.tables import read_repost_history
 
@@ -52,3 +53,36 @@ def mixed_batch_examples(spark: SparkSession, root: str) -> DataFrame:
 def mixed_examples_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch examples labelled with counts carried across batches and history."""
     return mixed_batch_examples(spark, root).select("batch_id", *ex.EXAMPLE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+COMPACT_HISTORY_SQL = """SELECT image_id, CAST(sum(n_posts) AS BIGINT) AS n_posts, count(*) AS n_rows,
+  max(recorded_at) AS last_recorded_at FROM repost_history GROUP BY image_id"""
+
+MERGED_HISTORY_SQL = f"""SELECT image_id, CAST(sum(n_posts) AS BIGINT) AS n_posts FROM (
+  {REPOST_COUNTS_SQL}
+  UNION ALL SELECT image_id, n_posts FROM repost_history) GROUP BY image_id"""
+
+MIXED_EXAMPLES_SQL = "WITH " + EXAMPLES_CTE + """, h AS (
+  SELECT image_id, sum(n_posts) AS hn FROM repost_history GROUP BY image_id)
+SELECT e.image_id, e.number_words_title, e.attention, e.rating, e.engagement, e.unixtime,
+       CAST(e.n_posts + coalesce(h.hn, 0) AS BIGINT) AS n_posts,
+       CASE WHEN e.n_posts + coalesce(h.hn, 0) >= 2 THEN 1 ELSE 0 END AS label
+FROM examples e LEFT JOIN h USING (image_id)"""
+
+_RUNNING_CTE = BATCH_EXAMPLES_CTE + """, h AS (
+  SELECT image_id, sum(n_posts) AS hn FROM repost_history GROUP BY image_id
+), running AS (
+  SELECT b.*, CAST(coalesce(h.hn, 0) + sum(b.n_posts) OVER (PARTITION BY b.image_id
+           ORDER BY b.batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS n_total
+  FROM batch_examples b LEFT JOIN h USING (image_id)
+)"""
+
+RUNNING_COUNTS_SQL = "WITH " + _RUNNING_CTE + """ SELECT batch_id, image_id, n_posts AS n_batch,
+  n_total FROM running"""
+
+MIXED_BATCH_EXAMPLES_SQL = "WITH " + _RUNNING_CTE + """ SELECT batch_id, image_id,
+  number_words_title, attention, rating, engagement, unixtime, n_total AS n_posts,
+  CASE WHEN n_total >= 2 THEN 1 ELSE 0 END AS label FROM running"""

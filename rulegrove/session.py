@@ -7,6 +7,10 @@ import os
 
 from pyspark.sql import SparkSession
 
+# Version of the layout of job folders; a new layout never resumes from
+# checkpoints or tables written in an older one.
+LAYOUT_VERSION = 1
+
 
 def build_session(master: str | None = None, app_name: str = "rulegrove",
                   shuffle_partitions: int | None = None,
@@ -15,8 +19,9 @@ def build_session(master: str | None = None, app_name: str = "rulegrove",
 
     Adaptive execution coalesces the small shuffles of tree growth and splits
     skewed partitions; the session time zone is UTC because batch ids are
-    computed from epoch seconds.  ``checkpoint_dir`` is only applied when the
-    cluster does not already name one in ``spark.checkpoint.dir``.
+    computed from epoch seconds.  ``checkpoint_dir`` names the shared folder
+    for a session built here (tests and local runs); on a cluster leave it
+    out and the cluster's ``spark.checkpoint.dir`` is used.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,25 +36,26 @@ def build_session(master: str | None = None, app_name: str = "rulegrove",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not checkpoint_root(spark, required=False):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    checkpoint_root(spark, required=False)
     return spark
 
 
 def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for job tables, streaming checkpoints and lineage cuts.
 
-    Jobs write their tables, streaming checkpoints and lineage cuts below it,
-    so that a lost executor or a restarted driver finds them again.
+    It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
+    folder below the session's warehouse directory is used (and registered as
+    the checkpoint folder), since the warehouse is where the session already
+    keeps its tables.  With ``required=False`` nothing is chosen and None is
+    returned when no folder is configured.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and required:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for "
-                           "their tables and checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/rulegrove-work"
     if root and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -62,5 +68,6 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     resumes from its checkpoint and rewrites the same tables instead of
     starting a second copy.
     """
-    digest = hashlib.sha1("\0".join(os.path.abspath(p) for p in inputs).encode()).hexdigest()[:12]
+    key = "\0".join([str(LAYOUT_VERSION), *(os.path.abspath(p) for p in inputs)])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark).rstrip('/')}/rulegrove/{job}/{digest}"

@@ -14,12 +14,11 @@ def _norm_value(v, digits: int):
         if math.isnan(v):
             return None
         return round(v, digits) + 0.0
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
     if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).isoformat()
+        t = pd.Timestamp(v)
+        if t.tzinfo is not None:
+            t = t.tz_convert("UTC").tz_localize(None)
+        return t.isoformat()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, dict):
