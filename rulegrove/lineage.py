@@ -1,18 +1,24 @@
-"""Cutting long plans at a reliable checkpoint."""
+"""Cutting long plans at written tables in the shared checkpoint folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 from rulegrove.session import checkpoint_root
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Iterative jobs (tree levels, pointer jumping) would otherwise carry every
-    earlier step in their plan; a reliable checkpoint also survives the loss
-    of the executors that computed it.
+    Later plans start from the file instead of repeating the work (and stay
+    small however many steps came before), the result survives the loss of
+    the executors that computed it, and the file's size statistics let
+    adaptive execution choose broadcast joins.  One job, no recomputation,
+    and nothing held in executor or driver memory afterwards.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark).rstrip('/')}/rulegrove/cuts/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

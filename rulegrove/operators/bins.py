@@ -147,11 +147,11 @@ class BinCatalog:
 
     def cell_structs(self, include_no_bin: bool = False) -> Column:
         """Array literal of every cell as a struct of bin columns."""
+        from rulegrove.functions.literals import struct_array
+
         choices = [list(f.bins) + ([NO_BIN] if include_no_bin else []) for f in self.features]
-        return F.array(*[
-            F.struct(*[F.lit(v).alias(f.bin_column) for f, v in zip(self.features, combo)])
-            for combo in itertools.product(*choices)
-        ])
+        return struct_array([f.bin_column for f in self.features],
+                            list(itertools.product(*choices)))
 
 
 def bin_features(examples: DataFrame, catalog: BinCatalog) -> DataFrame:

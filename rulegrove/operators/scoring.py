@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rulegrove.functions.literals import struct_array
 from rulegrove.operators.bins import FREE, NO_BIN, BinCatalog
 
 # Key of a feature constrained to conflicting bins: the leaf matches nothing.
@@ -69,7 +70,8 @@ def leaf_cells(leaves: DataFrame, catalog: BinCatalog, model_cols: Sequence[str]
     """
     df = leaves
     for f in catalog.features:
-        choices = F.array(*[F.lit(b) for b in f.bins], *([F.lit(NO_BIN)] if include_no_bin else []))
+        values = [*f.bins, *([NO_BIN] if include_no_bin else [])]
+        choices = F.expr("array(" + ", ".join(str(v) for v in values) + ")")
         k = F.col(f.key_column())
         df = df.withColumn(f"c_{f.name}",
                            F.explode(F.when(k == F.lit(FREE), choices).otherwise(F.array(k))))
@@ -94,10 +96,7 @@ def cell_map(leaves: DataFrame, catalog: BinCatalog, model_cols: Sequence[str],
     else:
         covered = covered.select(*model_cols, *codes, "label")
     models = leaves.select(*model_cols).distinct()
-    grid = models.select(*model_cols, F.inline(F.array(*[
-        F.struct(*[F.lit(v).alias(c) for c, v in zip(codes, combo)])
-        for combo in _all_codes(catalog)
-    ])))
+    grid = models.select(*model_cols, F.inline(struct_array(codes, _all_codes(catalog))))
     joined = grid.join(covered, on=[*model_cols, *codes], how="left")
     return joined.select(
         *model_cols, *codes,

@@ -17,15 +17,14 @@ from pyspark.sql import functions as F
 
 from rulegrove.defaults import SCORE_DECIMALS
 from rulegrove.functions.entropy import entropy
+from rulegrove.functions.literals import struct_array
 from rulegrove.operators.bins import BinCatalog
 
 
 def _bin_structs(catalog: BinCatalog):
-    return F.array(*[
-        F.struct(F.lit(f.name).alias("feature"), F.lit(f.idx).alias("feature_idx"),
-                 F.lit(b).alias("bin_idx"), F.lit(n).alias("bin_name"))
-        for f in catalog.features for b, n in zip(f.bins, f.names)
-    ])
+    return struct_array(["feature", "feature_idx", "bin_idx", "bin_name"],
+                        [(f.name, f.idx, b, n) for f in catalog.features
+                         for b, n in zip(f.bins, f.names)])
 
 
 def bin_entropy(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,

@@ -16,15 +16,17 @@ The learner's rules:
 How it runs: node counts depend only on the *set* of conditions, so one
 generator expands each cell row into its 2^F generalisations and one
 aggregation gives the counts of every possible node ("conjunction counts").
-Each level is then a generate (candidate children), a join with those
-counts, and two small aggregations that pick the best feature per node.
-Any number of trees grow at once: the group columns (for example
-``batch_id``) are part of every key, so the number of Spark stages depends on
-the depth, not on the number of trees, nodes or rows.
+The split of every possible node is then chosen at once (a generate of
+candidate children, a join with those counts, two small aggregations), and
+the trees are assembled by following the choices from the root.  Any number
+of trees grow at once: the group columns (for example ``batch_id``) are part
+of every key, so the number of Spark stages depends on the depth, not on the
+number of trees, nodes or rows.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -34,8 +36,9 @@ from pyspark.sql import functions as F
 
 from rulegrove.defaults import SCORE_DECIMALS
 from rulegrove.functions.entropy import entropy
-from rulegrove.operators.bins import FREE, NO_BIN, BinCatalog
+from rulegrove.functions.literals import struct_array
 from rulegrove.lineage import cut_lineage
+from rulegrove.operators.bins import FREE, NO_BIN, BinCatalog
 
 LEAF_COLUMNS = ("path", "depth", "n0", "n1", "entropy", "label")
 
@@ -53,26 +56,30 @@ def conjunction_counts(cells: DataFrame, catalog: BinCatalog,
     where that feature is free.
     """
     feats = catalog.features
-    masks = []
-    for m in range(2 ** len(feats)):
-        masks.append(F.struct(*[
-            (F.coalesce(F.col(f.bin_column), F.lit(NO_BIN)) if (m >> i) & 1 else F.lit(FREE))
-            .cast("int").alias(f.key_column())
-            for i, f in enumerate(feats)
-        ]))
+    masks = F.expr("array(" + ", ".join(
+        "named_struct(" + ", ".join(
+            f"'{f.key_column()}', " + (f"coalesce(`{f.bin_column}`, {NO_BIN})" if (m >> i) & 1
+                                       else str(FREE))
+            for i, f in enumerate(feats)) + ")"
+        for m in range(2 ** len(feats))) + ")")
     keys = key_columns(catalog)
-    expanded = cells.select(*group_cols, "n0", "n1", F.inline(F.array(*masks)))
+    expanded = cells.select(*group_cols, "n0", "n1", F.inline(masks))
     usable = reduce(lambda a, b: a & b, [F.col(k) != NO_BIN for k in keys])
     return (expanded.where(usable).groupBy(*group_cols, *keys)
             .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
 
 
+def node_structs(catalog: BinCatalog) -> Column:
+    """Array literal of every node that may split: each feature free or fixed to a bin,
+    with at least one feature left free."""
+    choices = [[FREE, *f.bins] for f in catalog.features]
+    nodes = [combo for combo in itertools.product(*choices) if FREE in combo]
+    return struct_array([f.key_column() for f in catalog.features], nodes)
+
+
 def _candidate_structs(catalog: BinCatalog) -> Column:
-    return F.array(*[
-        F.struct(F.lit(f.name).alias("feature"), F.lit(f.idx).alias("feature_idx"),
-                 F.lit(b).alias("bin_idx"))
-        for f in catalog.features for b in f.bins
-    ])
+    return struct_array(["feature", "feature_idx", "bin_idx"],
+                        [(f.name, f.idx, b) for f in catalog.features for b in f.bins])
 
 
 def candidate_children(nodes: DataFrame, conj: DataFrame, catalog: BinCatalog,
@@ -114,8 +121,8 @@ class Tree(NamedTuple):
     """Result of :func:`grow_trees`.
 
     ``leaves``: group columns, ``k_<feature>`` keys, path, depth, n0, n1,
-    entropy, label.  ``splits``: every internal node with its counts and
-    chosen split (``best_feature``, ``best_entropy_sum``).
+    entropy, label.  ``splits``: every internal node of the trees with its
+    counts and chosen split (``best_feature``, ``best_entropy_sum``).
     """
     leaves: DataFrame
     splits: DataFrame
@@ -128,6 +135,13 @@ def grow_trees(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,
     ``cells``: group columns, ``<feature>_bin`` columns and class counts n0,
     n1.  ``groups``: one row per tree to grow (a group without cells still
     gets a tree, made of empty nodes).
+
+    The split of every node that could ever be visited (at most the product
+    of (bins + 1) over the features, 180 with the default catalog) is chosen
+    in one aggregation and stored.  A node is then in the tree exactly when
+    walking from the root along the chosen splits only meets features the
+    node fixes, and no node passed at depth 2 or more is balanced; that test
+    is a fixed number of key lookups, done for every possible node at once.
     """
     user_groups = list(group_cols)
     if not user_groups:
@@ -135,51 +149,80 @@ def grow_trees(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,
         cells = cells.withColumn("_tree", F.lit(0))
         groups = groups.sparkSession.range(1).select(F.lit(0).alias("_tree"))
     group_cols = user_groups or ["_tree"]
+    feats = catalog.features
     keys = key_columns(catalog)
-    n_feats = len(catalog.features)
-    conj = cut_lineage(conjunction_counts(cells, catalog, group_cols))
-    totals = conj.where(reduce(lambda a, b: a & b, [F.col(k) == FREE for k in keys]))
-
-    open_nodes = (groups.select(*group_cols).distinct()
-                  .join(totals.select(*group_cols, "n0", "n1"), on=group_cols, how="left")
-                  .select(*group_cols, *[F.lit(FREE).alias(k) for k in keys],
-                          F.expr("CAST(array() AS ARRAY<STRUCT<feature: STRING, bin_idx: INT>>)")
-                          .alias("path"),
-                          F.lit(0).alias("depth"),
-                          F.coalesce("n0", F.lit(0)).cast("bigint").alias("n0"),
-                          F.coalesce("n1", F.lit(0)).cast("bigint").alias("n1")))
-
-    leaves, splits = [], []
     node_cols = [*group_cols, *keys]
-    for depth in range(1, n_feats + 1):
-        cand = candidate_children(open_nodes.drop("n0", "n1"), conj, catalog, group_cols)
-        best = cut_lineage(split_choice(cand, node_cols))
-        splits.append(open_nodes.join(best, on=node_cols))
-        children = (cand.join(best, on=node_cols)
-                    .where(F.col("feature") == F.col("best_feature"))
-                    .select(*group_cols,
-                            *[F.col(f"c_{k}").alias(k) for k in keys],
-                            F.concat("path", F.array(F.struct(
-                                F.col("feature").alias("feature"),
-                                F.col("bin_idx").alias("bin_idx")))).alias("path"),
-                            F.lit(depth).alias("depth"), "n0", "n1", "entropy"))
-        balanced = F.col("n0") == F.col("n1")
-        if depth == n_feats:
-            is_leaf = F.lit(True)
-            label = F.when(balanced, F.lit(None)).when(F.col("n1") > F.col("n0"), 1).otherwise(0)
-        elif depth == 1:
-            is_leaf = F.lit(False)
-            label = F.lit(None).cast("int")
-        else:
-            is_leaf = balanced
-            label = F.lit(None).cast("int")
-        children = cut_lineage(children.withColumn("is_leaf", is_leaf)
-                               .withColumn("label", label.cast("int")))
-        leaves.append(children.where("is_leaf").drop("is_leaf"))
-        open_nodes = children.where(~F.col("is_leaf")).select(
-            *group_cols, *keys, "path", "depth", "n0", "n1")
-    all_leaves = reduce(lambda a, b: a.unionByName(b), leaves)
-    all_splits = reduce(lambda a, b: a.unionByName(b), splits)
+    n_feats = len(feats)
+    tree_ids = groups.select(*group_cols).distinct()
+
+    conj = cut_lineage(conjunction_counts(cells, catalog, group_cols))
+    nodes = tree_ids.select(*group_cols, F.inline(node_structs(catalog)))
+    best = cut_lineage(split_choice(candidate_children(nodes, conj, catalog, group_cols),
+                                    node_cols))
+
+    # Every node with at least one fixed feature, walked from the root.
+    fixed = list(itertools.product(*[[FREE, *f.bins] for f in feats]))
+    fixed = [combo for combo in fixed if any(v != FREE for v in combo)]
+    depth = reduce(lambda a, b: a + b,
+                   [(F.col(k) != F.lit(FREE)).cast("int") for k in keys])
+    walk = tree_ids.select(*group_cols, F.inline(struct_array(keys, fixed))).select(
+        *node_cols, depth.alias("depth"),
+        *[F.lit(FREE).alias(f"p_{k}") for k in keys],
+        F.expr("CAST(array() AS ARRAY<STRUCT<feature: STRING, bin_idx: INT>>)").alias("path"),
+        F.lit(True).alias("alive"))
+    best_at = best.select(*group_cols, *[F.col(k).alias(f"p_{k}") for k in keys],
+                          F.col("best_feature").alias("_bf"))
+    counts_at = conj.select(*group_cols, *[F.col(k).alias(f"p_{k}") for k in keys],
+                            F.col("n0").alias("_pn0"), F.col("n1").alias("_pn1"))
+    p_keys = [*group_cols, *[f"p_{k}" for k in keys]]
+    for step in range(1, n_feats + 1):
+        walking = F.col("depth") >= F.lit(step)
+        walk = walk.join(best_at, on=p_keys, how="left")
+        value = reduce(lambda acc, f: acc.when(F.col("_bf") == F.lit(f.name), F.col(f.key_column())),
+                       feats[1:], F.when(F.col("_bf") == F.lit(feats[0].name),
+                                         F.col(feats[0].key_column())))
+        walk = walk.select(
+            *node_cols, "depth",
+            *[F.when(walking & (F.col("_bf") == F.lit(f.name)), F.col(f.key_column()))
+              .otherwise(F.col(f"p_{f.key_column()}")).alias(f"p_{f.key_column()}")
+              for f in feats],
+            F.when(walking, F.concat("path", F.array(F.struct(
+                F.col("_bf").alias("feature"), value.cast("int").alias("bin_idx")))))
+            .otherwise(F.col("path")).alias("path"),
+            (F.col("alive") & (~walking | (value != F.lit(FREE)))).alias("alive"))
+        if 2 <= step < n_feats:
+            # A balanced node passed on the way down is a leaf: nothing below it exists.
+            walk = walk.join(counts_at, on=p_keys, how="left")
+            balanced = F.coalesce("_pn0", F.lit(0)) == F.coalesce("_pn1", F.lit(0))
+            walk = walk.withColumn(
+                "alive", F.col("alive") & ((F.col("depth") <= F.lit(step)) | ~balanced)
+            ).drop("_pn0", "_pn1")
+    in_tree = walk.where("alive").select(*node_cols, "depth", "path")
+    own = conj.select(*node_cols, "n0", "n1")
+    placed = in_tree.join(own, on=node_cols, how="left").select(
+        *node_cols, "depth", "path",
+        F.coalesce("n0", F.lit(0)).cast("bigint").alias("n0"),
+        F.coalesce("n1", F.lit(0)).cast("bigint").alias("n1"))
+    balanced = F.col("n0") == F.col("n1")
+    is_leaf = (F.col("depth") == F.lit(n_feats)) | ((F.col("depth") >= 2) & balanced)
+    label = F.when(F.col("depth") < F.lit(n_feats), F.lit(None)).when(balanced, F.lit(None)) \
+        .when(F.col("n1") > F.col("n0"), F.lit(1)).otherwise(F.lit(0))
+    placed = cut_lineage(placed.withColumn("is_leaf", is_leaf)
+                         .withColumn("label", label.cast("int"))
+                         .withColumn("entropy", entropy(F.col("n0"), F.col("n1"))))
+    all_leaves = placed.where("is_leaf").select(*node_cols, "path", "depth", "n0", "n1",
+                                                "entropy", "label")
+    root = tree_ids.join(conj.where(reduce(lambda a, b: a & b,
+                                           [F.col(k) == F.lit(FREE) for k in keys])),
+                         on=group_cols, how="left").select(
+        *group_cols, *[F.lit(FREE).alias(k) for k in keys],
+        F.expr("CAST(array() AS ARRAY<STRUCT<feature: STRING, bin_idx: INT>>)").alias("path"),
+        F.lit(0).alias("depth"),
+        F.coalesce("n0", F.lit(0)).cast("bigint").alias("n0"),
+        F.coalesce("n1", F.lit(0)).cast("bigint").alias("n1"))
+    internal = root.unionByName(placed.where(~F.col("is_leaf")).select(
+        *node_cols, "path", "depth", "n0", "n1"))
+    all_splits = internal.join(best, on=node_cols)
     if not user_groups:
         all_leaves, all_splits = all_leaves.drop("_tree"), all_splits.drop("_tree")
     return Tree(all_leaves, all_splits)

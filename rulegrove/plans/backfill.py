@@ -25,6 +25,18 @@ from rulegrove.sources.tables import read_posts
 RULE_COLUMNS = ("path", "depth", "n0", "n1", "entropy", "label")
 
 
+def write_rules_table(leaves: DataFrame, path: str) -> DataFrame:
+    """Store per-batch rules as one table sorted by batch and read it back.
+
+    A batch has at most one leaf per bin cell, so a folder per batch would
+    only add small files; sorted rows let readers skip by row-group statistics.
+    """
+    rules = leaves.select("batch_id", *RULE_COLUMNS)
+    rules.repartitionByRange("batch_id").sortWithinPartitions("batch_id") \
+        .write.mode("overwrite").parquet(path)
+    return leaves.sparkSession.read.parquet(path)
+
+
 def batch_run(spark: SparkSession, root: str) -> GroupRun:
     """Trees, predictions and metrics of every archive batch."""
     return learn_groups(batch_examples(spark, root), catalog(spark, root), ["batch_id"])
@@ -33,10 +45,8 @@ def batch_run(spark: SparkSession, root: str) -> GroupRun:
 def fit_tree_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """One tree per batch, trained on the batch's training share; rules stored by batch."""
     run = batch_run(spark, root)
-    rules = run.tree.leaves.select("batch_id", *RULE_COLUMNS)
     path = f"{job_dir(spark, 'fit_tree_per_batch', root)}/rules"
-    rules.write.mode("overwrite").partitionBy("batch_id").parquet(path)
-    return spark.read.parquet(path).select("batch_id", *RULE_COLUMNS)
+    return write_rules_table(run.tree.leaves, path)
 
 
 def retrain_per_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -45,8 +55,7 @@ def retrain_per_batch(spark: SparkSession, root: str) -> DataFrame:
     metrics = run.metrics.select("batch_id", "n_examples", "n_train", "n_test", "n_rules",
                                  "n_wrong", "error")
     base = job_dir(spark, "retrain_per_batch", root)
-    run.tree.leaves.select("batch_id", *RULE_COLUMNS).write.mode("overwrite") \
-        .partitionBy("batch_id").parquet(f"{base}/rules")
+    write_rules_table(run.tree.leaves, f"{base}/rules")
     metrics.write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
 
