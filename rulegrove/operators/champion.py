@@ -42,26 +42,42 @@ def champion_chain(pairs: DataFrame, batches: DataFrame) -> DataFrame:
 
     ``pairs``: m, b, n_wrong (m <= b).  ``batches``: b, one row per batch in
     play.  Returns b, next_b for the batches whose tree becomes champion.
+
+    Pointer jumping: one small table holds the jump of every batch (2^r
+    steps along ``next`` after round r) and the set reached from the first
+    batch so far; each round doubles both.  The table has one row per batch
+    and is written once per round, so every round's plan starts from a file.
     """
     own = pairs.where(F.col("m") == F.col("b")).select("b", F.col("n_wrong").alias("own_wrong"))
     beats = (pairs.where(F.col("m") < F.col("b")).join(own, "b")
              .where(F.col("own_wrong") < F.col("n_wrong")))
     nxt = beats.groupBy("m").agg(F.min("b").alias("next_b"))
-    jump = cut_lineage(batches.select(F.col("b").alias("node"))
-                       .join(nxt.withColumnRenamed("m", "node"), "node", "left")
-                       .select("node", F.col("next_b").alias("jump")))
-    successors = jump.select("node", F.col("jump").alias("next_b"))
-    reach = cut_lineage(batches.agg(F.min("b").alias("node")).where(F.col("node").isNotNull()))
-    n = batches.count()
-    rounds = max(1, int(n).bit_length())
-    for _ in range(rounds):
-        stepped = reach.join(jump, "node").select(F.col("jump").alias("node")) \
-            .where(F.col("node").isNotNull())
-        reach = cut_lineage(reach.unionByName(stepped).distinct())
-        a, c = jump.alias("a"), jump.alias("c")
-        jump = cut_lineage(a.join(c, F.col("a.jump") == F.col("c.node"), "left")
-                           .select(F.col("a.node").alias("node"), F.col("c.jump").alias("jump")))
-    return reach.join(successors, "node").select(F.col("node").alias("b"), "next_b")
+    successors = cut_lineage(batches.select(F.col("b").alias("node"))
+                             .join(nxt.withColumnRenamed("m", "node"), "node", "left")
+                             .select("node", "next_b"))
+    first = successors.agg(F.min("node")).collect()[0][0]
+    if first is None:
+        return successors.select(F.col("node").alias("b"), "next_b").where(F.lit(False))
+    n = successors.count()
+    # state: node, jump (2^r steps ahead), reached (on the chain within < 2^r steps)
+    state = successors.select("node", F.col("next_b").alias("jump"),
+                              (F.col("node") == F.lit(first)).alias("reached"))
+    state = cut_lineage(state)
+    for _ in range(max(1, int(n).bit_length())):
+        a, c = state.alias("a"), state.alias("c")
+        hop = a.join(c, F.col("a.jump") == F.col("c.node"), "left")
+        landed = (state.where("reached").select(F.col("jump").alias("node"))
+                  .where(F.col("node").isNotNull()).distinct()
+                  .withColumn("landed", F.lit(True)))
+        nxt_state = (hop.select(F.col("a.node").alias("node"), F.col("c.jump").alias("jump"),
+                                F.col("a.reached").alias("reached"))
+                     .join(landed, "node", "left")
+                     .select("node", "jump",
+                             (F.col("reached") | F.coalesce("landed", F.lit(False)))
+                             .alias("reached")))
+        state = cut_lineage(nxt_state)
+    return cut_lineage(state.where("reached").select("node").join(successors, "node")
+                       .select(F.col("node").alias("b"), "next_b"))
 
 
 def select_champion(pairs: DataFrame, n_test: DataFrame, initial: int | None = None) -> DataFrame:

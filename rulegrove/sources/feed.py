@@ -30,61 +30,87 @@ SUBMISSION_COLUMNS = ("line_id", "arrived_at", "image_id", "unixtime", "rawtime"
                       "number_of_comments", "username")
 
 
-def _parsed_fields(line: Column) -> dict[str, Column]:
+def _fields_stage(line: Column) -> list[Column]:
     padded = F.concat(line, F.lit(" "))
+    return [padded.alias("_l")]
+
+
+def _split_stage() -> list[Column]:
+    padded = F.col("_l")
     n_quotes = F.length(padded) - F.length(F.replace(padded, F.lit('"'), F.lit("")))
-    first_q = F.instr(padded, '"')
-    last_q = F.length(padded) - F.instr(F.reverse(padded), '"') + 1
+    return [F.col("_l"), n_quotes.alias("_nq"), F.instr(padded, '"').alias("_q1"),
+            (F.length(padded) - F.instr(F.reverse(padded), '"') + 1).alias("_ql")]
+
+
+def _field_list_stage() -> list[Column]:
+    padded, n_quotes = F.col("_l"), F.col("_nq")
     stripped = F.when(n_quotes >= 2, F.regexp_replace(padded, r'(?s)".*"', "")).otherwise(padded)
-    fields = F.split(stripped, ",", -1)
+    after_quote = padded.substr(F.col("_q1") + 1, F.length(padded))
+    return [F.col("_l"), n_quotes, F.col("_q1"), F.col("_ql"),
+            F.split(stripped, ",", -1).alias("_f"), after_quote.alias("_aq")]
+
+
+def _typed_stage() -> dict[str, Column]:
+    fields, n_quotes = F.col("_f"), F.col("_nq")
 
     def field(i: int) -> Column:
         return F.get(fields, i)
 
-    quoted_title = padded.substr(first_q + 1, last_q - first_q - 1)
-    after_quote = padded.substr(first_q + 1, F.length(padded))
-    second_q = F.instr(after_quote, '"')
+    second_q = F.instr(F.col("_aq"), '"')
     word_text = F.when(
         n_quotes >= 1,
-        F.when(second_q > 0, after_quote.substr(F.lit(1), second_q - 1)).otherwise(after_quote),
+        F.when(second_q > 0, F.col("_aq").substr(F.lit(1), second_q - 1)).otherwise(F.col("_aq")),
     ).otherwise(field(3))
-
-    key = strict_int(field(0), "bigint")
-    unixtime = int_or_zero(field(1), "bigint")
-    votes = int_or_zero(field(4), "int")
-    score = int_or_zero(field(10), "int")
-    comments = int_or_zero(field(11), "int")
-    reason = (
-        F.when(F.size(fields) != N_FIELDS, F.lit("field_count"))
-        .when(key.isNull(), F.lit("bad_key"))
-        .when(unixtime.isNull() | votes.isNull() | score.isNull() | comments.isNull(),
-              F.lit("bad_number"))
-        .when(key == -1, F.lit("sentinel_key"))
-    )
+    quoted_title = F.col("_l").substr(F.col("_q1") + 1, F.col("_ql") - F.col("_q1") - 1)
     return {
-        "reason": reason,
-        "image_id": key,
-        "unixtime": unixtime,
+        "_n_fields": F.size(fields),
+        "image_id": strict_int(field(0), "bigint"),
+        "unixtime": int_or_zero(field(1), "bigint"),
         "rawtime": field(2),
         "title": F.when(n_quotes >= 2, quoted_title).otherwise(field(3)),
         "number_words_title": word_count(word_text),
-        "total_votes": votes,
+        "total_votes": int_or_zero(field(4), "int"),
         "reddit_id": field(5),
         "subreddit": field(7),
-        "score": score,
-        "number_of_comments": comments,
+        "score": int_or_zero(field(10), "int"),
+        "number_of_comments": int_or_zero(field(11), "int"),
         "username": field(12),
     }
 
 
+def _reason() -> Column:
+    numbers = ["unixtime", "total_votes", "score", "number_of_comments"]
+    bad_number = F.col(numbers[0]).isNull()
+    for c in numbers[1:]:
+        bad_number = bad_number | F.col(c).isNull()
+    return (F.when(F.col("_n_fields") != N_FIELDS, F.lit("field_count"))
+            .when(F.col("image_id").isNull(), F.lit("bad_key"))
+            .when(bad_number, F.lit("bad_number"))
+            .when(F.col("image_id") == -1, F.lit("sentinel_key")))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Every input row with its parsed fields and a ``reason`` (NULL when valid).
 
     Input columns: ``line_id``, ``arrived_at``, ``line``.  Other input columns
     are carried along.  Parsed fields of rejected rows are meaningless.
+
+    The work is laid out in successive projections (padded line, quote
+    positions, field list, typed fields, reason), so the regular expressions
+    and the split run once per line however often their results are used.
     """
-    parsed = _parsed_fields(F.col("line"))
-    return lines.select("*", *[c.alias(n) for n, c in parsed.items()])
+    keep = [F.col(c) for c in lines.columns]
+    staged = lines.select(*keep, *_fields_stage(F.col("line")))
+    staged = staged.select(*keep, *_split_stage())
+    staged = staged.select(*keep, *_field_list_stage())
+    typed = _typed_stage()
+    staged = staged.select(*keep, *[c.alias(n) for n, c in typed.items()])
+    # The parsed row leaves through a one-row generator.  A later filter on
+    # ``reason`` then stays above the parse; otherwise the optimizer would
+    # inline the whole parse into the filter, once per reference.
+    parsed = F.struct(_reason().alias("reason"),
+                      *[F.col(n).alias(n) for n in typed if not n.startswith("_")])
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def valid_submissions(parsed: DataFrame) -> DataFrame:
