@@ -18,6 +18,8 @@ from rulegrove.operators.bins import BinCatalog
 from rulegrove.operators.examples import EXAMPLE_COLUMNS
 from rulegrove.operators.history import history_sums
 from rulegrove.operators.scoring import cell_map, rule_keys
+from rulegrove.plans.feed import PARSED_FEED_CTE
+from rulegrove.plans.learning import BIN_LOOKUP_SQL, FEATURE_NAMES
 from rulegrove.session import job_dir
 from rulegrove.sources.feed import parse_lines
 from rulegrove.sources.tables import read_bin_ranges, read_repost_history, read_tree_rules
@@ -205,3 +207,71 @@ def stream_score_lines(spark: SparkSession, root: str) -> DataFrame:
     return latest_batches(spark.read.parquet(tables.scores)).select(
         "batch_id", "image_id", "prediction", "is_fallback", "label")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the final tables of the streams: each equals the
+# batch computation over the whole feed.
+
+_LINE_BATCH_EXAMPLES_CTE = PARSED_FEED_CTE + """, line_examples AS (
+  SELECT batch_id, image_id, number_words_title, total_votes AS attention, score AS rating,
+         number_of_comments AS engagement, unixtime, n_posts,
+         CASE WHEN n_posts >= 2 THEN 1 ELSE 0 END AS label
+  FROM (SELECT *, row_number() OVER (PARTITION BY batch_id, image_id
+                                     ORDER BY unixtime, line_id DESC) AS rn,
+               count(*) OVER (PARTITION BY batch_id, image_id) AS n_posts
+        FROM parsed WHERE reason IS NULL)
+  WHERE rn = 1
+), binned AS (
+  SELECT e.*, """ + ", ".join(BIN_LOOKUP_SQL.format(f=f) + f" AS {f}_bin"
+                              for f in FEATURE_NAMES) + """
+  FROM line_examples e
+)"""
+
+STREAM_INGEST_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, line_id, arrived_at, image_id,
+  unixtime, title, number_words_title, total_votes, score, number_of_comments, username
+FROM parsed WHERE reason IS NULL"""
+
+STREAM_REJECT_COUNTS_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, reason, count(*) AS n_rows
+FROM parsed WHERE reason IS NOT NULL GROUP BY batch_id, reason"""
+
+STREAM_REPOST_COUNTS_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT image_id, count(*) AS n_posts,
+  max(batch_id) AS last_batch_id FROM parsed WHERE reason IS NULL GROUP BY image_id"""
+
+STREAM_HISTORY_SQL = "WITH " + PARSED_FEED_CTE + """, delta AS (
+  SELECT image_id, count(*) AS n_posts, max(batch_id) AS updated_batch_id
+  FROM parsed WHERE reason IS NULL GROUP BY image_id
+), both_sides AS (
+  SELECT image_id, n_posts, CAST(NULL AS BIGINT) AS updated_batch_id FROM repost_history
+  UNION ALL SELECT * FROM delta
+)
+SELECT image_id, CAST(sum(n_posts) AS BIGINT) AS n_posts, max(updated_batch_id) AS updated_batch_id
+FROM both_sides GROUP BY image_id"""
+
+STREAM_EXAMPLES_SQL = "WITH " + _LINE_BATCH_EXAMPLES_CTE + " SELECT * EXCLUDE (" + ", ".join(
+    f"{f}_bin" for f in FEATURE_NAMES) + ") FROM binned"
+
+STREAM_CELL_COUNTS_SQL = "WITH " + _LINE_BATCH_EXAMPLES_CTE + """ SELECT batch_id,
+  number_words_title_bin, attention_bin, rating_bin, engagement_bin,
+  count(*) FILTER (WHERE label = 0) AS n0, count(*) FILTER (WHERE label = 1) AS n1
+FROM binned GROUP BY ALL"""
+
+# Stored model 1 scoring each batch's examples: matching classed leaf, else 0.
+STREAM_SCORES_SQL = "WITH " + _LINE_BATCH_EXAMPLES_CTE + """, long AS (""" + " UNION ALL ".join(
+    f"SELECT batch_id, image_id, '{f}' AS feature, {f}_bin AS bin_idx FROM binned"
+    for f in FEATURE_NAMES) + """
+), leaves AS (
+  SELECT leaf_no, label, len(path) AS depth FROM tree_rules WHERE model_id = 1
+), steps AS (
+  SELECT leaf_no, unnest(path) AS s FROM tree_rules WHERE model_id = 1
+), hits AS (
+  SELECT st.leaf_no, l.batch_id, l.image_id, count(*) AS n_ok
+  FROM steps st JOIN long l ON l.feature = st.s.feature AND l.bin_idx = st.s.bin_idx
+  GROUP BY ALL
+), matched AS (
+  SELECT h.batch_id, h.image_id, arg_min(lv.label, lv.leaf_no) AS leaf_label
+  FROM hits h JOIN leaves lv USING (leaf_no) WHERE h.n_ok = lv.depth GROUP BY ALL
+)
+SELECT b.batch_id, b.image_id, coalesce(m.leaf_label, 0) AS prediction,
+       m.leaf_label IS NULL AS is_fallback, b.label
+FROM binned b LEFT JOIN matched m USING (batch_id, image_id)"""
