@@ -25,14 +25,18 @@ FEATURE_COLUMNS = ("number_words_title", "attention", "rating", "engagement")
 EXAMPLE_COLUMNS = ("image_id", *FEATURE_COLUMNS, "unixtime", "n_posts", "label")
 
 
+def has_key(posts: DataFrame) -> DataFrame:
+    """Posts with a usable key (not NULL, not the -1 sentinel)."""
+    return posts.where(F.col("image_id").isNotNull() & (F.col("image_id") != -1))
+
+
 def valid_posts(posts: DataFrame) -> DataFrame:
     """Posts with a usable key, exact repeated rows counted once.
 
     Repeated rows share their ``post_seq``; keeping one row per ``post_seq``
     removes them.
     """
-    return (posts.where(F.col("image_id").isNotNull() & (F.col("image_id") != -1))
-            .dropDuplicates(["post_seq"]))
+    return has_key(posts).dropDuplicates(["post_seq"])
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
@@ -40,6 +44,15 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
     return posts.dropDuplicates(["post_seq"])
 
 
+def valid_post_features(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Key, time and features of every valid post, one row per ``post_seq``.
+
+    The projection comes before the de-duplication, so the de-duplicating
+    aggregate carries only fixed-width columns and runs as a hash aggregate.
+    """
+    return post_features(has_key(posts), keep=keep).dropDuplicates(["post_seq"])
+
+
 def post_features(posts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Project posts to key, time and the four learning features.
 

@@ -24,7 +24,7 @@ LABEL_REPORT_K = 3
 
 def archive_features(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid, deduplicated posts projected to key, time and features."""
-    return ex.post_features(ex.valid_posts(read_posts(spark, root)), keep=keep)
+    return ex.valid_post_features(read_posts(spark, root), keep=keep)
 
 
 def archive_examples(spark: SparkSession, root: str) -> DataFrame:
@@ -91,8 +91,9 @@ def repost_count_distribution(spark: SparkSession, root: str) -> DataFrame:
 
 def title_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word count of every distinct post's title."""
-    posts = ex.distinct_posts(read_posts(spark, root))
-    return posts.select("post_seq", "image_id", word_count(F.col("title")).alias("words"))
+    words = read_posts(spark, root).select("post_seq", "image_id",
+                                           word_count(F.col("title")).alias("words"))
+    return ex.distinct_posts(words)
 
 
 def extract_features(spark: SparkSession, root: str) -> DataFrame:
