@@ -153,6 +153,11 @@ def filter_by_class(examples: DataFrame, label: int) -> DataFrame:
     return examples.where(F.col("label") == F.lit(label))
 
 
+def filter_feature_by_class(pairs: DataFrame, label: int) -> DataFrame:
+    """Rows of :func:`feature_label_pairs` of one class."""
+    return pairs.where(F.col("label") == F.lit(label))
+
+
 def class_counts(examples: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
     """Examples per class, both classes always present, with their share."""
     agg = examples.groupBy(*group_cols).agg(

@@ -108,3 +108,17 @@ def read_feed_text(spark: SparkSession, path: str) -> DataFrame:
             .select(F.monotonically_increasing_id().alias("line_id"),
                     F.lit(None).cast("timestamp").alias("arrived_at"),
                     F.col("value").alias("line")))
+
+
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Raw submission lines from a TCP text socket as a stream.
+
+    Each line gets its arrival time; a socket cannot replay, so restarts are
+    exact only for file sources.  Line ids are not known on a socket.
+    """
+    from pyspark.sql import functions as F
+
+    raw = (spark.readStream.format("socket").option("host", host).option("port", port)
+           .option("includeTimestamp", True).load())
+    return raw.select(F.lit(None).cast("bigint").alias("line_id"),
+                      F.col("timestamp").alias("arrived_at"), F.col("value").alias("line"))

@@ -104,3 +104,14 @@ def test_parse_lines(spark):
             assert r["title"] == title, line
     assert got[2]["unixtime"] == 0 and got[2]["total_votes"] == 0
     assert got[0]["score"] == -1 and got[15]["total_votes"] == 7
+
+
+def test_text_files_parse_like_the_table(spark, tmp_path):
+    path = tmp_path / "lines.txt"
+    usable = [line for line, *_ in LINES if "\r" not in line]
+    path.write_text("\n".join(usable) + "\n", encoding="utf-8")
+    from rulegrove.sources.tables import read_feed_text
+    parsed = parse_lines(read_feed_text(spark, str(path)))
+    got = sorted((r["reason"] or "") for r in parsed.collect())
+    expected = sorted((reason or "") for line, reason, *_ in LINES if "\r" not in line)
+    assert got == expected
