@@ -117,6 +117,67 @@ def split_choice(cand: DataFrame, node_cols: Sequence[str]) -> DataFrame:
     )
 
 
+def sparse_split_choice(conj: DataFrame, catalog: BinCatalog, group_cols: Sequence[str]
+                        ) -> DataFrame:
+    """Best split of every non-empty node, read from its non-empty children only.
+
+    For a free feature f of node P, the entropy sum over f's bins is the sum
+    of the entropies of P's non-empty children on f plus 1.0 for each empty
+    bin: ``sum_h + (bins_f - n_children)``.  Each non-empty conjunction is a
+    child of the nodes obtained by freeing one of its fixed features, so one
+    generate over the conjunction counts yields every term.  Empty nodes are
+    not listed; their choice is :func:`empty_node_choice`.
+    """
+    feats = catalog.features
+    keys = key_columns(catalog)
+    h = entropy(F.col("n0"), F.col("n1"))
+
+    def parent_of(f) -> str:
+        return "named_struct(" + ", ".join(
+            [f"'feature', '{f.name}'", f"'feature_idx', {f.idx}", f"'n_bins', {len(f.bins)}",
+             f"'fixed', `{f.key_column()}` <> {FREE}"]
+            + [f"'p_{g.key_column()}', " + (str(FREE) if g.name == f.name else f"`{g.key_column()}`")
+               for g in feats]) + ")"
+
+    as_child = conj.select(*group_cols, h.alias("_h"),
+                           F.inline(F.expr("array(" + ", ".join(parent_of(f) for f in feats) + ")")))
+    sums = (as_child.where("fixed")
+            .groupBy(*group_cols, *[f"p_{k}" for k in keys], "feature")
+            .agg(F.sum("_h").alias("_sum_h"), F.count(F.lit(1)).alias("_n_children")))
+
+    def free_of(f) -> str:
+        return (f"named_struct('feature', '{f.name}', 'feature_idx', {f.idx}, "
+                f"'n_bins', {len(f.bins)}, 'free', `{f.key_column()}` = {FREE})")
+
+    candidates = (conj.select(*group_cols, *keys, F.inline(F.expr(
+        "array(" + ", ".join(free_of(f) for f in feats) + ")"))).where("free")
+        .select(*group_cols, *[F.col(k).alias(f"p_{k}") for k in keys], "feature",
+                "feature_idx", "n_bins"))
+    scored = candidates.join(sums, on=[*group_cols, *[f"p_{k}" for k in keys], "feature"],
+                             how="left").select(
+        *group_cols, *[F.col(f"p_{k}").alias(k) for k in keys], "feature", "feature_idx",
+        (F.coalesce("_sum_h", F.lit(0.0)) + F.col("n_bins")
+         - F.coalesce("_n_children", F.lit(0))).alias("entropy_sum"))
+    order = F.struct(F.round("entropy_sum", SCORE_DECIMALS), F.col("feature_idx"))
+    return scored.groupBy(*group_cols, *keys).agg(
+        F.min_by("feature", order).alias("best_feature"),
+        F.min_by("entropy_sum", order).alias("best_entropy_sum"))
+
+
+def empty_node_choice(catalog: BinCatalog, prefix: str = "") -> tuple[Column, Column]:
+    """Split of an empty node: every bin is empty, so the free feature with the
+    fewest bins wins (ties: lower index).  Returns (feature, entropy sum)."""
+    ranked = sorted(catalog.features, key=lambda f: (len(f.bins), f.idx))
+    feature, total = None, None
+    for f in ranked:
+        free = F.col(f"{prefix}{f.key_column()}") == F.lit(FREE)
+        feature = (F.when(free, F.lit(f.name)) if feature is None
+                   else feature.when(free, F.lit(f.name)))
+        total = (F.when(free, F.lit(float(len(f.bins)))) if total is None
+                 else total.when(free, F.lit(float(len(f.bins)))))
+    return feature, total
+
+
 class Tree(NamedTuple):
     """Result of :func:`grow_trees`.
 
@@ -136,9 +197,9 @@ def grow_trees(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,
     n1.  ``groups``: one row per tree to grow (a group without cells still
     gets a tree, made of empty nodes).
 
-    The split of every node that could ever be visited (at most the product
-    of (bins + 1) over the features, 180 with the default catalog) is chosen
-    in one aggregation and stored.  A node is then in the tree exactly when
+    The split of every non-empty node is chosen in one aggregation over the
+    conjunction counts and stored; empty nodes split on the free feature
+    with the fewest bins.  A node is then in the tree exactly when
     walking from the root along the chosen splits only meets features the
     node fixes, and no node passed at depth 2 or more is balanced; that test
     is a fixed number of key lookups, done for every possible node at once.
@@ -156,9 +217,8 @@ def grow_trees(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,
     tree_ids = groups.select(*group_cols).distinct()
 
     conj = cut_lineage(conjunction_counts(cells, catalog, group_cols))
-    nodes = tree_ids.select(*group_cols, F.inline(node_structs(catalog)))
-    best = cut_lineage(split_choice(candidate_children(nodes, conj, catalog, group_cols),
-                                    node_cols))
+    best = cut_lineage(sparse_split_choice(conj, catalog, group_cols))
+    empty_feature, empty_sum = empty_node_choice(catalog, prefix="p_")
 
     # Every node with at least one fixed feature, walked from the root.
     fixed = list(itertools.product(*[[FREE, *f.bins] for f in feats]))
@@ -177,7 +237,8 @@ def grow_trees(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,
     p_keys = [*group_cols, *[f"p_{k}" for k in keys]]
     for step in range(1, n_feats + 1):
         walking = F.col("depth") >= F.lit(step)
-        walk = walk.join(best_at, on=p_keys, how="left")
+        walk = walk.join(best_at, on=p_keys, how="left") \
+            .withColumn("_bf", F.coalesce(F.col("_bf"), empty_feature))
         value = reduce(lambda acc, f: acc.when(F.col("_bf") == F.lit(f.name), F.col(f.key_column())),
                        feats[1:], F.when(F.col("_bf") == F.lit(feats[0].name),
                                          F.col(feats[0].key_column())))
@@ -222,7 +283,11 @@ def grow_trees(cells: DataFrame, groups: DataFrame, catalog: BinCatalog,
         F.coalesce("n1", F.lit(0)).cast("bigint").alias("n1"))
     internal = root.unionByName(placed.where(~F.col("is_leaf")).select(
         *node_cols, "path", "depth", "n0", "n1"))
-    all_splits = internal.join(best, on=node_cols)
+    own_feature, own_sum = empty_node_choice(catalog)
+    all_splits = internal.join(best, on=node_cols, how="left").select(
+        *node_cols, "path", "depth", "n0", "n1",
+        F.coalesce("best_feature", own_feature).alias("best_feature"),
+        F.coalesce("best_entropy_sum", own_sum).alias("best_entropy_sum"))
     if not user_groups:
         all_leaves, all_splits = all_leaves.drop("_tree"), all_splits.drop("_tree")
     return Tree(all_leaves, all_splits)
