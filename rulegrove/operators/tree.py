@@ -1,4 +1,4 @@
-"""Multiway decision trees grown level by level from cell counts.
+"""Multiway decision trees grown from cell counts, any number at once.
 
 The learner's rules:
 
@@ -16,12 +16,14 @@ The learner's rules:
 How it runs: node counts depend only on the *set* of conditions, so one
 generator expands each cell row into its 2^F generalisations and one
 aggregation gives the counts of every possible node ("conjunction counts").
-The split of every possible node is then chosen at once (a generate of
-candidate children, a join with those counts, two small aggregations), and
-the trees are assembled by following the choices from the root.  Any number
-of trees grow at once: the group columns (for example ``batch_id``) are part
-of every key, so the number of Spark stages depends on the depth, not on the
-number of trees, nodes or rows.
+Every non-empty conjunction is a child of the nodes obtained by freeing one of
+its features, so a second generate and aggregation give each node's entropy
+sum per free feature, hence its split.  The trees are then found by walking
+from the root along those choices: a fixed number of key lookups, done for
+all candidate nodes of all trees at once.  The group columns (for example
+``batch_id``) are part of every key, so any number of trees grow in the same
+three Spark jobs, and nothing after the cell counts depends on the number of
+rows.
 """
 
 from __future__ import annotations
@@ -69,54 +71,6 @@ def conjunction_counts(cells: DataFrame, catalog: BinCatalog,
             .agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
 
 
-def node_structs(catalog: BinCatalog) -> Column:
-    """Array literal of every node that may split: each feature free or fixed to a bin,
-    with at least one feature left free."""
-    choices = [[FREE, *f.bins] for f in catalog.features]
-    nodes = [combo for combo in itertools.product(*choices) if FREE in combo]
-    return struct_array([f.key_column() for f in catalog.features], nodes)
-
-
-def _candidate_structs(catalog: BinCatalog) -> Column:
-    return struct_array(["feature", "feature_idx", "bin_idx"],
-                        [(f.name, f.idx, b) for f in catalog.features for b in f.bins])
-
-
-def candidate_children(nodes: DataFrame, conj: DataFrame, catalog: BinCatalog,
-                       group_cols: Sequence[str]) -> DataFrame:
-    """Every (node, free feature, bin) with the counts and entropy of that child."""
-    keys = key_columns(catalog)
-    free = reduce(lambda a, b: a | b, [
-        (F.col("feature") == F.lit(f.name)) & (F.col(f.key_column()) == F.lit(FREE))
-        for f in catalog.features
-    ])
-    cand = nodes.select("*", F.inline(_candidate_structs(catalog))).where(free)
-    child_keys = [
-        F.when(F.col("feature") == F.lit(f.name), F.col("bin_idx"))
-        .otherwise(F.col(f.key_column())).alias(f"c_{f.key_column()}")
-        for f in catalog.features
-    ]
-    cand = cand.select(*nodes.columns, "feature", "feature_idx", "bin_idx", *child_keys)
-    counts = conj.select(*group_cols, *[F.col(k).alias(f"c_{k}") for k in keys], "n0", "n1")
-    joined = cand.join(counts, on=[*group_cols, *[f"c_{k}" for k in keys]], how="left")
-    return joined.select(
-        *nodes.columns, "feature", "feature_idx", "bin_idx", *[f"c_{k}" for k in keys],
-        F.coalesce("n0", F.lit(0)).cast("bigint").alias("n0"),
-        F.coalesce("n1", F.lit(0)).cast("bigint").alias("n1"),
-    ).withColumn("entropy", entropy(F.col("n0"), F.col("n1")))
-
-
-def split_choice(cand: DataFrame, node_cols: Sequence[str]) -> DataFrame:
-    """Per node: the feature with the smallest rounded entropy sum (ties: lower index)."""
-    sums = (cand.groupBy(*node_cols, "feature", "feature_idx")
-            .agg(F.sum("entropy").alias("entropy_sum")))
-    order = F.struct(F.round("entropy_sum", SCORE_DECIMALS), F.col("feature_idx"))
-    return sums.groupBy(*node_cols).agg(
-        F.min_by("feature", order).alias("best_feature"),
-        F.min_by("entropy_sum", order).alias("best_entropy_sum"),
-    )
-
-
 def sparse_split_choice(conj: DataFrame, catalog: BinCatalog, group_cols: Sequence[str]
                         ) -> DataFrame:
     """Best split of every non-empty node, read from its non-empty children only.

@@ -133,10 +133,15 @@ def fill_empty_batches(spark: SparkSession, root: str) -> DataFrame:
 
 def retrain_with_history(spark: SparkSession, root: str) -> DataFrame:
     """Backfill with cross-batch counting: labels from history and earlier batches."""
-    run = learn_groups(mixed_batch_examples(spark, root), catalog(spark, root), ["batch_id"])
+    base = job_dir(spark, "retrain_with_history", root)
+    mixed = mixed_batch_examples(spark, root)
+    # The carried history after each batch: history plus this and earlier batches.
+    mixed.select("batch_id", "image_id", "n_posts").write.mode("overwrite") \
+        .parquet(f"{base}/history")
+    run = learn_groups(spark.read.parquet(f"{base}/history").join(
+        mixed.drop("n_posts"), ["batch_id", "image_id"]), catalog(spark, root), ["batch_id"])
     metrics = run.metrics.select("batch_id", "n_examples", "n_train", "n_test", "n_rules",
                                  "n_label1", "n_wrong", "error")
-    path = f"{job_dir(spark, 'retrain_with_history', root)}/metrics"
-    metrics.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    metrics.write.mode("overwrite").parquet(f"{base}/metrics")
+    return spark.read.parquet(f"{base}/metrics")
 
