@@ -63,6 +63,7 @@ def champion_chain(pairs: DataFrame, batches: DataFrame) -> DataFrame:
     state = successors.select("node", F.col("next_b").alias("jump"),
                               (F.col("node") == F.lit(first)).alias("reached"))
     state = cut_lineage(state)
+    reached = 1
     for _ in range(max(1, int(n).bit_length())):
         a, c = state.alias("a"), state.alias("c")
         hop = a.join(c, F.col("a.jump") == F.col("c.node"), "left")
@@ -76,6 +77,11 @@ def champion_chain(pairs: DataFrame, batches: DataFrame) -> DataFrame:
                              (F.col("reached") | F.coalesce("landed", F.lit(False)))
                              .alias("reached")))
         state = cut_lineage(nxt_state)
+        # A round that reaches no new batch means the whole chain is reached.
+        now = state.where("reached").count()
+        if now == reached:
+            break
+        reached = now
     return cut_lineage(state.where("reached").select("node").join(successors, "node")
                        .select(F.col("node").alias("b"), "next_b"))
 
