@@ -16,9 +16,9 @@ from rulegrove.functions.batches import batch_id as batch_of, batch_start
 from rulegrove.operators.batch_learning import GroupRun, codes_as_bins, learn_groups, split_counts
 from rulegrove.operators.champion import pair_wrong_counts, select_champion as choose
 from rulegrove.operators.splits import bin_entropy, split_scores
-from rulegrove.plans.archive import batch_examples
+from rulegrove.plans.archive import BATCH_EXAMPLES_CTE, batch_examples
 from rulegrove.plans.history import mixed_batch_examples
-from rulegrove.plans.learning import catalog
+from rulegrove.plans.learning import BIN_LOOKUP_SQL, ENTROPY_SQL_EXPR, FEATURE_NAMES, catalog
 from rulegrove.session import job_dir
 from rulegrove.sources.tables import read_posts
 
@@ -145,3 +145,47 @@ def retrain_with_history(spark: SparkSession, root: str) -> DataFrame:
     metrics.write.mode("overwrite").parquet(f"{base}/metrics")
     return spark.read.parquet(f"{base}/metrics")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the root split of each batch's training rows.
+
+ROOT_SPLIT_PER_BATCH_SQL = "WITH " + BATCH_EXAMPLES_CTE + """, split AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY h, image_id) AS pos,
+         count(*) OVER (PARTITION BY batch_id) AS n
+  FROM (SELECT *, (((image_id % 2147483647) + 2147483647) % 2147483647) * 1103515245
+                  % 2147483647 AS h FROM batch_examples)
+), train AS (
+  SELECT e.batch_id, e.image_id, e.label, """ + ", ".join(
+    BIN_LOOKUP_SQL.format(f=f) + f" AS {f}_bin" for f in FEATURE_NAMES) + """
+  FROM split e WHERE pos <= (n * 80) // 100
+), long AS (""" + " UNION ALL ".join(
+    f"SELECT batch_id, image_id, label, '{f}' AS feature, {f}_bin AS bin_idx FROM train"
+    for f in FEATURE_NAMES) + """
+), bins AS (
+  SELECT b.feature, f.feature_idx, b.bin_idx
+  FROM (SELECT DISTINCT feature, bin_idx FROM bin_ranges) b
+  JOIN (SELECT feature, min(feature_idx) AS feature_idx FROM bin_ranges GROUP BY feature) f
+    USING (feature)
+), counts AS (
+  SELECT bt.batch_id, b.feature, b.feature_idx, b.bin_idx,
+         count(l.image_id) FILTER (WHERE l.label = 0) AS n0,
+         count(l.image_id) FILTER (WHERE l.label = 1) AS n1
+  FROM (SELECT DISTINCT batch_id FROM batch_examples) bt CROSS JOIN bins b
+  LEFT JOIN long l ON l.batch_id = bt.batch_id AND l.feature = b.feature
+                  AND l.bin_idx = b.bin_idx
+  GROUP BY ALL
+), sums AS (
+  SELECT batch_id, feature, feature_idx,
+         sum(""" + ENTROPY_SQL_EXPR.format(n0="n0", n1="n1") + """) AS entropy_sum
+  FROM counts GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY batch_id
+                               ORDER BY round(entropy_sum, 9), feature_idx) AS rk
+  FROM sums
+), n_train AS (
+  SELECT batch_id, count(*) FILTER (WHERE pos <= (n * 80) // 100) AS n_train
+  FROM split GROUP BY batch_id
+)
+SELECT r.batch_id, t.n_train, r.feature AS root_feature, r.entropy_sum
+FROM ranked r JOIN n_train t USING (batch_id) WHERE r.rk = 1"""

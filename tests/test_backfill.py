@@ -81,3 +81,13 @@ def test_select_champion(spark, sf001, naive_batches):
     rules = BF.final_champion_rules(spark, sf001).collect()
     assert {r["champion_batch_id"] for r in rules} == {last}
     assert len(rules) == len(naive_batches[last][2])
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_root_split_per_batch_matches_reference_sql(spark, request, which):
+    from conftest import duck_views
+    from frames import assert_same
+
+    root = request.getfixturevalue(which)
+    assert_same(BF.root_split_per_batch(spark, root), duck_views(root),
+                BF.ROOT_SPLIT_PER_BATCH_SQL)
