@@ -9,7 +9,7 @@ batches beyond the per-cell tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulegrove.functions.batches import batch_id as batch_of, batch_start
@@ -109,6 +109,43 @@ def final_champion_rules(spark: SparkSession, root: str) -> DataFrame:
             .select(F.col("batch_id").alias("champion_batch_id"), *RULE_COLUMNS))
 
 
+def tree_depth_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Shape of every batch's tree: leaves, classed leaves and mean entropy per depth.
+
+    Shows how deep the learner goes as batches get denser, and how much of
+    each tree is made of empty or balanced leaves that fall back to class 0.
+    """
+    leaves = batch_run(spark, root).tree.leaves
+    return leaves.groupBy("batch_id", "depth").agg(
+        F.count(F.lit(1)).alias("n_leaves"),
+        F.count("label").alias("n_classed"),
+        F.count_if((F.col("n0") + F.col("n1")) == 0).alias("n_empty"),
+        F.avg("entropy").alias("mean_entropy"))
+
+
+def champion_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Each champion tree: the batches it held the title and its error over them.
+
+    ``n_batches`` counts the batches from its promotion to its replacement
+    (both included on its side: its own batch and every later batch it kept);
+    ``mean_error`` averages its error on those batches (its own error on the
+    batch it came from, the champion error afterwards).
+    """
+    decisions = champion_table(batch_run(spark, root), catalog(spark, root))
+    held = decisions.select(
+        "champion_batch_id", "batch_id",
+        F.when(F.col("promoted"), F.col("error")).otherwise(F.col("champion_error"))
+        .alias("held_error"))
+    nxt = decisions.where("promoted").select(
+        F.col("champion_batch_id"),
+        F.lead("batch_id").over(Window.orderBy("batch_id")).alias("replaced_at"))
+    return (held.groupBy("champion_batch_id").agg(
+        F.count(F.lit(1)).alias("n_batches"),
+        F.max("batch_id").alias("last_batch_id"),
+        F.avg("held_error").alias("mean_error"))
+        .join(nxt, "champion_batch_id", "left"))
+
+
 def fill_empty_batches(spark: SparkSession, root: str) -> DataFrame:
     """Error series with every batch interval: 1.0 when nothing arrived."""
     posts = read_posts(spark, root).select(

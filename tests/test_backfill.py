@@ -91,3 +91,17 @@ def test_root_split_per_batch_matches_reference_sql(spark, request, which):
     root = request.getfixturevalue(which)
     assert_same(BF.root_split_per_batch(spark, root), duck_views(root),
                 BF.ROOT_SPLIT_PER_BATCH_SQL)
+
+
+def test_tree_depth_profile_and_tenure(spark, sf001, naive_batches):
+    profile = BF.tree_depth_profile(spark, sf001).collect()
+    per_batch = defaultdict(int)
+    for r in profile:
+        per_batch[r["batch_id"]] += r["n_leaves"]
+    assert dict(per_batch) == {b: len(v[2]) for b, v in naive_batches.items()}
+    tenure = BF.champion_tenure(spark, sf001).collect()
+    assert sum(r["n_batches"] for r in tenure) == len(naive_batches)
+    starts = sorted(r["champion_batch_id"] for r in tenure)
+    for r in tenure:
+        later = [s for s in starts if s > r["champion_batch_id"]]
+        assert r["replaced_at"] == (later[0] if later else None)
