@@ -21,6 +21,3 @@ HOLDOUT_HASH_MODULUS = 2147483647
 # Split choices compare entropy sums rounded to this many decimals, so that
 # float noise cannot reorder features whose sums are equal.
 SCORE_DECIMALS = 9
-
-# Class names, by label value.
-CLASS_NAMES = ("Reposted_Less_Than_K", "Reposted_More_Equal_Than_K")

@@ -42,9 +42,6 @@ from rulegrove.functions.literals import struct_array
 from rulegrove.lineage import cut_lineage
 from rulegrove.operators.bins import FREE, NO_BIN, BinCatalog
 
-LEAF_COLUMNS = ("path", "depth", "n0", "n1", "entropy", "label")
-
-
 def key_columns(catalog: BinCatalog) -> list[str]:
     return [f.key_column() for f in catalog.features]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rulegrove.defaults import TRAIN_PERCENT
 from rulegrove.functions.batches import batch_id, batch_start
 from rulegrove.operators import examples as ex
 from rulegrove.plans.archive import TITLE_WORDS_SQL
@@ -112,7 +113,7 @@ def batch_counts(spark: SparkSession, root: str) -> DataFrame:
     lines = parsed.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
     out = lines.join(images, "batch_id", "left")
     n_examples = F.coalesce("n_examples", F.lit(0)).cast("bigint")
-    n_train = F.expr("coalesce(n_examples, 0) * 80 div 100").cast("bigint")
+    n_train = F.expr(f"coalesce(n_examples, 0) * {int(TRAIN_PERCENT)} div 100").cast("bigint")
     return out.select("batch_id", "n_lines",
                       F.coalesce("n_valid", F.lit(0)).cast("bigint").alias("n_valid"),
                       n_examples.alias("n_examples"),
