@@ -110,6 +110,29 @@ def _all_codes(catalog: BinCatalog) -> list[tuple[int, ...]]:
     return list(itertools.product(*[[*f.bins, NO_BIN] for f in catalog.features]))
 
 
+# Largest cell map broadcast to every task when scoring rows.
+MAX_BROADCAST_MAP_ROWS = 2_000_000
+
+
+def n_codes(catalog: BinCatalog) -> int:
+    """Cell codes per model: one bin or "no bin" per feature."""
+    n = 1
+    for f in catalog.features:
+        n *= len(f.bins) + 1
+    return n
+
+
+def broadcast_if_small(cmap: DataFrame, n_models: int, catalog: BinCatalog) -> DataFrame:
+    """Broadcast a cell map whose size bound, models x cell codes, is small enough.
+
+    A larger map is left to a shuffle join: it has few distinct keys per
+    model, so adaptive execution splits the skewed partitions of the rows.
+    """
+    if n_models * n_codes(catalog) <= MAX_BROADCAST_MAP_ROWS:
+        return F.broadcast(cmap)
+    return cmap
+
+
 def predict(binned: DataFrame, cmap: DataFrame, catalog: BinCatalog,
             join_cols: Sequence[str] = ()) -> DataFrame:
     """Score binned examples with every model of ``cmap`` (or the model of their group).

@@ -35,7 +35,7 @@ from rulegrove.operators.bins import BinCatalog, bin_features
 from rulegrove.operators.cells import cell_class_counts
 from rulegrove.operators.champion import pair_wrong_counts, select_champion
 from rulegrove.operators.examples import EXAMPLE_COLUMNS, build_examples, submission_features
-from rulegrove.operators.scoring import predict
+from rulegrove.operators.scoring import broadcast_if_small, predict
 from rulegrove.sources.feed import SUBMISSION_COLUMNS, parse_lines
 from rulegrove.streaming.sinks import read_or_empty, write_epoch
 
@@ -155,8 +155,9 @@ class LearnerHandler:
         binned = bin_features(examples, cat)
         write_epoch(cell_class_counts(binned, cat, ["batch_id"]), self.tables.cells, epoch_id)
         if self.scoring_map is not None:
+            # One model: the map has at most one row per cell code.
             scored = predict(binned.select("batch_id", "image_id", "label", *cat.bin_columns()),
-                             self.scoring_map, cat)
+                             broadcast_if_small(self.scoring_map, 1, cat), cat)
             write_epoch(scored.select("batch_id", "image_id", "prediction", "is_fallback", "label"),
                         self.tables.scores, epoch_id)
 
