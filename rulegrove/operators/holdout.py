@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from rulegrove.defaults import TRAIN_PERCENT
 from rulegrove.functions.order import holdout_hash
 
-# Buckets of the 31-bit hash range: 2^(31 - SHIFT).
-BUCKET_SHIFT = 21
+# Buckets of the 31-bit hash range, 2^(31 - shift).  A whole-archive split
+# uses 16384 buckets, so even 10^10 examples rank about 10^6 rows per window
+# task; a split within arrival batches (each a small share of the archive)
+# uses 1024 buckets per batch.
+GLOBAL_BUCKET_SHIFT = 17
+GROUPED_BUCKET_SHIFT = 21
 
 
 def exact_positions(df: DataFrame, group_cols: Sequence[str], order_col: str,
@@ -50,8 +54,9 @@ def exact_positions(df: DataFrame, group_cols: Sequence[str], order_col: str,
 def holdout_split(examples: DataFrame, group_cols: Sequence[str] = (),
                   train_percent: int = TRAIN_PERCENT) -> DataFrame:
     """Add ``pos``, ``n_group`` and ``is_train`` to examples (one row per image per group)."""
+    shift = GROUPED_BUCKET_SHIFT if group_cols else GLOBAL_BUCKET_SHIFT
     with_hash = (examples.withColumn("_h", holdout_hash(F.col("image_id")))
-                 .withColumn("_bucket", F.shiftright(F.col("_h"), BUCKET_SHIFT)))
+                 .withColumn("_bucket", F.shiftright(F.col("_h"), shift)))
     ranked = exact_positions(with_hash, group_cols, "_h", "image_id", "_bucket")
     n_train = F.expr(f"(n_group * {int(train_percent)}) div 100")
     return (ranked.withColumn("is_train", F.col("pos") <= n_train)
