@@ -9,6 +9,8 @@ batches beyond the per-cell tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ from rulegrove.operators.champion import pair_wrong_counts, select_champion as c
 from rulegrove.operators.splits import bin_entropy, split_scores
 from rulegrove.plans.archive import BATCH_EXAMPLES_CTE, batch_examples
 from rulegrove.plans.history import mixed_batch_examples
+from rulegrove.lineage import cut_lineage
 from rulegrove.plans.learning import BIN_LOOKUP_SQL, ENTROPY_SQL_EXPR, FEATURE_NAMES, catalog
 from rulegrove.session import job_dir
 from rulegrove.sources.tables import read_posts
 
 RULE_COLUMNS = ("path", "depth", "n0", "n1", "entropy", "label")
 
+DECISION_SCHEMA = ("batch_id bigint, error double, champion_error double, "
+                   "champion_batch_id bigint, promoted boolean")
+
 
 def write_rules_table(leaves: DataFrame, path: str) -> DataFrame:
     """Store per-batch rules as one table sorted by batch and read it back.
@@ -76,13 +82,34 @@ def root_split_per_batch(spark: SparkSession, root: str) -> DataFrame:
                                                 "entropy_sum")
 
 
-def champion_table(run: GroupRun, cat) -> DataFrame:
-    """select_champion over the batches of a run."""
+# Batches per stretch of the champion search.  The tree-by-batch table of a
+# stretch has at most STRETCH^2 / 2 x cell-code rows; stretches run in batch
+# order and carry the champion forward.
+CHAMPION_STRETCH = 512
+
+
+def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH) -> DataFrame:
+    """select_champion over the batches of a run, in stretches of ``stretch`` batches."""
     codes = [f"c_{f.name}" for f in cat.features]
     test = run.counts.where(~F.col("is_train")).select("batch_id", *codes, "n0", "n1")
-    pairs = pair_wrong_counts(test, run.cmap, cat)
-    n_test = run.metrics.select(F.col("batch_id").alias("b"), "n_test")
-    return choose(pairs, n_test)
+    order = Window.orderBy("b")
+    ranked = cut_lineage(run.metrics.select(F.col("batch_id").alias("b"), "n_test").withColumn(
+        "_stretch", F.floor((F.row_number().over(order) - 1) / F.lit(stretch)).cast("int")))
+    last = ranked.agg(F.max("_stretch")).collect()[0][0]
+    decisions, prior = [], None
+    for k in range(0 if last is None else last + 1):
+        part = ranked.where(F.col("_stretch") == k).select("b", "n_test")
+        ids = part.select(F.col("b").alias("batch_id"))
+        maps = run.cmap.join(ids, "batch_id", "left_semi")
+        if prior is not None:
+            maps = maps.unionByName(run.cmap.where(F.col("batch_id") == F.lit(prior)))
+        pairs = pair_wrong_counts(test.join(ids, "batch_id", "left_semi"), maps, cat)
+        chosen = cut_lineage(choose(pairs, part, initial=prior))
+        prior = chosen.agg(F.max_by("champion_batch_id", "batch_id")).collect()[0][0]
+        decisions.append(chosen)
+    if not decisions:
+        return run.metrics.sparkSession.createDataFrame([], DECISION_SCHEMA)
+    return reduce(lambda a, b: a.unionByName(b), decisions)
 
 
 def select_champion(spark: SparkSession, root: str) -> DataFrame:

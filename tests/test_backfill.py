@@ -105,3 +105,12 @@ def test_tree_depth_profile_and_tenure(spark, sf001, naive_batches):
     for r in tenure:
         later = [s for s in starts if s > r["champion_batch_id"]]
         assert r["replaced_at"] == (later[0] if later else None)
+
+
+def test_champion_in_short_stretches_equals_one_pass(spark, sf001, naive_batches):
+    run = BF.batch_run(spark, sf001)
+    cat = BF.catalog(spark, sf001)
+    whole = {r["batch_id"]: tuple(r) for r in BF.champion_table(run, cat).collect()}
+    short = {r["batch_id"]: tuple(r) for r in BF.champion_table(run, cat, stretch=37).collect()}
+    assert short == whole
+    assert len(whole) == len(naive_batches)
