@@ -23,7 +23,8 @@ from rulegrove.plans.learning import BIN_LOOKUP_SQL, FEATURE_NAMES
 from rulegrove.session import job_dir
 from rulegrove.sources.feed import parse_lines
 from rulegrove.sources.tables import read_bin_ranges, read_repost_history, read_tree_rules
-from rulegrove.streaming.learner import METRICS_SCHEMA, LearnerHandler, LearnerTables, stage_lines
+from rulegrove.streaming.learner import (METRICS_VERSIONS_SCHEMA, LearnerHandler, LearnerTables,
+                                         stage_lines)
 from rulegrove.streaming.sinks import (feed_stream, latest_batches, latest_per_key, read_or_empty,
                                        run_to_end, write_epoch)
 
@@ -156,8 +157,7 @@ def _learner(spark: SparkSession, root: str) -> LearnerTables:
 
 def _metrics_series(spark: SparkSession, tables: LearnerTables) -> DataFrame:
     """Metrics of every batch from the first to the last, empty batches filled in."""
-    metrics = latest_batches(read_or_empty(spark, tables.metrics, METRICS_SCHEMA.add(
-        "epoch", T.LongType())))
+    metrics = latest_batches(read_or_empty(spark, tables.metrics, METRICS_VERSIONS_SCHEMA))
     spine = (metrics.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
              .where(F.col("lo").isNotNull())
              .select(F.explode(F.sequence("lo", "hi")).alias("batch_id")))

@@ -11,9 +11,10 @@ One ``foreachBatch`` handler does the work of each micro-batch:
    Outputs are written whole per touched batch below ``epoch=<id>``; readers
    keep each batch's rows from the newest epoch, and a replayed epoch
    rewrites its own folder.
-3. Carry the champion: the previous epoch's champion is rescored on each new
-   batch's test rows in batch order (see ``operators.champion``) and the new
-   champion's cell map is stored per epoch.
+3. Carry the champion: the champion as of the last stored batch before the
+   touched ones (metrics table) is rebuilt from its stored rules and
+   rescored on each touched batch's test rows in batch order (see
+   ``operators.champion``).
 4. Write the metrics rows last.
 
 The per-batch work is ordinary batch Spark over the touched partitions; the
@@ -35,9 +36,9 @@ from rulegrove.operators.bins import BinCatalog, bin_features
 from rulegrove.operators.cells import cell_class_counts
 from rulegrove.operators.champion import pair_wrong_counts, select_champion
 from rulegrove.operators.examples import EXAMPLE_COLUMNS, build_examples, submission_features
-from rulegrove.operators.scoring import broadcast_if_small, predict
+from rulegrove.operators.scoring import broadcast_if_small, cell_map, predict, rule_keys
 from rulegrove.sources.feed import SUBMISSION_COLUMNS, parse_lines
-from rulegrove.streaming.sinks import read_or_empty, write_epoch
+from rulegrove.streaming.sinks import latest_batches, read_or_empty, write_epoch
 
 log = logging.getLogger("rulegrove.stream")
 
@@ -54,6 +55,9 @@ METRICS_SCHEMA = T.StructType([
     T.StructField("champion_id", T.LongType()),
 ])
 
+# The metrics table as stored: one folder per epoch.
+METRICS_VERSIONS_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("epoch", T.LongType())])
+
 
 @dataclass(frozen=True)
 class LearnerTables:
@@ -80,10 +84,6 @@ class LearnerTables:
     def rules(self) -> str:
         return f"{self.base}/rules"
 
-    @property
-    def champion(self) -> str:
-        return f"{self.base}/champion"
-
     @property
     def metrics(self) -> str:
         return f"{self.base}/metrics"
@@ -130,19 +130,24 @@ class LearnerHandler:
         rows = staged.where(F.col("batch_id").isin(touched)).drop("epoch")
         self.learn(spark, rows, touched, epoch_id)
 
-    def prior_champion(self, spark: SparkSession, epoch_id: int):
-        """(champion batch id, its cell map) stored by the latest earlier epoch."""
-        stored = read_or_empty(spark, self.tables.champion, T.StructType([
-            T.StructField("epoch", T.LongType())]))
-        if "champion_id" not in stored.columns:
+    def prior_champion(self, spark: SparkSession, before: int):
+        """(champion batch id, its cell map) as of the last stored batch before ``before``.
+
+        Decisions are stored per batch in the metrics table and trees per
+        batch in the rules table, so a batch rebuilt because its lines
+        straddled two micro-batches is decided again from exactly the
+        champion that preceded it.
+        """
+        stored = read_or_empty(spark, self.tables.metrics, METRICS_VERSIONS_SCHEMA)
+        earlier = latest_batches(stored).where(
+            (F.col("batch_id") < F.lit(before)) & F.col("champion_id").isNotNull())
+        champion = earlier.agg(F.max_by("champion_id", "batch_id")).collect()[0][0]
+        if champion is None:
             return None, None
-        earlier = stored.where(F.col("epoch") < epoch_id)
-        last = earlier.agg(F.max("epoch").alias("e")).collect()[0]["e"]
-        if last is None:
-            return None, None
-        current = earlier.where(F.col("epoch") == last).drop("epoch")
-        ids = current.select("champion_id").distinct().collect()
-        return ids[0]["champion_id"], current
+        rules = latest_batches(spark.read.parquet(self.tables.rules)).where(
+            F.col("batch_id") == F.lit(champion))
+        cmap = cell_map(rule_keys(rules, self.catalog), self.catalog, ["batch_id"])
+        return champion, cmap
 
     def learn(self, spark: SparkSession, rows: DataFrame, touched: list[int], epoch_id: int) -> None:
         """Rebuild every output of the touched batches from their staged rows."""
@@ -166,28 +171,16 @@ class LearnerHandler:
             "batch_id", "path", "depth", "n0", "n1", "entropy", "label"), self.tables.rules,
             epoch_id)
 
-        prior_id, prior_map = self.prior_champion(spark, epoch_id)
-        if prior_id in touched:
-            # The champion's own batch was rebuilt from more rows: start over
-            # from the rebuilt trees.
-            prior_id, prior_map = None, None
+        prior_id, prior_map = self.prior_champion(spark, min(touched))
         cmaps = run.cmap.select("batch_id", *codes, "prediction", "is_fallback")
         if prior_map is not None:
             cmaps = cmaps.unionByName(prior_map.select(
-                F.col("champion_id").alias("batch_id"), *codes, "prediction", "is_fallback"))
+                "batch_id", *codes, "prediction", "is_fallback"))
         test = run.counts.where(~F.col("is_train")).select("batch_id", *codes, "n0", "n1")
         pairs = pair_wrong_counts(test, cmaps, cat)
         n_test = run.metrics.select(F.col("batch_id").alias("b"), "n_test")
         decisions = select_champion(pairs, n_test, initial=prior_id)
 
-        last = decisions.agg(F.max_by("champion_batch_id", "batch_id").alias("c")).collect()[0]["c"]
-        new_id = last if last is not None else prior_id
-        if new_id is not None:
-            new_map = cmaps.where(F.col("batch_id") == new_id).select(
-                F.lit(new_id).cast("bigint").alias("champion_id"), *codes, "prediction",
-                "is_fallback")
-            write_epoch(new_map, self.tables.champion, epoch_id)
-
         n_lines = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
         ok = run.metrics.join(decisions.drop("error"), "batch_id")
         per_batch = n_lines.join(ok, "batch_id", "left")

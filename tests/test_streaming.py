@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rulegrove.functions.batches import batch_id
 from rulegrove.operators.batch_learning import learn_groups
 from rulegrove.operators.bins import BinCatalog
+from rulegrove.plans import backfill as BF
 from rulegrove.plans import feed as FD
 from rulegrove.sources.feed import parse_lines, valid_submissions
 from rulegrove.sources.tables import read_bin_ranges, read_feed_lines, read_repost_history
@@ -142,6 +143,11 @@ def test_learner_metrics_equal_independent_batches(spark, streamed):
         assert m["status"] == "ok"
         assert (m["n_train"], m["n_test"], m["n_rules"]) == (r["n_train"], r["n_test"], r["n_rules"])
         assert m["error"] == pytest.approx(r["error"])
+    champion = {r["batch_id"]: r for r in BF.champion_table(run, cat).collect()}
+    for b, c in champion.items():
+        assert metrics[b]["champion_id"] == c["champion_batch_id"], b
+        assert metrics[b]["champion_error"] == (None if c["champion_error"] is None
+                                                 else pytest.approx(c["champion_error"])), b
     lines = read_feed_lines(spark, root).groupBy(batch_id(F.col("arrived_at")).alias("b")).count()
     n_lines = {r["b"]: r["count"] for r in lines.collect()}
     for b, m in metrics.items():
