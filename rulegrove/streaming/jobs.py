@@ -98,38 +98,55 @@ def stream_repost_counts(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(log, ["image_id"])
 
 
+# Epochs between two compactions of the history table.
+HISTORY_COMPACT_EVERY = 64
+
+_HISTORY_FIELDS = (("image_id", T.LongType()), ("n_posts", T.LongType()),
+                   ("updated_batch_id", T.LongType()))
+
+
 class HistoryUpsert:
-    """``foreachBatch`` merge of a micro-batch's counts into a versioned history table.
+    """``foreachBatch`` merge of each micro-batch's counts into the history table.
 
-    Version ``epoch=<id>`` is built from the newest earlier version and the
-    micro-batch, so a replayed epoch rebuilds the same version; readers take
-    the newest version.
+    The table is a compacted base plus one delta per epoch, merged by image_id
+    when read.  An epoch writes only its own delta (``deltas/epoch=<id>``,
+    replaced if the epoch runs again), so its cost follows the micro-batch,
+    not the history; every ``HISTORY_COMPACT_EVERY`` epochs the base is
+    rewritten as ``base/epoch=<id>`` from the previous base and the deltas.
     """
 
-    def __init__(self, path: str, initial: DataFrame):
+    def __init__(self, path: str, initial: DataFrame, compact_every: int = HISTORY_COMPACT_EVERY):
         self.path = path
         self.initial = initial
-
-    def current(self, spark: SparkSession, before: int) -> DataFrame:
-        versions = read_or_empty(spark, self.path, _changes_schema(
-            ("image_id", T.LongType()), ("n_posts", T.LongType()),
-            ("updated_batch_id", T.LongType())))
-        newest = versions.where(F.col("epoch") < before).agg(F.max("epoch")).collect()[0][0]
+        self.compact_every = compact_every
+
+    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """The history as of epoch ``upto`` (all epochs when None)."""
+        bases = read_or_empty(spark, f"{self.path}/base", _changes_schema(*_HISTORY_FIELDS))
+        deltas = read_or_empty(spark, f"{self.path}/deltas", _changes_schema(*_HISTORY_FIELDS))
+        if upto is not None:
+            bases = bases.where(F.col("epoch") <= upto)
+            deltas = deltas.where(F.col("epoch") <= upto)
+        newest = bases.agg(F.max("epoch")).collect()[0][0]
         if newest is None:
-            return self.initial
-        return versions.where(F.col("epoch") == newest).drop("epoch")
+            base, after = self.initial, deltas
+        else:
+            base = bases.where(F.col("epoch") == newest).drop("epoch")
+            after = deltas.where(F.col("epoch") > newest)
+        return (base.unionByName(after.drop("epoch"))
+                .groupBy("image_id")
+                .agg(F.sum("n_posts").cast("bigint").alias("n_posts"),
+                     F.max("updated_batch_id").alias("updated_batch_id")))
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
-        spark = lines.sparkSession
         parsed = parse_lines(lines).where(F.col("reason").isNull()) \
             .withColumn("batch_id", batch_id(F.col("arrived_at")))
         delta = parsed.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_posts"),
                                               F.max("batch_id").alias("updated_batch_id"))
-        merged = (self.current(spark, epoch_id).unionByName(delta)
-                  .groupBy("image_id")
-                  .agg(F.sum("n_posts").cast("bigint").alias("n_posts"),
-                       F.max("updated_batch_id").alias("updated_batch_id")))
-        write_epoch(merged, self.path, epoch_id)
+        write_epoch(delta, f"{self.path}/deltas", epoch_id)
+        if epoch_id % self.compact_every == self.compact_every - 1:
+            write_epoch(self.current(lines.sparkSession, upto=epoch_id),
+                        f"{self.path}/base", epoch_id)
 
 
 def stream_history_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +156,7 @@ def stream_history_upsert(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("updated_batch_id", F.lit(None).cast("bigint"))
     upsert = HistoryUpsert(f"{base}/history", initial)
     run_to_end(feed_stream(spark, root), f"{base}/checkpoint", upsert)
-    return upsert.current(spark, before=2 ** 62)
+    return upsert.current(spark)
 
 
 # -- the learner ------------------------------------------------------------------

@@ -159,3 +159,28 @@ def test_learner_metrics_equal_independent_batches(spark, streamed):
 def test_batch_jobs_on_the_landed_folder(spark, streamed):
     root, _ = streamed
     assert FD.micro_batches(spark, root).count() > 0
+
+
+def test_history_compaction_keeps_the_merge(spark, landed):
+    root, parts = landed
+    from rulegrove.operators.history import history_sums
+    from rulegrove.streaming.jobs import HistoryUpsert
+
+    initial = history_sums(read_repost_history(spark, root)) \
+        .withColumn("updated_batch_id", F.lit(None).cast("bigint"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/history"
+    upsert = HistoryUpsert(path, initial, compact_every=2)
+    for epoch, part in enumerate(parts):
+        upsert(part, epoch)
+    upsert(parts[1], 1)  # an epoch run a second time rewrites its own delta
+    whole = parts[0]
+    for p in parts[1:]:
+        whole = whole.unionByName(p)
+    valid = parse_lines(whole).where(F.col("reason").isNull()) \
+        .withColumn("batch_id", batch_id(F.col("arrived_at")))
+    delta = valid.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_posts"),
+                                          F.max("batch_id").alias("updated_batch_id"))
+    expected = (initial.unionByName(delta).groupBy("image_id")
+                .agg(F.sum("n_posts").alias("n_posts"),
+                     F.max("updated_batch_id").alias("updated_batch_id")))
+    assert spark_rows(upsert.current(spark)) == spark_rows(expected)
