@@ -27,9 +27,6 @@ from rulegrove.sources.tables import read_posts
 
 RULE_COLUMNS = ("path", "depth", "n0", "n1", "entropy", "label")
 
-DECISION_SCHEMA = ("batch_id bigint, error double, champion_error double, "
-                   "champion_batch_id bigint, promoted boolean")
-
 
 def write_rules_table(leaves: DataFrame, path: str) -> DataFrame:
     """Store per-batch rules as one table sorted by batch and read it back.
@@ -92,12 +89,15 @@ def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH) -> DataF
     """select_champion over the batches of a run, in stretches of ``stretch`` batches."""
     codes = [f"c_{f.name}" for f in cat.features]
     test = run.counts.where(~F.col("is_train")).select("batch_id", *codes, "n0", "n1")
+    n_test = run.metrics.select(F.col("batch_id").alias("b"), "n_test")
+    if n_test.count() <= stretch:
+        return choose(pair_wrong_counts(test, run.cmap, cat), n_test)
     order = Window.orderBy("b")
-    ranked = cut_lineage(run.metrics.select(F.col("batch_id").alias("b"), "n_test").withColumn(
+    ranked = cut_lineage(n_test.withColumn(
         "_stretch", F.floor((F.row_number().over(order) - 1) / F.lit(stretch)).cast("int")))
     last = ranked.agg(F.max("_stretch")).collect()[0][0]
     decisions, prior = [], None
-    for k in range(0 if last is None else last + 1):
+    for k in range(last + 1):
         part = ranked.where(F.col("_stretch") == k).select("b", "n_test")
         ids = part.select(F.col("b").alias("batch_id"))
         maps = run.cmap.join(ids, "batch_id", "left_semi")
@@ -107,8 +107,6 @@ def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH) -> DataF
         chosen = cut_lineage(choose(pairs, part, initial=prior))
         prior = chosen.agg(F.max_by("champion_batch_id", "batch_id")).collect()[0][0]
         decisions.append(chosen)
-    if not decisions:
-        return run.metrics.sparkSession.createDataFrame([], DECISION_SCHEMA)
     return reduce(lambda a, b: a.unionByName(b), decisions)
 
 
