@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 # checkpoints or tables written in an older one.
 LAYOUT_VERSION = 1
 
+# Optional session setting that keeps the job folders of one deployment (or
+# one test run) apart from others sharing the same checkpoint folder.
+NAMESPACE_CONF = "spark.rulegrove.namespace"
+
 
 def build_session(master: str | None = None, app_name: str = "rulegrove",
                   shuffle_partitions: int | None = None,
@@ -19,9 +23,9 @@ def build_session(master: str | None = None, app_name: str = "rulegrove",
 
     Adaptive execution coalesces the small shuffles of tree growth and splits
     skewed partitions; the session time zone is UTC because batch ids are
-    computed from epoch seconds.  ``checkpoint_dir`` names the shared folder
-    for a session built here (tests and local runs); on a cluster leave it
-    out and the cluster's ``spark.checkpoint.dir`` is used.
+    computed from epoch seconds.  ``checkpoint_dir`` is used only when the
+    session has no ``spark.checkpoint.dir`` yet (local runs); a cluster's
+    setting always wins.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -36,10 +40,10 @@ def build_session(master: str | None = None, app_name: str = "rulegrove",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
-    checkpoint_root(spark, required=False)
+    if checkpoint_dir and not checkpoint_root(spark, required=False):
+        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
 
@@ -66,8 +70,13 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     The same job over the same inputs maps to the same folder, so a rerun
     resumes from its checkpoint and rewrites the same tables instead of
-    starting a second copy.
+    starting a second copy.  ``spark.rulegrove.namespace``, when set, puts
+    the folders of one deployment or test run apart.
     """
     key = "\0".join([str(LAYOUT_VERSION), *(os.path.abspath(p) for p in inputs)])
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark).rstrip('/')}/rulegrove/{job}/{digest}"
+    namespace = spark.conf.get(NAMESPACE_CONF, None)
+    root = checkpoint_root(spark).rstrip("/")
+    if namespace:
+        root = f"{root}/{namespace}"
+    return f"{root}/rulegrove/{job}/{digest}"

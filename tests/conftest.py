@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from rulegrove.session import build_session
+from rulegrove.session import NAMESPACE_CONF, build_session
 
 TABLES = ("feed_lines", "posts", "repost_history", "tree_rules", "bin_ranges")
 
@@ -26,6 +26,8 @@ def spark():
     session = build_session("local[8]", app_name="rulegrove-tests", shuffle_partitions=8,
                             checkpoint_dir=os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
+    # Fresh job folders for this test run: streams start from nothing.
+    session.conf.set(NAMESPACE_CONF, os.path.basename(scratch))
     yield session
     session.stop()
 
