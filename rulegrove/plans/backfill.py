@@ -181,7 +181,7 @@ def fill_empty_batches(spark: SparkSession, root: str) -> DataFrame:
     spine = seen.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi")) \
         .where(F.col("lo").isNotNull()) \
         .select(F.explode(F.sequence("lo", "hi")).alias("batch_id"))
-    errors = retrain_per_batch(spark, root).select("batch_id", "error")
+    errors = batch_run(spark, root).metrics.select("batch_id", "error")
     out = spine.join(seen, "batch_id", "left").join(errors, "batch_id", "left")
     status = (F.when(F.col("n_rows").isNull(), F.lit("empty"))
               .when(F.col("n_valid") == 0, F.lit("no_valid_rows"))

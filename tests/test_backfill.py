@@ -114,3 +114,18 @@ def test_champion_in_short_stretches_equals_one_pass(spark, sf001, naive_batches
     short = {r["batch_id"]: tuple(r) for r in BF.champion_table(run, cat, stretch=37).collect()}
     assert short == whole
     assert len(whole) == len(naive_batches)
+
+
+def test_fill_empty_batches(spark, sf001, naive_batches):
+    rows = {r["batch_id"]: r for r in BF.fill_empty_batches(spark, sf001).collect()}
+    ids = sorted(rows)
+    assert ids == list(range(ids[0], ids[-1] + 1))
+    for b, r in rows.items():
+        if b in naive_batches:
+            train, test, leaves = naive_batches[b]
+            wrong = sum(naive_predict(leaves, e) != e["label"] for e in test)
+            assert r["status"] == "ok" and r["error"] == pytest.approx(wrong / len(test))
+        elif r["status"] == "empty":
+            assert r["error"] == 1.0
+        else:
+            assert r["status"] == "no_valid_rows" and r["error"] is None
