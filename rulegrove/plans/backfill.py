@@ -40,9 +40,9 @@ def write_rules_table(leaves: DataFrame, path: str) -> DataFrame:
     return leaves.sparkSession.read.parquet(path)
 
 
-def batch_run(spark: SparkSession, root: str) -> GroupRun:
+def batch_run(spark: SparkSession, root: str, cat=None) -> GroupRun:
     """Trees, predictions and metrics of every archive batch."""
-    return learn_groups(batch_examples(spark, root), catalog(spark, root), ["batch_id"])
+    return learn_groups(batch_examples(spark, root), cat or catalog(spark, root), ["batch_id"])
 
 
 def fit_tree_per_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +113,7 @@ def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH) -> DataF
 def select_champion(spark: SparkSession, root: str) -> DataFrame:
     """Champion decision per batch; the champion's rules are stored."""
     cat = catalog(spark, root)
-    run = batch_run(spark, root)
+    run = batch_run(spark, root, cat)
     champ = champion_table(run, cat)
     base = job_dir(spark, "select_champion", root)
     champ.write.mode("overwrite").parquet(f"{base}/decisions")
@@ -127,7 +127,7 @@ def select_champion(spark: SparkSession, root: str) -> DataFrame:
 def final_champion_rules(spark: SparkSession, root: str) -> DataFrame:
     """Leaves of the champion tree after replaying the whole archive."""
     cat = catalog(spark, root)
-    run = batch_run(spark, root)
+    run = batch_run(spark, root, cat)
     champ = champion_table(run, cat)
     last = champ.agg(F.max_by("champion_batch_id", "batch_id").alias("batch_id"))
     return (run.tree.leaves.join(last, "batch_id")
@@ -156,7 +156,8 @@ def champion_tenure(spark: SparkSession, root: str) -> DataFrame:
     ``mean_error`` averages its error on those batches (its own error on the
     batch it came from, the champion error afterwards).
     """
-    decisions = champion_table(batch_run(spark, root), catalog(spark, root))
+    cat = catalog(spark, root)
+    decisions = champion_table(batch_run(spark, root, cat), cat)
     held = decisions.select(
         "champion_batch_id", "batch_id",
         F.when(F.col("promoted"), F.col("error")).otherwise(F.col("champion_error"))
