@@ -61,6 +61,18 @@ def stream_ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
                        "username")
 
 
+def stream_reject_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Streaming quarantine: every rejected feed row with its batch and reason.
+
+    The rows come from the same staged ingest as the submissions table, so a
+    line is either a submission or a quarantined row, never both or neither.
+    """
+    staged = _staging(spark, root)
+    rows = spark.read.parquet(staged).where(F.col("outcome") != "valid").drop("epoch")
+    return rows.select("batch_id", "line_id", "arrived_at", F.col("outcome").alias("reason"),
+                       "line")
+
+
 # -- running counts ------------------------------------------------------------
 
 def _changes_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -249,6 +261,9 @@ STREAM_INGEST_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, line_id, ar
   unixtime, title, number_words_title, total_votes, score, number_of_comments, username
 FROM parsed WHERE reason IS NULL"""
 
+STREAM_REJECT_LINES_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, line_id, arrived_at,
+  reason, line FROM parsed WHERE reason IS NOT NULL"""
+
 STREAM_REJECT_COUNTS_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, reason, count(*) AS n_rows
 FROM parsed WHERE reason IS NOT NULL GROUP BY batch_id, reason"""
 
