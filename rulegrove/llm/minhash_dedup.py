@@ -7,7 +7,8 @@ Survivors are verified on their full sets of shingles.
 
 A bucket of many similar documents is first compared along a chain, which
 joins most of them at a cost that grows with their number.  Only documents of
-one bucket that are still apart are then compared with each other.
+one bucket that are still apart are then compared with each other, and no more
+links leave a comparison than it takes to join them.
 """
 
 from __future__ import annotations
@@ -109,6 +110,12 @@ def may_reach(a: np.ndarray, b: np.ndarray, fewest: dict[int, int]) -> np.ndarra
     return alive
 
 
+def similar(a: np.ndarray, b: np.ndarray, least_percent: int) -> bool:
+    """Whether two sets of shingles share enough of their union."""
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= least_percent * (len(a) + len(b) - both)
+
+
 def _signatures(packed: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(packed), np.uint32).reshape(len(packed), HASHES)
 
@@ -139,9 +146,9 @@ def find_near_copies(docs: DataFrame, words: int = 5, least_percent: int = 80, m
         # One row for each different set, with one of its texts.
         nodes = cut_lineage(sketches.where("n_shingles > 0").groupBy("node").agg(
             F.min(F.struct("id", "text_key")).alias("text_of"), F.any_value("signature").alias("signature")))
-        banded = nodes.select("node", F.explode(F.array(*[
+        banded = nodes.select("node", F.posexplode(F.array(*[
             F.xxhash64(F.lit(b), F.substring("signature", 4 * BAND_ROWS * b + 1, 4 * BAND_ROWS)) for b in range(BANDS)]))
-            .alias("bucket"))
+            .alias("band", "bucket"))
         members = cut_lineage(banded.join(
             banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket"))
 
@@ -150,10 +157,9 @@ def find_near_copies(docs: DataFrame, words: int = 5, least_percent: int = 80, m
                                         .where("a is not null")))
         links = cut_lineage(_verified(_surviving(neighbours, nodes, fewest), nodes, texts, words, least_percent))
 
-        apart = _still_apart(members, connected_components(links), nodes, fewest)
-        rest = cut_lineage(_pairs(apart).join(neighbours, ["a", "b"], "left_anti"))
-        more = cut_lineage(_verified(rest, nodes, texts, words, least_percent))
-        groups = connected_components(links.union(more))
+        apart = _divided(members, connected_components(links))
+        wanted = _texts_of(apart.select("node"), nodes, texts)
+        groups = connected_components(links.union(_joined(apart, wanted, nodes, words, least_percent, fewest)))
         first = (nodes.select("node", F.col("text_of.id").alias("id")).join(groups, "node", "left")
                  .withColumn("component", F.coalesce("component", "node")))
         named = cut_lineage(first.join(first.groupBy("component").agg(F.min("id").alias("component_id")), "component")
@@ -219,41 +225,65 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
         for batch in batches:
             keep = []
             for a, b in zip(batch["a_text"], batch["b_text"]):
-                a, b = shingler.hashes(a), shingler.hashes(b)
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(100 * both >= least_percent * (len(a) + len(b) - both))
+                keep.append(similar(shingler.hashes(a), shingler.hashes(b), least_percent))
             yield batch[["a", "b"]][np.array(keep, dtype=bool)]
 
     pairs = cut_lineage(pairs)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select(
-        "node", "text_of.id", "text_of.text_key")
-    # Repeated rows have one text: any of them will do.
-    wanted = cut_lineage(texts.join(asked, ["id", "text_key"]).dropDuplicates(["node"]).select("node", "text"))
+    wanted = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), nodes, texts)
     return _beside(pairs, wanted, "text").mapInPandas(verify, "a binary, b binary")
 
 
-def _still_apart(members: DataFrame, components: DataFrame, nodes: DataFrame, fewest: dict[int, int]) -> DataFrame:
-    """Pairs of one bucket but of different components whose signatures survive."""
+def _texts_of(asked: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One text for each of the nodes that are asked for."""
+    rows = asked.distinct().join(nodes, "node").select("node", "text_of.id", "text_of.text_key")
+    # Repeated rows have one text: any of them will do.
+    return cut_lineage(texts.join(rows, ["id", "text_key"]).dropDuplicates(["node"]).select("node", "text"))
+
+
+def _divided(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of buckets that hold documents of different components."""
+    # In a bucket of two, the chain has compared the only pair.
     labelled = (members.where("n > 2").join(components, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
     divided = (labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                .where("low != high").select("bucket"))
+    return cut_lineage(labelled.join(divided, "bucket"))
+
+
+def _joined(apart: DataFrame, wanted: DataFrame, nodes: DataFrame, words: int, least_percent: int,
+            fewest: dict[int, int]) -> DataFrame:
+    """Compare documents of one bucket but different components, block by block.
+
+    A pair is compared in the first bucket that it shares, and only as long as
+    no other link of the block has joined its components.
+    """
     parts = F.ceil(F.col("n") / BLOCK_ROWS)
-    blocks = (labelled.join(divided, "bucket").join(nodes.select("node", "signature"), "node")
+    blocks = (apart.join(nodes.select("node", "signature"), "node").join(wanted, "node")
               .withColumn("part", hash_bucket(5, parts, F.col("node")))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
               .groupBy("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        signatures, part = _signatures(rows["signature"]), rows["part"].to_numpy()
-        label = pd.factorize(rows["component"])[0]
-        found = []
+        signatures, part, band = _signatures(rows["signature"]), rows["part"].to_numpy(), rows["band"].iloc[0]
+        label, shingler, found = pd.factorize(rows["component"])[0], Shingler(words), []
+        shingles: dict[int, np.ndarray] = {}
+        texts = rows["text"].to_numpy()
+
+        def of(i: int) -> np.ndarray:
+            if i not in shingles:
+                shingles[i] = shingler.hashes(texts[i])
+            return shingles[i]
+
         for i in range(len(rows) - 1):
             others = i + 1 + np.flatnonzero((label[i + 1:] != label[i]) & ((part[i + 1:] != part[i]) | (key[1] == key[2])))
-            alive = others[may_reach(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others], fewest)]
-            found += [(i, j) for j in alive]
-        first, second = (np.array(found, dtype=np.int64).reshape(-1, 2)).T
-        nodes_here = rows["node"].to_numpy()
-        return pd.DataFrame({"a": nodes_here[first], "b": nodes_here[second]})
-
-    return blocks.applyInPandas(compare, "a binary, b binary")
+            others = others[may_reach(np.broadcast_to(signatures[i], (len(others), HASHES)), signatures[others], fewest)]
+            same = (signatures[others] == signatures[i]).reshape(len(others), BANDS, BAND_ROWS).all(axis=2)
+            for j in others[same.argmax(axis=1) == band]:
+                if label[j] != label[i] and similar(of(i), of(j), least_percent):
+                    found.append((i, j))
+                    label[label == label[j]] = label[i]
+        first, second = np.array(found, dtype=np.int64).reshape(-1, 2).T
+        names = rows["node"].to_numpy()
+        return pd.DataFrame({"a": names[first], "b": names[second]})
+
+    return cut_lineage(blocks.applyInPandas(compare, "a binary, b binary"))
