@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded
 
-# Words whose ids each task remembers.
+# Words whose ids each Python worker remembers.
 REMEMBERED = 500_000
 PIECE = "piece int, start long, length long, ids_crc32 long, part long, nth long"
 ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
@@ -30,16 +31,17 @@ ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that never joins words across white space.
 
-    Every word is tokenized once and remembered; white space itself has no id.
+    Every word is tokenized once and its ids are remembered, packed as
+    little-endian 32-bit numbers; white space itself has no id.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str | None) -> list[int]:
+    def ids(self, text: str | None) -> bytes:
         words = (text or "").split()
         new = list({w for w in words if w not in self.known})
         if new:
@@ -47,11 +49,14 @@ class WordTokenizer:
                 self.known.clear()
                 new = list(set(words))
             for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = found.ids
-        known, out = self.known, []
-        for word in words:
-            out += known[word]
-        return out
+                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+        return b"".join(map(self.known.__getitem__, words))
+
+
+@lru_cache(maxsize=1)
+def tokenizer_at(path: str) -> WordTokenizer:
+    """The tokenizer that all tasks of one Python worker share."""
+    return WordTokenizer(path)
 
 
 def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, tokenizer: str | None = None,
@@ -97,12 +102,12 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, token
 
 def _cut_into_pieces(path: str, capacity: int, end_id: int, text_column: str, others: list[str], with_ids: bool):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens, part = WordTokenizer(path), TaskContext.get().partitionId()
-        seen = np.zeros(capacity + 1, np.int64)
+        tokens, part = tokenizer_at(path), TaskContext.get().partitionId()
+        seen, end = np.zeros(capacity + 1, np.int64), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows, found = [], []
             for row, text in enumerate(batch[text_column]):
-                ids = np.array([*tokens.ids(text), end_id], dtype="<u4")
+                ids = np.frombuffer(tokens.ids(text) + end, dtype="<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity]
                     found.append((piece, start, len(own), zlib.crc32(own.tobytes()), part, seen[len(own)],
