@@ -21,7 +21,7 @@ def _sql_value(v) -> str:
     if isinstance(v, int):
         return f"CAST({v} AS INT)"
     if isinstance(v, str):
-        return "'" + v.replace("\\\\", "\\\\\\\\").replace("'", "\\\\'") + "'"
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
     raise TypeError(f"unsupported literal {v!r}")
 
 

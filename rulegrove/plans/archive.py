@@ -108,6 +108,16 @@ def feature_label_pairs(spark: SparkSession, root: str) -> DataFrame:
     return ex.feature_label_pairs(archive_examples(spark, root))
 
 
+def filter_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Examples of images posted at least twice."""
+    return ex.filter_by_class(build_examples(spark, root), 1)
+
+
+def filter_feature_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Feature values, in long form, of images posted at least twice."""
+    return ex.filter_feature_by_class(feature_label_pairs(spark, root), 1)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named after the tables).  Each statement
 # states what its job returns in plain SQL; tests compare the two.
@@ -201,3 +211,7 @@ SELECT image_id, 'number_words_title' AS feature, number_words_title AS value, l
 UNION ALL SELECT image_id, 'attention', attention, label FROM examples
 UNION ALL SELECT image_id, 'rating', rating, label FROM examples
 UNION ALL SELECT image_id, 'engagement', engagement, label FROM examples"""
+
+REPOSTED_EXAMPLES_SQL = f"SELECT * FROM ({EXAMPLES_SQL}) WHERE label = 1"
+
+REPOSTED_FEATURES_SQL = f"SELECT * FROM ({FEATURE_LABEL_PAIRS_SQL}) WHERE label = 1"

@@ -85,24 +85,30 @@ def root_split_per_batch(spark: SparkSession, root: str) -> DataFrame:
 CHAMPION_STRETCH = 512
 
 
-def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH) -> DataFrame:
-    """select_champion over the batches of a run, in stretches of ``stretch`` batches."""
+def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH, prior: int | None = None,
+                   prior_map: DataFrame | None = None) -> DataFrame:
+    """select_champion over the batches of a run, in stretches of ``stretch`` batches.
+
+    ``prior`` is the champion before the run's first batch, and ``prior_map``
+    its cell map.
+    """
     codes = [f"c_{f.name}" for f in cat.features]
     test = run.counts.where(~F.col("is_train")).select("batch_id", *codes, "n0", "n1")
     n_test = run.metrics.select(F.col("batch_id").alias("b"), "n_test")
-    if n_test.count() <= stretch:
-        return choose(pair_wrong_counts(test, run.cmap, cat), n_test)
+    cmap = run.cmap.select("batch_id", *codes, "prediction", "is_fallback")
+    if prior_map is not None:
+        cmap = cmap.unionByName(prior_map.select(*cmap.columns))
     order = Window.orderBy("b")
     ranked = cut_lineage(n_test.withColumn(
         "_stretch", F.floor((F.row_number().over(order) - 1) / F.lit(stretch)).cast("int")))
     last = ranked.agg(F.max("_stretch")).collect()[0][0]
-    decisions, prior = [], None
-    for k in range(last + 1):
+    decisions = []
+    for k in range((last or 0) + 1):
         part = ranked.where(F.col("_stretch") == k).select("b", "n_test")
         ids = part.select(F.col("b").alias("batch_id"))
-        maps = run.cmap.join(ids, "batch_id", "left_semi")
+        maps = cmap.join(ids, "batch_id", "left_semi")
         if prior is not None:
-            maps = maps.unionByName(run.cmap.where(F.col("batch_id") == F.lit(prior)))
+            maps = maps.unionByName(cmap.where(F.col("batch_id") == F.lit(prior)))
         pairs = pair_wrong_counts(test.join(ids, "batch_id", "left_semi"), maps, cat)
         chosen = cut_lineage(choose(pairs, part, initial=prior))
         prior = chosen.agg(F.max_by("champion_batch_id", "batch_id")).collect()[0][0]

@@ -33,7 +33,8 @@ def ingest(parsed: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     out = parsed.select(*SUBMISSION_COLUMNS, "line",
                         F.coalesce("reason", F.lit("valid")).alias("outcome"))
     out.write.mode("overwrite").partitionBy("outcome").parquet(path)
-    stored = parsed.sparkSession.read.parquet(path)
+    # With the schema given, a feed without rows reads as a table without rows.
+    stored = parsed.sparkSession.read.schema(out.schema).parquet(path)
     valid = stored.where(F.col("outcome") == "valid").select(*SUBMISSION_COLUMNS)
     quarantine = stored.where(F.col("outcome") != "valid").select(
         "line_id", "arrived_at", F.col("outcome").alias("reason"), "line")

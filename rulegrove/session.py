@@ -51,13 +51,15 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     """The shared folder for job tables, streaming checkpoints and lineage cuts.
 
     It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
-    folder below the session's warehouse directory is used (and registered as
-    the checkpoint folder), since the warehouse is where the session already
-    keeps its tables.  With ``required=False`` nothing is chosen and None is
+    local session uses a folder below its warehouse directory; on a cluster,
+    where the driver's own disk is of no use to executors, the setting is
+    required.  With ``required=False`` nothing is chosen and None is
     returned when no folder is configured.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and required:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/rulegrove-work"
     if root and not spark.sparkContext.getCheckpointDir():
@@ -73,7 +75,7 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     starting a second copy.  ``spark.rulegrove.namespace``, when set, puts
     the folders of one deployment or test run apart.
     """
-    key = "\0".join([str(LAYOUT_VERSION), *(os.path.abspath(p) for p in inputs)])
+    key = "\0".join([str(LAYOUT_VERSION), *(p if ":/" in p else os.path.abspath(p) for p in inputs)])
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     namespace = spark.conf.get(NAMESPACE_CONF, None)
     root = checkpoint_root(spark).rstrip("/")

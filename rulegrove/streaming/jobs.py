@@ -31,12 +31,6 @@ from rulegrove.streaming.sinks import (feed_stream, latest_batches, latest_per_k
 # Stored model used by the scoring stream.
 SCORING_MODEL_ID = 1
 
-# How far behind the newest arrival a row may arrive and still be counted in
-# its 240-second window before the window's state is dropped.
-ARRIVAL_DELAY = "1 hour"
-
-BATCH_SECONDS_TEXT = "240 seconds"
-
 
 def _parsed_stream(spark: SparkSession, root: str) -> DataFrame:
     return parse_lines(feed_stream(spark, root)).withColumn("batch_id", batch_id(F.col("arrived_at")))
@@ -81,13 +75,14 @@ def _changes_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 
 
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected rows per 240-second window and reason, kept in streaming state."""
+    """Rejected rows per 240-second batch and reason, kept in streaming state.
+
+    The state has at most one row per batch and reason and never expires, so
+    rows count however late or out of order their files land.
+    """
     base = job_dir(spark, "stream_reject_counts", root)
     rejects = (_parsed_stream(spark, root).where(F.col("reason").isNotNull())
-               .withWatermark("arrived_at", ARRIVAL_DELAY)
-               .groupBy(F.window("arrived_at", BATCH_SECONDS_TEXT), "reason")
-               .agg(F.count(F.lit(1)).alias("n_rows"))
-               .select(batch_id(F.col("window.start")).alias("batch_id"), "reason", "n_rows"))
+               .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
     changes = f"{base}/changes"
     run_to_end(rejects, f"{base}/checkpoint",
                lambda df, epoch_id: write_epoch(df, changes, epoch_id), output_mode="update")

@@ -4,9 +4,9 @@ One ``foreachBatch`` handler does the work of each micro-batch:
 
 1. Parse the new lines and stage them (valid and rejected alike) below
    ``staged/epoch=<id>``.
-2. For each 240-second batch the micro-batch touched, rebuild its outputs
-   from *all* its staged rows (so a batch whose lines straddle two
-   micro-batches still ends up computed from all of them): examples, cell
+2. For every 240-second batch from the earliest that the micro-batch touched,
+   rebuild its outputs from *all* its staged rows (so neither a batch split
+   between micro-batches nor the order in which files land changes them): examples, cell
    counts, the stored model's scores, the batch's tree, and its metrics.
    Outputs are written whole per touched batch below ``epoch=<id>``; readers
    keep each batch's rows from the newest epoch, and a replayed epoch
@@ -17,13 +17,12 @@ One ``foreachBatch`` handler does the work of each micro-batch:
    ``operators.champion``).
 4. Write the metrics rows last.
 
-The per-batch work is ordinary batch Spark over the touched partitions; the
-driver only sees the list of touched batch ids and the champion's id.
+The per-batch work is ordinary batch Spark; the driver only sees the first
+touched batch, the champion's id, and the metrics that it prints.
 """
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,17 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rulegrove.functions.batches import batch_id, batch_start
-from rulegrove.operators.batch_learning import code_columns, learn_groups
+from rulegrove.lineage import temporary_cuts
+from rulegrove.operators.batch_learning import learn_groups
 from rulegrove.operators.bins import BinCatalog, bin_features
 from rulegrove.operators.cells import cell_class_counts
-from rulegrove.operators.champion import pair_wrong_counts, select_champion
 from rulegrove.operators.examples import EXAMPLE_COLUMNS, build_examples, submission_features
 from rulegrove.operators.scoring import broadcast_if_small, cell_map, predict, rule_keys
+from rulegrove.plans.backfill import champion_table
 from rulegrove.sources.feed import SUBMISSION_COLUMNS, parse_lines
 from rulegrove.streaming.sinks import latest_batches, read_or_empty, write_epoch
 
-log = logging.getLogger("rulegrove.stream")
-
 METRICS_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("batch_time", T.TimestampType()),
@@ -121,14 +119,15 @@ class LearnerHandler:
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
         spark = lines.sparkSession
         stage_lines(lines, self.tables.staged, epoch_id)
-        staged = spark.read.parquet(self.tables.staged).where(F.col("epoch") <= epoch_id)
-        touched_rows = (spark.read.parquet(f"{self.tables.staged}/epoch={epoch_id}")
-                        .select("batch_id").distinct().collect())
-        touched = sorted(r["batch_id"] for r in touched_rows)
-        if not touched:
+        first = spark.read.parquet(f"{self.tables.staged}/epoch={epoch_id}").agg(F.min("batch_id")).first()[0]
+        if first is None:
             return
-        rows = staged.where(F.col("batch_id").isin(touched)).drop("epoch")
-        self.learn(spark, rows, touched, epoch_id)
+        # Later batches that are stored already are decided again: their champion
+        # depends on this micro-batch.  A feed in order of arrival has none.
+        rows = (spark.read.parquet(self.tables.staged)
+                .where((F.col("epoch") <= epoch_id) & (F.col("batch_id") >= F.lit(first))).drop("epoch"))
+        with temporary_cuts(spark):
+            self.learn(spark, rows, first, epoch_id)
 
     def prior_champion(self, spark: SparkSession, before: int):
         """(champion batch id, its cell map) as of the last stored batch before ``before``.
@@ -149,10 +148,9 @@ class LearnerHandler:
         cmap = cell_map(rule_keys(rules, self.catalog), self.catalog, ["batch_id"])
         return champion, cmap
 
-    def learn(self, spark: SparkSession, rows: DataFrame, touched: list[int], epoch_id: int) -> None:
-        """Rebuild every output of the touched batches from their staged rows."""
+    def learn(self, spark: SparkSession, rows: DataFrame, first: int, epoch_id: int) -> None:
+        """Rebuild every output of the batches from ``first`` on from their staged rows."""
         cat = self.catalog
-        codes = code_columns(cat)
         valid = rows.where(F.col("outcome") == "valid")
         write_epoch(batch_examples_from_rows(valid).select("batch_id", *EXAMPLE_COLUMNS),
                     self.tables.examples, epoch_id)
@@ -171,15 +169,8 @@ class LearnerHandler:
             "batch_id", "path", "depth", "n0", "n1", "entropy", "label"), self.tables.rules,
             epoch_id)
 
-        prior_id, prior_map = self.prior_champion(spark, min(touched))
-        cmaps = run.cmap.select("batch_id", *codes, "prediction", "is_fallback")
-        if prior_map is not None:
-            cmaps = cmaps.unionByName(prior_map.select(
-                "batch_id", *codes, "prediction", "is_fallback"))
-        test = run.counts.where(~F.col("is_train")).select("batch_id", *codes, "n0", "n1")
-        pairs = pair_wrong_counts(test, cmaps, cat)
-        n_test = run.metrics.select(F.col("batch_id").alias("b"), "n_test")
-        decisions = select_champion(pairs, n_test, initial=prior_id)
+        prior_id, prior_map = self.prior_champion(spark, first)
+        decisions = champion_table(run, cat, prior=prior_id, prior_map=prior_map)
 
         n_lines = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
         ok = run.metrics.join(decisions.drop("error"), "batch_id")
@@ -201,4 +192,4 @@ class LearnerHandler:
         write_epoch(metrics, self.tables.metrics, epoch_id)
         written = spark.read.parquet(f"{self.tables.metrics}/epoch={epoch_id}")
         for r in written.orderBy("batch_id").select("batch_id", "status", "error").collect():
-            log.info("batch %s %s error=%s", r["batch_id"], r["status"], r["error"])
+            print(f"batch {r['batch_id']} {r['status']} error={r['error']}")

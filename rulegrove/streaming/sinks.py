@@ -17,8 +17,9 @@ from pyspark.sql.utils import AnalysisException
 
 from rulegrove.sources.tables import FEED_LINES_SCHEMA, table_path
 
-# Files read per micro-batch when replaying stored feed files.
-FILES_PER_TRIGGER = 1
+# Optional session setting: most files that one micro-batch reads.  Without it,
+# a micro-batch takes all files that have landed.
+FILES_CONF = "spark.rulegrove.maxFilesPerTrigger"
 
 
 def as_stream_path(path: str) -> str:
@@ -30,9 +31,10 @@ def as_stream_path(path: str) -> str:
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
     """The feed's lines as a stream with a fixed schema."""
-    return (spark.readStream.schema(FEED_LINES_SCHEMA)
-            .option("maxFilesPerTrigger", FILES_PER_TRIGGER)
-            .parquet(as_stream_path(table_path(root, "feed_lines"))))
+    reader = spark.readStream.schema(FEED_LINES_SCHEMA)
+    if most := spark.conf.get(FILES_CONF, None):
+        reader = reader.option("maxFilesPerTrigger", most)
+    return reader.parquet(as_stream_path(table_path(root, "feed_lines")))
 
 
 def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable | None = None,

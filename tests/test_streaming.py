@@ -1,8 +1,9 @@
 """Streaming jobs equal their batch counterparts, also after a stop and restart.
 
 The feed is landed as several files, split so that one 240-second batch
-straddles two files, and the stream reads one file per micro-batch.  Half of
-the files land, the stream runs and stops, the rest land and it resumes.
+straddles two files.  Half of the files land, the stream runs and stops, the
+rest land and it resumes: once in order of arrival and one file per
+micro-batch, once in reverse and several files at a time.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from rulegrove.sources.feed import parse_lines, valid_submissions
 from rulegrove.sources.tables import read_bin_ranges, read_feed_lines, read_repost_history
 from rulegrove.streaming import jobs as J
 from rulegrove.streaming.learner import batch_examples_from_rows
+from rulegrove.streaming.sinks import FILES_CONF
 
 from conftest import tables_dir
 from frames import spark_rows
@@ -31,8 +33,8 @@ from frames import spark_rows
 CUTS = (6 * 3600 + 120, 12 * 3600, 18 * 3600)
 
 
-@pytest.fixture(scope="module")
-def landed(spark):
+@pytest.fixture(scope="module", params=["in order", "reversed"])
+def landed(spark, request):
     """A tables folder whose feed_lines is a folder of files, landed in two steps."""
     source = tables_dir("sf0.001")
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -50,7 +52,12 @@ def landed(spark):
         if edges[i + 1] is not None:
             cond = cond & (F.unix_seconds("arrived_at") < edges[i + 1])
         parts.append(lines.where(cond))
-    return root, parts
+    if request.param == "reversed":
+        yield root, parts[::-1]
+        return
+    spark.conf.set(FILES_CONF, "1")
+    yield root, parts
+    spark.conf.unset(FILES_CONF)
 
 
 def land(root, part, i):
