@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,8 @@ from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded
 
 # Words whose ids each Python worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
+TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length long, ids_crc32 long, part long, nth long"
 ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
 
@@ -41,21 +43,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
 
-    def ids(self, text: str | None) -> bytes:
-        words = (text or "").split()
-        new = list({w for w in words if w not in self.known})
-        if new:
+    def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of each text; new words are tokenized for many texts at once."""
+        texts = iter(texts)
+        while some := [(t or "").split() for t in islice(texts, TEXTS_AT_ONCE)]:
+            words = set().union(*some)
+            new = list(words.difference(self.known))
             if len(self.known) + len(new) > REMEMBERED:
                 self.known.clear()
-                new = list(set(words))
+                new = list(words)
             for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
                 self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            for text in some:
+                yield b"".join(map(self.known.__getitem__, text))
 
 
 @lru_cache(maxsize=1)
 def tokenizer_at(path: str) -> WordTokenizer:
     """The tokenizer that all tasks of one Python worker share."""
+    # Spark gives every core a task already.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path)
 
 
@@ -106,8 +113,8 @@ def _cut_into_pieces(path: str, capacity: int, end_id: int, text_column: str, ot
         seen, end = np.zeros(capacity + 1, np.int64), np.array([end_id], dtype="<u4").tobytes()
         for batch in batches:
             rows, found = [], []
-            for row, text in enumerate(batch[text_column]):
-                ids = np.frombuffer(tokens.ids(text) + end, dtype="<u4")
+            for row, packed in enumerate(tokens.ids(batch[text_column])):
+                ids = np.frombuffer(packed + end, dtype="<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
                     own = ids[start:start + capacity]
                     found.append((piece, start, len(own), zlib.crc32(own.tobytes()), part, seen[len(own)],
