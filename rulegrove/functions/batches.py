@@ -18,3 +18,8 @@ def batch_id(arrived_at: Column, seconds: int = BATCH_SECONDS) -> Column:
 def batch_start(batch: Column, seconds: int = BATCH_SECONDS) -> Column:
     """Start of a batch as a timestamp (UTC epoch + batch * seconds)."""
     return F.timestamp_micros(batch * F.lit(seconds * 1_000_000))
+
+
+def arrival_day(arrived_at: Column) -> Column:
+    """UTC date of an arrival time, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(arrived_at) / 86400).cast("int"))

@@ -1,9 +1,10 @@
 """Train and evaluate one tree per group (for example per arrival batch) in one plan.
 
-The examples are reduced once to class counts per (group, train/test, cell
-code) -- at most a few hundred rows per group -- and that small table is
-materialised.  Every tree, every prediction and every error is computed from
-it, so the data is scanned once however many batches there are.
+The examples are written once as a narrow table (image, bins, label), which
+both passes of the exact split read, and reduced to class counts per (group,
+train/test, cell code) -- at most a few hundred rows per group.  Every tree,
+every prediction and every error is computed from those counts, so the input
+is scanned once however many batches there are.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rulegrove.lineage import cut_lineage
+from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.operators.bins import NO_BIN, BinCatalog, bin_features
 from rulegrove.operators.holdout import holdout_split
 from rulegrove.operators.scoring import cell_code_counts, cell_map, wrong_counts
@@ -38,10 +39,13 @@ def code_columns(catalog: BinCatalog) -> list[str]:
     return [f"c_{f.name}" for f in catalog.features]
 
 
-def split_counts(examples: DataFrame, catalog: BinCatalog, group_cols: Sequence[str]) -> DataFrame:
+def split_counts(examples: DataFrame, catalog: BinCatalog, group_cols: Sequence[str] = ()) -> DataFrame:
     """Class counts per (group, is_train, cell code) after the exact holdout split."""
-    binned = holdout_split(bin_features(examples, catalog), group_cols)
-    return cut_lineage(cell_code_counts(binned, catalog, [*group_cols, "is_train"]))
+    with temporary_cuts(examples.sparkSession):
+        binned = cut_lineage(bin_features(examples, catalog).select(
+            *group_cols, "image_id", *catalog.bin_columns(), "label"))
+        split = holdout_split(binned, group_cols)
+        return cut_lineage(cell_code_counts(split, catalog, [*group_cols, "is_train"]), keep=True)
 
 
 def codes_as_bins(counts: DataFrame, catalog: BinCatalog) -> list:

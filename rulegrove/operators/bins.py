@@ -3,7 +3,7 @@
 The catalog is a small configuration table (``feature, feature_idx, bin_idx,
 bin_name, lo, hi``): one row per inclusive integer range, NULL meaning
 unbounded; a bin may be a union of several ranges.  It is read once on the
-driver, with a hard row limit, and turned into CASE expressions, so binning
+driver and turned into CASE expressions, so binning
 runs inside whole-stage codegen with no join against the data.
 """
 
@@ -17,9 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A catalog larger than this is not a configuration table.
-MAX_CATALOG_ROWS = 10_000
-
 # Code of a value that falls in no bin (cell keys) and of a feature that a
 # rule leaves free (rule keys).
 NO_BIN = -2
@@ -75,10 +72,7 @@ class BinCatalog:
 
     @classmethod
     def from_table(cls, bin_ranges: DataFrame) -> BinCatalog:
-        rows = (bin_ranges.select("feature", "feature_idx", "bin_idx", "bin_name", "lo", "hi")
-                .limit(MAX_CATALOG_ROWS + 1).collect())
-        if len(rows) > MAX_CATALOG_ROWS:
-            raise ValueError(f"bin catalog has more than {MAX_CATALOG_ROWS} rows")
+        rows = bin_ranges.select("feature", "feature_idx", "bin_idx", "bin_name", "lo", "hi").collect()
         return cls.from_rows([tuple(r) for r in rows])
 
     # -- lookups ---------------------------------------------------------

@@ -83,10 +83,10 @@ def submission_features(submissions: DataFrame, keep: Sequence[str] = ()) -> Dat
     )
 
 
-def _oldest_first(unixtime: Column, seq: Column) -> Column:
-    # Smallest time first; among equal times the largest sequence number.
-    # bitwise_not reverses the order of seq without risk of overflow.
-    return F.struct(unixtime, F.bitwise_not(seq))
+def _oldest_first(ties: Sequence[str]) -> Column:
+    # Smallest time first; among equal times the largest of the tie columns.
+    # bitwise_not reverses the order of whole numbers without risk of overflow.
+    return F.struct("unixtime", *[F.bitwise_not(F.col(c)) for c in ties])
 
 
 def label_column(n_posts: Column, k: int = REPOST_THRESHOLD) -> Column:
@@ -95,13 +95,15 @@ def label_column(n_posts: Column, k: int = REPOST_THRESHOLD) -> Column:
 
 
 def build_examples(features: DataFrame, group_cols: Sequence[str] = (),
-                   k: int = REPOST_THRESHOLD) -> DataFrame:
+                   k: int = REPOST_THRESHOLD, ties: Sequence[str] = ("post_seq",)) -> DataFrame:
     """One labelled example per (group, image) from rows of :func:`post_features`.
 
-    Every input row counts as one post; deduplicate first where needed.
+    Every input row counts as one post; deduplicate first where needed.  Of
+    an image's oldest posts, the one with the largest ``ties`` gives the
+    features.
     """
     oldest = F.min_by(F.struct(*[F.col(c) for c in FEATURE_COLUMNS], F.col("unixtime")),
-                      _oldest_first(F.col("unixtime"), F.col("post_seq")))
+                      _oldest_first(ties))
     agg = (features.groupBy(*group_cols, "image_id")
            .agg(F.count(F.lit(1)).alias("n_posts"), oldest.alias("first")))
     return agg.select(

@@ -6,10 +6,10 @@ DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rulegrove.functions.batches import batch_id
+from rulegrove.functions.batches import arrival_day, batch_id
 from rulegrove.functions.text import word_count
 from rulegrove.operators import examples as ex
 from rulegrove.operators.holdout import holdout_split as split_examples
@@ -22,9 +22,10 @@ TIME_CUTOFF = 1609459200
 LABEL_REPORT_K = 3
 
 
-def archive_features(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def archive_features(spark: SparkSession, root: str, keep: tuple[str, ...] = (),
+                     table: str = "posts") -> DataFrame:
     """Valid, deduplicated posts projected to key, time and features."""
-    return ex.valid_post_features(read_posts(spark, root), keep=keep)
+    return ex.valid_post_features(read_posts(spark, root, table), keep=keep)
 
 
 def archive_examples(spark: SparkSession, root: str) -> DataFrame:
@@ -32,13 +33,20 @@ def archive_examples(spark: SparkSession, root: str) -> DataFrame:
     return ex.build_examples(archive_features(spark, root))
 
 
-def batch_examples(spark: SparkSession, root: str) -> DataFrame:
+def batch_examples(spark: SparkSession, root: str, table: str = "posts") -> DataFrame:
     """One labelled example per (arrival batch, image): each batch on its own."""
-    feats = archive_features(spark, root, keep=("arrived_at",)) \
+    feats = archive_features(spark, root, keep=("arrived_at",), table=table) \
         .withColumn("batch_id", batch_id(F.col("arrived_at")))
     return ex.build_examples(feats, group_cols=["batch_id"])
 
 
+def day_examples(spark: SparkSession, root: str) -> DataFrame:
+    """One labelled example per (UTC arrival day, image): each day on its own."""
+    feats = archive_features(spark, root, keep=("arrived_at",), table="daily_posts") \
+        .withColumn("day", arrival_day(F.col("arrived_at")))
+    return ex.build_examples(feats, group_cols=["day"])
+
+
 def build_examples(spark: SparkSession, root: str) -> DataFrame:
     """Examples table: features of each image's oldest post, post count and label."""
     return archive_examples(spark, root).select(*ex.EXAMPLE_COLUMNS)
@@ -74,6 +82,29 @@ def examples_per_batch(spark: SparkSession, root: str) -> DataFrame:
     return batch_examples(spark, root).select("batch_id", *ex.EXAMPLE_COLUMNS)
 
 
+def repost_delays(spark: SparkSession, root: str) -> DataFrame:
+    """Days between an image's first and second post, and the share of images within each delay.
+
+    It tells how long to wait before an image without a second post may be
+    labelled as posted once.
+    """
+    times = ex.valid_posts(read_posts(spark, root)).where(F.col("unixtime").isNotNull())
+    # The rank limit also applies before the shuffle, so of the most posted
+    # image every task sends two rows.
+    by_time = Window.partitionBy("image_id").orderBy("unixtime")
+    first_two = (times.select("image_id", "unixtime", F.row_number().over(by_time).alias("nth"))
+                 .where(F.col("nth") <= 2))
+    delay = F.when(F.count(F.lit(1)) == 2, F.expr("(max(unixtime) - min(unixtime)) div 86400"))
+    per_delay = (first_two.groupBy("image_id").agg(delay.alias("delay_days"))
+                 .groupBy("delay_days").agg(F.count(F.lit(1)).alias("n_images")))
+    # One row per delay; images without a second post come last.
+    so_far = Window.orderBy(F.col("delay_days").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    within = F.sum("n_images").over(so_far)
+    return (per_delay.select("delay_days", "n_images", within.alias("n_images_within"),
+                             (within / F.sum("n_images").over(Window.partitionBy())).alias("share_within"))
+            .where(F.col("delay_days").isNotNull()))
+
+
 def class_counts(spark: SparkSession, root: str) -> DataFrame:
     """Examples per class with their share."""
     return ex.class_counts(archive_examples(spark, root))
@@ -160,6 +191,18 @@ BATCH_EXAMPLES_CTE = POST_FEATURES_CTE + """, batch_examples AS (
   WHERE rn = 1
 )"""
 
+REPOST_DELAYS_SQL = "WITH " + POST_FEATURES_CTE + """, ranked AS (
+  SELECT image_id, unixtime, row_number() OVER (PARTITION BY image_id ORDER BY unixtime) AS nth
+  FROM valid_posts WHERE unixtime IS NOT NULL
+), delays AS (
+  SELECT image_id, CASE WHEN count(*) = 2 THEN (max(unixtime) - min(unixtime)) // 86400 END AS delay_days
+  FROM ranked WHERE nth <= 2 GROUP BY image_id
+)
+SELECT d.delay_days, d.n_images, w.n_images_within,
+       w.n_images_within / (SELECT count(*) FROM delays) AS share_within
+FROM (SELECT delay_days, count(*) AS n_images FROM delays WHERE delay_days IS NOT NULL GROUP BY ALL) d,
+     LATERAL (SELECT count(*) AS n_images_within FROM delays x WHERE x.delay_days <= d.delay_days) w"""
+
 EXAMPLES_SQL = "WITH " + EXAMPLES_CTE + " SELECT * FROM examples"
 
 FIRST_POST_SQL = ("WITH " + EXAMPLES_CTE + " SELECT image_id, unixtime, number_words_title,"

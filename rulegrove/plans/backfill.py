@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from rulegrove.functions.batches import batch_id as batch_of, batch_start
 from rulegrove.operators.batch_learning import GroupRun, codes_as_bins, learn_groups, split_counts
+from rulegrove.operators.bins import bin_features
 from rulegrove.operators.champion import pair_wrong_counts, select_champion as choose
+from rulegrove.operators.scoring import cell_code_counts, cell_map, wrong_counts
 from rulegrove.operators.splits import bin_entropy, split_scores
-from rulegrove.plans.archive import BATCH_EXAMPLES_CTE, batch_examples
-from rulegrove.plans.history import mixed_batch_examples
+from rulegrove.operators.tree import grow_trees
+from rulegrove.plans.archive import BATCH_EXAMPLES_CTE, batch_examples, day_examples
+from rulegrove.plans.history import mixed_batch_examples, write_table
 from rulegrove.lineage import cut_lineage
 from rulegrove.plans.learning import BIN_LOOKUP_SQL, ENTROPY_SQL_EXPR, FEATURE_NAMES, catalog
 from rulegrove.session import job_dir
@@ -40,9 +43,9 @@ def write_rules_table(leaves: DataFrame, path: str) -> DataFrame:
     return leaves.sparkSession.read.parquet(path)
 
 
-def batch_run(spark: SparkSession, root: str, cat=None) -> GroupRun:
+def batch_run(spark: SparkSession, root: str, cat=None, table: str = "posts") -> GroupRun:
     """Trees, predictions and metrics of every archive batch."""
-    return learn_groups(batch_examples(spark, root), cat or catalog(spark, root), ["batch_id"])
+    return learn_groups(batch_examples(spark, root, table), cat or catalog(spark, root), ["batch_id"])
 
 
 def fit_tree_per_batch(spark: SparkSession, root: str) -> DataFrame:
@@ -118,10 +121,19 @@ def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH, prior: i
 
 def select_champion(spark: SparkSession, root: str) -> DataFrame:
     """Champion decision per batch; the champion's rules are stored."""
+    return _replay(spark, root, "select_champion", "posts")
+
+
+def champion_over_days(spark: SparkSession, root: str) -> DataFrame:
+    """Champion decision per batch over many arrival days; the champion outlasts nights and gaps."""
+    return _replay(spark, root, "champion_over_days", "daily_posts")
+
+
+def _replay(spark: SparkSession, root: str, job: str, table: str) -> DataFrame:
     cat = catalog(spark, root)
-    run = batch_run(spark, root, cat)
+    run = batch_run(spark, root, cat, table)
     champ = champion_table(run, cat)
-    base = job_dir(spark, "select_champion", root)
+    base = job_dir(spark, job, root)
     champ.write.mode("overwrite").parquet(f"{base}/decisions")
     decisions = spark.read.parquet(f"{base}/decisions")
     last = decisions.agg(F.max_by("champion_batch_id", "batch_id").alias("batch_id"))
@@ -130,6 +142,28 @@ def select_champion(spark: SparkSession, root: str) -> DataFrame:
     return decisions
 
 
+def next_day_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error of each arrival day's tree on the images of the next day with examples."""
+    cat = catalog(spark, root)
+    counts = cut_lineage(cell_code_counts(bin_features(day_examples(spark, root), cat), cat, ["day"]))
+    days = counts.groupBy("day").agg(F.sum(F.col("n0") + F.col("n1")).cast("bigint").alias("n"),
+                                     F.sum("n1").cast("bigint").alias("n_label1"))
+    tree = grow_trees(counts.select("day", *codes_as_bins(counts, cat), "n0", "n1"), days.select("day"), cat, ["day"])
+    rules = write_table(tree.leaves, f"{job_dir(spark, 'next_day_errors', root)}/rules")
+    # One row per day.
+    order = Window.orderBy("day")
+    pairs = cut_lineage(days.select(
+        F.col("day").alias("train_day"), F.lead("day").over(order).alias("test_day"), F.col("n").alias("n_train"),
+        F.lead("n").over(order).alias("n_test"), F.lead("n_label1").over(order).alias("n_label1"))
+        .where(F.col("test_day").isNotNull()))
+    test = (counts.withColumnRenamed("day", "test_day").join(pairs.select("train_day", "test_day"), "test_day")
+            .withColumnRenamed("train_day", "day"))
+    wrong = wrong_counts(test, cell_map(rules, cat, ["day"]), cat, ["day"], ["day"])
+    return (pairs.join(wrong.select(F.col("day").alias("train_day"), "n_wrong"), "train_day")
+            .select("train_day", "test_day", "n_train", "n_test", "n_label1", "n_wrong",
+                    (F.col("n_wrong") / F.col("n_test")).alias("error")))
+
+
 def final_champion_rules(spark: SparkSession, root: str) -> DataFrame:
     """Leaves of the champion tree after replaying the whole archive."""
     cat = catalog(spark, root)
@@ -203,12 +237,9 @@ def fill_empty_batches(spark: SparkSession, root: str) -> DataFrame:
 def retrain_with_history(spark: SparkSession, root: str) -> DataFrame:
     """Backfill with cross-batch counting: labels from history and earlier batches."""
     base = job_dir(spark, "retrain_with_history", root)
-    mixed = mixed_batch_examples(spark, root)
-    # The carried history after each batch: history plus this and earlier batches.
-    mixed.select("batch_id", "image_id", "n_posts").write.mode("overwrite") \
-        .parquet(f"{base}/history")
-    run = learn_groups(spark.read.parquet(f"{base}/history").join(
-        mixed.drop("n_posts"), ["batch_id", "image_id"]), catalog(spark, root), ["batch_id"])
+    # n_posts is the carried history after each batch: history plus this and earlier batches.
+    mixed = write_table(mixed_batch_examples(spark, root), f"{base}/history")
+    run = learn_groups(mixed, catalog(spark, root), ["batch_id"])
     metrics = run.metrics.select("batch_id", "n_examples", "n_train", "n_test", "n_rules",
                                  "n_label1", "n_wrong", "error")
     metrics.write.mode("overwrite").parquet(f"{base}/metrics")

@@ -38,11 +38,20 @@ def mix_reposts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_repost_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Each image's count carried from the history through every batch so far."""
+    """Each image's count carried from the history through every batch so far.
+
+    The counts are stored per batch, and with them the history as it stands
+    after the last batch, from which a later archive goes on.
+    """
+    base = job_dir(spark, "running_repost_counts", root)
+    history = read_repost_history(spark, root)
     per_batch = batch_examples(spark, root).select(
         "batch_id", "image_id", F.col("n_posts").alias("n_batch"))
-    return H.with_running_total(per_batch, read_repost_history(spark, root)) \
-        .select("batch_id", "image_id", "n_batch", "n_total")
+    running = write_table(H.with_running_total(per_batch, history)
+                          .select("batch_id", "image_id", "n_batch", "n_total"), f"{base}/running")
+    write_table(H.merge_repost_counts(
+        running.select("image_id", F.col("n_batch").alias("n_posts")), history), f"{base}/history")
+    return running
 
 
 def mixed_batch_examples(spark: SparkSession, root: str) -> DataFrame:

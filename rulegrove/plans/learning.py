@@ -9,11 +9,13 @@ from rulegrove.functions.entropy import entropy as entropy_of
 from rulegrove.operators import bins as B
 from rulegrove.operators import cells as C
 from rulegrove.operators import splits as S
-from rulegrove.operators.holdout import holdout_split as split_examples
-from rulegrove.operators.scoring import cell_code_counts, cell_map, wrong_counts
+from rulegrove.operators.batch_learning import code_columns, codes_as_bins, split_counts
+from rulegrove.operators.examples import FEATURE_COLUMNS, build_examples, submission_features
+from rulegrove.operators.scoring import cell_map, wrong_counts
 from rulegrove.operators.tree import grow_trees
 from rulegrove.plans.archive import EXAMPLES_CTE, archive_examples
 from rulegrove.session import job_dir
+from rulegrove.sources.feed import parse_lines, valid_submissions
 from rulegrove.sources.tables import read_bin_ranges
 
 # Bin of the filter report.
@@ -110,12 +112,24 @@ def majority_class(spark: SparkSession, root: str) -> DataFrame:
     return C.majority_class(full).select(*cat.bin_columns(), "majority")
 
 
-def train_tree(spark: SparkSession, root: str, cat: B.BinCatalog, train_only: bool):
-    """Tree over all examples, or over the training share only."""
-    binned = B.bin_features(archive_examples(spark, root), cat)
-    if train_only:
-        binned = split_examples(binned).where("is_train")
-    return grow_trees(C.cell_class_counts(binned, cat), _one_group(spark), cat)
+def root_split_of_lines(lines: DataFrame, cat: B.BinCatalog) -> DataFrame:
+    """Bins of the feature that a tree over raw feed lines splits on first.
+
+    Lines from text files have no sequence numbers, so among an image's
+    oldest lines the one with the largest features counts, and neither the
+    files nor their order matter.
+    """
+    features = submission_features(valid_submissions(parse_lines(lines)))
+    examples = build_examples(features, ties=FEATURE_COLUMNS)
+    cells = C.cell_class_counts(B.bin_features(examples, cat), cat)
+    be = S.bin_entropy(cells, _one_group(lines.sparkSession), cat)
+    return (S.best_split(be, S.split_scores(be))
+            .select("feature", "bin_idx", "bin_name", "n0", "n1", "entropy"))
+
+
+def train_tree(spark: SparkSession, root: str, cat: B.BinCatalog):
+    """Tree over all examples."""
+    return grow_trees(archive_cells(spark, root, cat), _one_group(spark), cat)
 
 
 def write_rules(leaves: DataFrame, path: str) -> DataFrame:
@@ -127,7 +141,7 @@ def write_rules(leaves: DataFrame, path: str) -> DataFrame:
 def fit_tree(spark: SparkSession, root: str) -> DataFrame:
     """Train the tree on all examples; store and return its leaves."""
     cat = catalog(spark, root)
-    leaves = train_tree(spark, root, cat, train_only=False).leaves
+    leaves = train_tree(spark, root, cat).leaves
     stored = write_rules(leaves, f"{job_dir(spark, 'fit_tree', root)}/rules")
     return stored.select("path", "depth", "n0", "n1", "entropy", "label")
 
@@ -135,14 +149,17 @@ def fit_tree(spark: SparkSession, root: str) -> DataFrame:
 def holdout_error(spark: SparkSession, root: str) -> DataFrame:
     """Train on the 80% share and report the error on the held-out 20%."""
     cat = catalog(spark, root)
-    binned = split_examples(B.bin_features(archive_examples(spark, root), cat))
-    tree = grow_trees(C.cell_class_counts(binned.where("is_train"), cat), _one_group(spark), cat)
+    counts = split_counts(archive_examples(spark, root), cat)
+    train = counts.where("is_train").select(*codes_as_bins(counts, cat), "n0", "n1")
+    tree = grow_trees(train, _one_group(spark), cat)
     leaves = tree.leaves.withColumn("_m", F.lit(0))
     cmap = cell_map(leaves, cat, ["_m"])
-    test_counts = cell_code_counts(binned.where(~F.col("is_train")), cat).withColumn("_m", F.lit(0))
+    test_counts = counts.where(~F.col("is_train")).select(F.lit(0).alias("_m"), *code_columns(cat), "n0", "n1")
     errs = wrong_counts(test_counts, cmap, cat, ["_m"], ["_m"])
-    sizes = binned.agg(F.count(F.lit(1)).alias("n_examples"),
-                       F.count_if("is_train").alias("n_train"))
+    n_rows = F.col("n0") + F.col("n1")
+    sizes = counts.agg(F.coalesce(F.sum(n_rows), F.lit(0)).cast("bigint").alias("n_examples"),
+                       F.coalesce(F.sum(F.when(F.col("is_train"), n_rows)), F.lit(0)).cast("bigint")
+                       .alias("n_train"))
     n_rules = tree.leaves.agg(F.count(F.lit(1)).alias("n_rules"))
     one = sizes.withColumn("_m", F.lit(0)) \
         .join(n_rules.withColumn("_m", F.lit(0)), "_m") \
@@ -157,7 +174,7 @@ def holdout_error(spark: SparkSession, root: str) -> DataFrame:
 def cell_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The trained tree's prediction for each of the bin cells."""
     cat = catalog(spark, root)
-    leaves = train_tree(spark, root, cat, train_only=False).leaves.withColumn("_m", F.lit(0))
+    leaves = train_tree(spark, root, cat).leaves.withColumn("_m", F.lit(0))
     cmap = cell_map(leaves, cat, ["_m"])
     codes = [F.col(f"c_{f.name}").alias(f.bin_column) for f in cat.features]
     real = [F.col(f"c_{f.name}") >= 0 for f in cat.features]

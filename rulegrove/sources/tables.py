@@ -60,6 +60,7 @@ BIN_RANGES_SCHEMA = T.StructType([
 SCHEMAS = {
     "feed_lines": FEED_LINES_SCHEMA,
     "posts": POSTS_SCHEMA,
+    "daily_posts": POSTS_SCHEMA,
     "repost_history": REPOST_HISTORY_SCHEMA,
     "tree_rules": TREE_RULES_SCHEMA,
     "bin_ranges": BIN_RANGES_SCHEMA,
@@ -76,8 +77,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_posts(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "posts")
+def read_posts(spark: SparkSession, root: str, table: str = "posts") -> DataFrame:
+    """Archived posts; ``daily_posts`` is an archive of the same form over many arrival days."""
+    return read_table(spark, root, table)
 
 
 def read_feed_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,11 @@ from rulegrove.streaming.learner import (METRICS_VERSIONS_SCHEMA, LearnerHandler
 from rulegrove.streaming.sinks import (feed_stream, latest_batches, latest_per_key, read_or_empty,
                                        run_to_end, write_epoch)
 
+# Typed fields of a submission that the de-duplicating stream keeps.
+_SUBMISSION_FIELDS = (
+    ("image_id", T.LongType()), ("unixtime", T.LongType()), ("number_words_title", T.IntegerType()),
+    ("total_votes", T.IntegerType()), ("score", T.IntegerType()), ("number_of_comments", T.IntegerType()))
+
 # Stored model used by the scoring stream.
 SCORING_MODEL_ID = 1
 
@@ -67,6 +72,27 @@ def stream_reject_lines(spark: SparkSession, root: str) -> DataFrame:
                        "line")
 
 
+def stream_dedup_submissions(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed line once, as first received, however often and late it is sent again.
+
+    Streaming state holds the typed fields of each line's first arrival, so a
+    replay after a reconnect adds nothing and files may land in any order.
+    """
+    base = job_dir(spark, "stream_dedup_submissions", root)
+    parsed = _parsed_stream(spark, root)
+    row = F.struct("reason", "batch_id", "arrived_at", *[c for c, _ in _SUBMISSION_FIELDS])
+    # A row without an arrival time comes after all others.
+    first = parsed.groupBy("line_id").agg(
+        F.min_by(row, F.struct(F.col("arrived_at").isNull(), F.col("arrived_at"))).alias("first"))
+    changes = f"{base}/submissions"
+    run_to_end(first.select("line_id", "first.*"), f"{base}/checkpoint",
+               lambda df, epoch_id: write_epoch(df, changes, epoch_id), output_mode="update")
+    log = read_or_empty(spark, changes, _changes_schema(
+        ("line_id", T.LongType()), ("reason", T.StringType()), ("batch_id", T.LongType()),
+        ("arrived_at", T.TimestampType()), *_SUBMISSION_FIELDS))
+    return latest_per_key(log, ["line_id"]).where(F.col("reason").isNull()).drop("reason")
+
+
 # -- running counts ------------------------------------------------------------
 
 def _changes_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
@@ -259,6 +285,11 @@ FROM parsed WHERE reason IS NULL"""
 STREAM_REJECT_LINES_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, line_id, arrived_at,
   reason, line FROM parsed WHERE reason IS NOT NULL"""
 
+STREAM_DEDUP_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT line_id, batch_id, arrived_at, image_id,
+  unixtime, number_words_title, total_votes, score, number_of_comments
+FROM (SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY arrived_at) AS nth FROM parsed)
+WHERE nth = 1 AND reason IS NULL"""
+
 STREAM_REJECT_COUNTS_SQL = "WITH " + PARSED_FEED_CTE + """ SELECT batch_id, reason, count(*) AS n_rows
 FROM parsed WHERE reason IS NOT NULL GROUP BY batch_id, reason"""
 

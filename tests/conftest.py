@@ -9,7 +9,7 @@ import pytest
 
 from rulegrove.session import NAMESPACE_CONF, build_session
 
-TABLES = ("feed_lines", "posts", "repost_history", "tree_rules", "bin_ranges")
+TABLES = ("feed_lines", "posts", "repost_history", "tree_rules", "bin_ranges", "daily_posts")
 
 
 def data_root() -> str:

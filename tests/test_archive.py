@@ -23,6 +23,7 @@ CASES = [
     (A.title_word_count, A.TITLE_WORD_COUNT_SQL),
     (A.extract_features, A.EXTRACT_FEATURES_SQL),
     (A.feature_label_pairs, A.FEATURE_LABEL_PAIRS_SQL),
+    (A.repost_delays, A.REPOST_DELAYS_SQL),
     (A.filter_by_class, A.REPOSTED_EXAMPLES_SQL),
     (A.filter_feature_by_class, A.REPOSTED_FEATURES_SQL),
 ]

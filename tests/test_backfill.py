@@ -129,3 +129,32 @@ def test_fill_empty_batches(spark, sf001, naive_batches):
             assert r["error"] == 1.0
         else:
             assert r["status"] == "no_valid_rows" and r["error"] is None
+
+
+def test_champion_over_days(spark, sf001):
+    batches = defaultdict(list)
+    for r in A.batch_examples(spark, sf001, "daily_posts").collect():
+        batches[r["batch_id"]].append(r.asDict())
+    champion, expected = None, {}
+    for b in sorted(batches):
+        train, test = holdout(batches[b])
+        tree = naive_tree(train)
+        errors = [None if t is None else sum(naive_predict(t, e) != e["label"] for e in test) / len(test)
+                  for t in (tree, champion and champion[1])]
+        promoted = champion is None or errors[0] < errors[1]
+        champion = (b, tree) if promoted else champion
+        expected[b] = (*errors, champion[0], promoted)
+    got = {r["batch_id"]: tuple(r)[1:] for r in BF.champion_over_days(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_next_day_errors(spark, sf001):
+    days = defaultdict(list)
+    for r in A.day_examples(spark, sf001).collect():
+        days[r["day"]].append(r.asDict())
+    order, expected = sorted(days), set()
+    for day, following in zip(order, order[1:]):
+        tree, test = naive_tree(days[day]), days[following]
+        wrong = sum(naive_predict(tree, e) != e["label"] for e in test)
+        expected.add((day, following, len(days[day]), len(test), sum(e["label"] for e in test), wrong, wrong / len(test)))
+    assert {tuple(r) for r in BF.next_day_errors(spark, sf001).collect()} == expected

@@ -17,7 +17,7 @@ from rulegrove.sources.tables import SCHEMAS
 @pytest.fixture(scope="module")
 def empty_root(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in ("posts", "feed_lines", "repost_history"):
+    for name in ("posts", "daily_posts", "feed_lines", "repost_history"):
         spark.createDataFrame([], SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
     for name in ("bin_ranges", "tree_rules"):
         spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
@@ -51,6 +51,9 @@ def test_models_on_nothing(spark, empty_root):
 def test_backfill_and_feed_on_nothing(spark, empty_root):
     assert BF.select_champion(spark, empty_root).count() == 0
     assert BF.final_champion_rules(spark, empty_root).count() == 0
+    assert BF.champion_over_days(spark, empty_root).count() == 0
+    assert BF.next_day_errors(spark, empty_root).count() == 0
+    assert A.repost_delays(spark, empty_root).count() == 0
     assert BF.fill_empty_batches(spark, empty_root).count() == 0
     assert FD.micro_batches(spark, empty_root).count() == 0
     counts = {r["reason"]: (r["n_rows"], r["n_line_ids"])

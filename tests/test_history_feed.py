@@ -6,6 +6,7 @@ import pytest
 
 from rulegrove.plans import feed as FD
 from rulegrove.plans import history as H
+from rulegrove.session import job_dir
 
 from conftest import duck_views
 from frames import assert_same
@@ -31,3 +32,9 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck_views(root), sql)
+
+
+def test_running_counts_leave_the_merged_history(spark, sf001):
+    H.running_repost_counts(spark, sf001)
+    stored = spark.read.parquet(f"{job_dir(spark, 'running_repost_counts', sf001)}/history")
+    assert_same(stored, duck_views(sf001), H.MERGED_HISTORY_SQL)

@@ -27,3 +27,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql):
     root = request.getfixturevalue(which)
     assert_same(job(spark, root), duck_views(root), sql)
+
+
+def test_root_split_of_text_lines(spark, tmp_path):
+    """Made-up submissions in two files: ties go to the largest features, a stray line is dropped."""
+    from rulegrove.operators.bins import BinCatalog
+    from rulegrove.sources.tables import read_feed_text
+
+    def line(image, time, votes):
+        return f'{image},{time},raw,"two words",{votes},id,0,pics,0,0,0,0,user,0,0'
+
+    (tmp_path / "a.txt").write_text("\n".join([line(1, 5, 10), line(2, 5, 900), "no submission"]) + "\n")
+    (tmp_path / "b.txt").write_text("\r\n".join([line(1, 5, 800), line(3, 7, 10)]) + "\n")
+    cat = BinCatalog.from_rows([("number_words_title", 0, 0, "all", None, None), ("number_words_title", 0, 1, "none", 0, -1),
+                                ("attention", 1, 0, "low", None, 99), ("attention", 1, 1, "high", 100, None)])
+    got = sorted(tuple(r) for r in L.root_split_of_lines(read_feed_text(spark, str(tmp_path)), cat).collect())
+    # Image 1 has label 1 and 800 votes; images 2 and 3 have label 0.
+    assert got == [("attention", 0, "low", 1, 0, 0.0), ("attention", 1, "high", 1, 1, 1.0)]

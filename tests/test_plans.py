@@ -42,3 +42,18 @@ def test_posts_scan_is_pruned_and_filtered(spark, sf001):
 def test_scoring_broadcasts_the_cell_map(spark, sf001):
     text = plan_text(M.predict(spark, sf001))
     assert "BroadcastHashJoin" in text
+
+
+def test_holdout_split_scans_posts_once(spark, sf001, monkeypatch):
+    from rulegrove.operators import batch_learning
+
+    scans = []
+
+    def counting(df, keep=False):
+        scans.append(plan_text(df).count("posts.parquet"))
+        return cut(df, keep)
+
+    cut = batch_learning.cut_lineage
+    monkeypatch.setattr(batch_learning, "cut_lineage", counting)
+    assert "posts.parquet" not in plan_text(L.holdout_error(spark, sf001))
+    assert sum(scans) == 1

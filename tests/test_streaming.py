@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,7 +27,7 @@ from rulegrove.streaming.learner import batch_examples_from_rows
 from rulegrove.streaming.sinks import FILES_CONF
 
 from conftest import tables_dir
-from frames import spark_rows
+from frames import assert_same, spark_rows
 
 # Cut points of the landed files, as seconds after the feed's first batch
 # starts; 6 h + 120 s cuts a 240-second batch in two.
@@ -73,6 +74,7 @@ def run_all(spark, root):
     return {
         "ingest": J.stream_ingest_submissions(spark, root),
         "rejects": J.stream_reject_counts(spark, root),
+        "deduplicated": J.stream_dedup_submissions(spark, root),
         "reposts": J.stream_repost_counts(spark, root),
         "history": J.stream_history_upsert(spark, root),
         "examples": J.stream_examples_per_batch(spark, root),
@@ -103,6 +105,14 @@ def test_ingest_equals_batch_parse(spark, streamed):
     assert spark_rows(out["ingest"]) == spark_rows(expected)
 
 
+def test_deduplicated_lines_equal_sql(spark, streamed):
+    root, out = streamed
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW feed_lines AS SELECT * FROM read_parquet('{root}/feed_lines.parquet/*.parquet')")
+    assert_same(out["deduplicated"], con, J.STREAM_DEDUP_SQL)
+
+
 def test_reject_counts_equal_batch(spark, streamed):
     root, out = streamed
     expected = (batch_parsed(spark, root).where(F.col("reason").isNotNull())

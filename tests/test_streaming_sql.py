@@ -12,6 +12,7 @@ from frames import assert_same
 CASES = [
     (J.stream_ingest_submissions, J.STREAM_INGEST_SQL),
     (J.stream_reject_counts, J.STREAM_REJECT_COUNTS_SQL),
+    (J.stream_dedup_submissions, J.STREAM_DEDUP_SQL),
     (J.stream_reject_lines, J.STREAM_REJECT_LINES_SQL),
     (J.stream_repost_counts, J.STREAM_REPOST_COUNTS_SQL),
     (J.stream_history_upsert, J.STREAM_HISTORY_SQL),
