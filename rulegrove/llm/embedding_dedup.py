@@ -64,11 +64,16 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column:
         dims = [r[0] for r in distinct.select("dim").distinct().collect()]
         centres = {d: _fit_centres(distinct.where(F.col("dim") == d), seed) for d in dims}
         placed = cut_lineage(_placed(distinct, centres, least_cosine))
-        sizes = placed.groupBy("dim", "cell").agg(F.count("*").alias("n"))
-        parts = F.ceil(F.col("n") / BLOCK_ROWS)
-        blocks = (placed.join(sizes, ["dim", "cell"])
-                  .withColumn("part", hash_bucket(seed, parts, F.col("id")))
-                  .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+        sizes = placed.groupBy("dim", "cell").agg(
+            F.ceil(F.count_if("home") / BLOCK_ROWS).alias("home_parts"),
+            F.ceil(F.count_if(~F.col("home")) / BLOCK_ROWS).alias("visitor_parts"))
+        # Parts of a cell's own vectors meet all parts, those of visitors only the cell's own.
+        own, visiting = F.col("home_parts"), F.col("visitor_parts")
+        blocks = (placed.join(sizes.where("home_parts > 0"), ["dim", "cell"])
+                  .withColumn("part", F.when(F.col("home"), hash_bucket(seed, own, F.col("id")))
+                              .otherwise(own + hash_bucket(seed, F.greatest(visiting, F.lit(1)), F.col("id"))))
+                  .withColumn("other", F.explode(F.sequence(
+                      F.lit(0).cast("long"), own - 1 + F.when(F.col("home"), visiting).otherwise(0))))
                   .groupBy("dim", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
         found = cut_lineage(blocks.applyInPandas(_compare(least_cosine), "id long, links long, linked_to long"))
         components = connected_components(found.select("id", "linked_to"))
@@ -128,15 +133,17 @@ def _placed(distinct: DataFrame, centres: dict[int, np.ndarray], least_cosine: f
 
 
 def _compare(least_cosine: float):
-    """Links between two blocks of a cell, or within one; visitors aren't compared with each other."""
+    """Links between two parts of a cell, or within one."""
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        x, ids = matrix(rows["packed"]), rows["id"].to_numpy()
-        home, copies, part = (rows[c].to_numpy() for c in ("home", "copies", "part"))
-        linked = x @ x.T >= least_cosine
-        linked &= home[:, None] | home[None, :]
-        if key[2] != key[3]:
-            linked &= part[:, None] != part[None, :]
-        np.fill_diagonal(linked, False)
+        x, ids, copies = matrix(rows["packed"]), rows["id"].to_numpy(), rows["copies"].to_numpy()
+        if key[2] == key[3]:
+            linked = x @ x.T >= least_cosine
+            np.fill_diagonal(linked, False)
+        else:
+            low = rows["part"].to_numpy() == key[2]
+            linked = np.zeros((len(x), len(x)), bool)
+            linked[np.ix_(low, ~low)] = x[low] @ x[~low].T >= least_cosine
+            linked |= linked.T
         some = np.flatnonzero(linked.any(axis=1))
         linked, ids = linked[np.ix_(some, some)], ids[some]
         return pd.DataFrame({"id": ids, "links": linked @ copies[some], "linked_to": smallest_reachable(linked, ids)})
