@@ -1,7 +1,8 @@
 """Removing passages that earlier documents hold already.
 
-Every run of several consecutive sentences is hashed and counted over the
-whole corpus.  A sentence goes if any run that covers it occurs earlier.
+Long sentences and runs of a few consecutive ones are hashed and counted over
+the whole corpus.  A sentence goes if it, or any run that covers it, occurs
+earlier.
 """
 
 from __future__ import annotations
@@ -20,20 +21,21 @@ def sentences(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SENTENCE), F.lit(0))
 
 
-def drop_repeated_passages(docs: DataFrame, run: int = 3, least_chars: int = 60, id_column: str = "doc_id",
-                           text: str = "text") -> DataFrame:
-    """Remove sentences covered by a run of ``run`` sentences that occurred before.
+def drop_repeated_passages(docs: DataFrame, run: int = 12, least_chars: int = 60, long_sentence: int = 90,
+                           id_column: str = "doc_id", text: str = "text") -> DataFrame:
+    """Remove long sentences, and runs of two to ``run`` sentences, that occurred before.
 
     The first occurrence is the one in the document with the smallest id, and
-    there the first.  Runs of fewer than ``least_chars`` characters don't
-    count: short phrases recur by chance.  Sentences end at ``.``, ``!`` or
+    there the first.  Runs of fewer than ``least_chars`` characters and single
+    sentences of fewer than ``long_sentence`` don't count: short phrases recur
+    by chance.  Of a passage that starts or ends inside a sentence, that part
+    of a sentence stays.  Sentences end at ``.``, ``!`` or
     ``?`` before white space and at line ends; their case counts, the white
     space around them doesn't.
 
     Returns every row with its remaining ``text`` (other sentences keep their
     form), ``n_sentences``, ``n_removed``, and ``first_seen_in``, the ids of
-    the documents that hold what was removed.  Null texts stay null; texts
-    with fewer sentences than ``run`` stay as they are.  Rows equal in id and
+    the documents that hold what was removed.  Null texts stay null.  Rows equal in id and
     text are one document, and each returns its result; documents without an
     id come after all others and don't affect each other.  Input columns named
     like an added one are replaced.
@@ -43,38 +45,62 @@ def drop_repeated_passages(docs: DataFrame, run: int = 3, least_chars: int = 60,
     keyed = shielded.frame.withColumn("id", shielded[id_column].cast("long")).withColumn(
         "text_key", F.xxhash64(shielded[text]))
     parts = F.transform(sentences(shielded[text]), lambda s: F.btrim(s, F.lit(" \t\r\n")))
-    covered = F.transform(F.sequence(F.lit(1), F.size("parts") - run + 1),
-                          lambda i: F.array_join(F.slice("parts", i, F.lit(run)), "\n"))
     runs = (
-        keyed.select("id", "text_key", parts.alias("parts")).where(F.size("parts") >= run)
-        .select("id", "text_key", F.posexplode(covered).alias("at", "run"))
-        .where(F.length("run") >= least_chars)
-        # 96 bits: no two different runs of a corpus are likely to share them.
-        .select("id", "text_key", "at", F.xxhash64("run").alias("h"), F.hash("run").alias("g")))
+        keyed.select("id", "text_key", parts.alias("parts"))
+        .select("id", "text_key", "parts", F.transform("parts", F.length).alias("sizes"))
+        .select("id", "text_key", F.explode(_runs(run, least_chars, long_sentence)).alias("run"))
+        .select("id", "text_key", "run.*"))
     with temporary_cuts(spark):
-        repeated = cut_lineage(runs.groupBy("h", "g").agg(F.count("*").alias("n"), F.min("id").alias("first_id"))
-                               .where("n > 1").drop("n"))
+        repeated = cut_lineage(runs.groupBy("h", "g").agg(F.count("*").alias("times"), F.min("id").alias("first_id"))
+                               .where("times > 1").drop("times"))
         in_document = Window.partitionBy("id", "text_key", "h", "g").orderBy("at")
         later = (runs.join(repeated, ["h", "g"]).withColumn("nth", F.row_number().over(in_document))
                  .where((F.col("nth") > 1) | ~F.coalesce(F.col("id") == F.col("first_id"), F.col("first_id").isNull())))
         marks = cut_lineage(later.groupBy("id", "text_key").agg(
-            F.sort_array(F.collect_set("at")).alias("starts"), F.sort_array(F.collect_set("first_id")).alias("seen")), keep=True)
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set(
+                F.sequence("at", F.col("at") + F.col("n") - 1))))).alias("repeated"),
+            F.sort_array(F.collect_set("first_id")).alias("seen")), keep=True)
 
     joined = (keyed.withColumnRenamed("id", "own_id").withColumnRenamed("text_key", "own_key")
               .join(marks, F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_key") == F.col("text_key")), "left")
               .withColumn("sentences", sentences(shielded[text]))
-              .withColumn("kept", F.when(F.col("starts").isNull(), F.col("sentences")).otherwise(
-                  _uncovered(F.col("sentences"), F.col("starts"), run))))
-    cleaned = F.when(F.col("starts").isNull(), shielded[text]).otherwise(F.array_join("kept", "")).alias(text)
+              .withColumn("kept", F.when(F.col("repeated").isNull(), F.col("sentences")).otherwise(
+                  _others(F.col("sentences"), F.col("repeated")))))
+    cleaned = F.when(F.col("repeated").isNull(), shielded[text]).otherwise(F.array_join("kept", "")).alias(text)
     own = [cleaned if n == text else F.col(f"in_{i}").alias(n) for i, n in enumerate(docs.columns) if n not in ADDED]
     return joined.select(*own, F.size("sentences").alias("n_sentences"),
                          (F.size("sentences") - F.size("kept")).alias("n_removed"),
                          F.coalesce("seen", F.array().cast("array<bigint>")).alias("first_seen_in"))
 
 
-def _uncovered(parts: Column, starts: Column, run: int) -> Column:
-    """The sentences between the runs that start at ``starts`` (sorted, from 0)."""
-    ends = F.concat(F.array(F.lit(0)), F.transform(starts, lambda s: s + run))
-    gaps = F.zip_with(ends, F.concat(starts, F.array(F.size(parts))), lambda end, start: F.slice(
-        parts, end + 1, F.greatest(start - end, F.lit(0))))
+def _runs(run: int, least_chars: int, long_sentence: int) -> Column:
+    """The runs of ``parts`` that count, as (at, n, h, g): first sentence from 0, sentences, hashes.
+
+    A run is left out if both runs that are shorter by one sentence count:
+    they repeat wherever it does, and cover the same.
+    """
+    def counts(at: Column, n: int) -> Column:
+        if n == 0:
+            return F.lit(False)
+        length = sum((F.get("sizes", at + k) for k in range(1, n)), F.get("sizes", at)) + n - 1
+        return F.coalesce(length >= (long_sentence if n == 1 else least_chars), F.lit(False))
+
+    def of_length(n: int) -> Column:
+        # From four sentences on, a look at the first and last two settles most runs.
+        starts = F.filter(F.sequence(F.lit(0), F.size("parts") - 1), lambda at: ~(
+            counts(at, min(n - 1, 2)) & counts(at + max(n - 2, 1), min(n - 1, 2))) & counts(at, n) & ~(
+            counts(at, n - 1) & counts(at + 1, n - 1)))
+        # 96 bits: no two different runs of a corpus are likely to share them.
+        return F.transform(starts, lambda at: F.struct(
+            at.alias("at"), F.lit(n).alias("n"), F.xxhash64(F.slice("parts", at + 1, F.lit(n))).alias("h"),
+            F.hash(F.slice("parts", at + 1, F.lit(n))).alias("g")))
+
+    return F.concat(*map(of_length, range(1, run + 1)))
+
+
+def _others(parts: Column, repeated: Column) -> Column:
+    """The sentences whose numbers (from 0) are not in ``repeated``, which is sorted."""
+    after = F.concat(F.array(F.lit(0)), F.transform(repeated, lambda s: s + 1))
+    gaps = F.zip_with(after, F.concat(repeated, F.array(F.size(parts))), lambda start, end: F.slice(
+        parts, start + 1, end - start))
     return F.flatten(gaps)
