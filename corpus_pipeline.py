@@ -45,8 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Give every document its place in sequences of 4096 tokens."""
-    return pack_documents(docs, capacity=4096)
+    """Give every document's tokens their place in sequences of 4096."""
+    return pack_documents(docs, capacity=4096, with_ids=True)
 
 
 STAGES = [

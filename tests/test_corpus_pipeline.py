@@ -1,0 +1,23 @@
+"""The corpus pipeline's result holds what training needs."""
+
+from __future__ import annotations
+
+import os
+
+import numpy as np
+
+import corpus_pipeline
+
+
+def test_packed_documents_hold_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    texts = {1: "A short text.", 2: "word " * 5000, 3: ""}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    name, pack = corpus_pipeline.STAGES[-1]
+    found = pack(spark, docs, "").toPandas().sort_values("piece")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    assert name == "packing"
+    for doc_id, text in texts.items():
+        ids = np.concatenate(list(found.loc[found["doc_id"] == doc_id, "ids"]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [1]
