@@ -24,10 +24,8 @@ from rulegrove.llm.vectors import matrix, pack_vectors
 CELL_ROWS, MOST_CELLS, SAMPLE_PER_CELL = 1024, 2048, 32
 # Vectors of a cell that one task compares with as many others.
 BLOCK_ROWS = 1024
-# Two near vectors differ by a small step.  A border is taken into account up to
-# this many times the step's expected extent across it (its length over the root
-# of the dimension); in few dimensions, up to the whole step.
-BORDER_WIDTH = 3.0
+# Room for rounding when a vector's distance from a border is compared.
+ROUNDING = 1e-5
 ADDED = ("n_links", "component_id", "kept")
 
 
@@ -45,9 +43,8 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column:
 
     Returns every row of ``vectors`` with ``n_links`` (other rows linked
     directly), ``component_id`` (smallest id that links lead to, the row's own
-    included) and ``kept`` (true for one row's id of each component).  No
-    linked pair is below the limit; pairs that lie across a cell's border are
-    found unless they differ mainly in the direction across it.
+    included) and ``kept`` (true for one row's id of each component).  All
+    pairs at or above the limit are linked, and no others.
 
     Vectors that are null, zero, or hold null or non-finite components link
     with nothing, nor do those without an id; vectors of different dimensions
@@ -119,10 +116,11 @@ def _placed(distinct: DataFrame, centres: dict[int, np.ndarray], least_cosine: f
                 near = matrix(rows["packed"]) @ c.T
                 home = np.argmax(near, axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))
-                step = np.sqrt(2 - 2 * least_cosine) * min(1.0, BORDER_WIDTH / np.sqrt(dim))
+                # A vector with a near one beyond a border is no farther from it than the sine of their angle.
+                step = np.sqrt(1 - max(least_cosine, 0.0) ** 2)
                 lead = near[np.arange(len(rows)), home][:, None] - near
                 # One side of each border is enough: the vector of the later cell visits the earlier one.
-                visits = (lead <= step * apart[home]) & (np.arange(len(c))[None, :] < home[:, None])
+                visits = (lead <= step * apart[home] + ROUNDING) & (np.arange(len(c))[None, :] < home[:, None])
                 visits[np.arange(len(rows)), home] = True
                 row, cell = np.nonzero(visits)
                 out = rows.iloc[row][["dim", "id", "copies", "packed"]]
