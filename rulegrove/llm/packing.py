@@ -10,6 +10,7 @@ corpus; Spark tokenizes the texts and gives every piece its place.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,6 +26,9 @@ from rulegrove.llm.columns import Shielded
 
 # Words whose ids each Python worker remembers.
 REMEMBERED = 1_500_000
+# Python's split() takes these separators for white space; tokenizers give them ids.
+SEPARATORS = re.compile("[\x1c-\x1f]")
+WORD = re.compile(r"[\S\x1c-\x1f]+")
 TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length long, ids_crc32 long, part long, nth long"
 ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
@@ -46,7 +50,7 @@ class WordTokenizer:
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; new words are tokenized for many texts at once."""
         texts = iter(texts)
-        while some := [(t or "").split() for t in islice(texts, TEXTS_AT_ONCE)]:
+        while some := [_words(t or "") for t in islice(texts, TEXTS_AT_ONCE)]:
             words = set().union(*some)
             new = list(words.difference(self.known))
             if len(self.known) + len(new) > REMEMBERED:
@@ -58,6 +62,11 @@ class WordTokenizer:
                 yield b"".join(map(self.known.__getitem__, text))
 
 
+def _words(text: str) -> list[str]:
+    """The text cut at the white space that has no id."""
+    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+
+
 @lru_cache(maxsize=1)
 def tokenizer_at(path: str) -> WordTokenizer:
     """The tokenizer that all tasks of one Python worker share."""
