@@ -3,10 +3,9 @@
 One bigram model is learned from texts marked toxic, one from ordinary ones.
 A text's score compares its log-likelihood under both, divided by its length.
 Each model interpolates its discounted bigrams with its own words, and those
-with the counts of both classes together.  The discount of a count is what the
-shared counts lead one to expect of the class, with a margin for chance: only
-what a class says clearly more often is its own, and a rare or common
-expression is judged by the shared counts, which speak for neither side.
+with the counts of both classes together, which speak for neither side.  A
+class keeps of a count what exceeds its share of the shared counts, if chance
+hardly explains it; the limit for that is the same for classes of any size.
 """
 
 from __future__ import annotations
@@ -23,12 +22,18 @@ from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded, unit_hash
 
 WORD = re.compile(r"[^\W\d_]+")
-# A count is discounted by DISCOUNT, MARGIN times its expectation, and DEVIATIONS standard deviations.
-DISCOUNT, MARGIN, DEVIATIONS = 0.75, 1.5, 4.0
+DISCOUNT = 0.75
+# Least evidence that a class says something more often than its share, in natural
+# logarithms of the chance (4 uses of 4 at a share of a tenth, 13 of 13 at a half).
+LEAST_EVIDENCE = 9.0
+# How many times as often as the other class, both taken as equally large, it must say it.
+TIMES_AS_OFTEN = 4.0
 # Words seen in fewer training texts are treated as one.
 LEAST_TEXTS = 3
-# Share of the training texts that set the scale of the scores, not the counts.
+# Share of the training texts that set the scale of the scores, by counts of the others.
 CALIBRATION = 0.3
+# The scale is fitted to how many texts have each evidence, in steps of this size.
+EVIDENCE_STEP = 1e-3
 
 
 @dataclass(frozen=True)
@@ -70,13 +75,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * x + self.offset, -50, 50)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000, max_words: int = 50_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_words: int = 500_000,
                  max_pairs: int = 400_000, seed: int = 7) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 1 or 0.
 
-    At most ``max_texts`` whole texts of each class are used, chosen by a hash
-    of their id, so the model's size and the time to fit it are bounded;
-    ``max_words`` and ``max_pairs`` bound its tables, the most frequent first.
+    All labelled texts are counted; ``max_words`` and ``max_pairs`` bound the
+    model's tables, the most frequent first.
     Rows without a label or id are left out.  Without any text of one class
     the model finds every text ordinary to the same degree.
     """
@@ -84,18 +88,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_texts: int = 10_000, ma
     marked = (labels.where("toxic in (0, 1) and doc_id is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     with temporary_cuts(spark):
-        chosen = [marked.where(F.col("toxic") == c).orderBy(unit_hash(seed, F.col("doc_id")), "doc_id").limit(max_texts)
-                  for c in (0, 1)]
-        # At most two times max_texts rows: small enough to send everywhere.
-        texts = cut_lineage(docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
+        texts = cut_lineage(docs.select("doc_id", "text").join(marked, "doc_id")
                             .withColumn("calibrate", unit_hash(seed + 1, F.col("doc_id")) < CALIBRATION))
-        learn = texts.where("not calibrate")
-        common = (learn.mapInPandas(_distinct_words, "word string").groupBy("word").count()
+        common = (texts.mapInPandas(_distinct_words, "word string").groupBy("word").count()
                   .where(F.col("count") >= LEAST_TEXTS).orderBy(F.desc("count"), "word").limit(max_words))
         words = {r[0]: i + 1 for i, r in enumerate(common.collect())}
-        counts = cut_lineage(_pair_counts(learn, words))
-        model = _ratios(counts, words, max_pairs)
-        return _calibrated(model, texts.where("calibrate"))
+        counts = cut_lineage(_pair_counts(texts, words))
+        # The scale is set on texts that the counts don't hold; then all are counted.
+        learned = counts.select("before", "word", *[F.col(f"{c}_learned").alias(c) for c in ("ordinary", "toxic")])
+        scaled = _calibrated(_ratios(learned.where("ordinary + toxic > 0"), words, max_pairs), texts.where("calibrate"))
+        return replace(_ratios(counts, words, max_pairs), slope=scaled.slope, offset=scaled.offset)
 
 
 def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -106,22 +108,24 @@ def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _pair_counts(texts: DataFrame, words: dict[str, int]) -> DataFrame:
-    """In how many texts each pair of words follows one another: (before, word, ordinary, toxic)."""
+    """In how many texts each pair of words follows one another, by class, and in how many not kept to calibrate."""
     shared = texts.sparkSession.sparkContext.broadcast(words)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nothing = np.zeros(0)
         model = ToxicityModel(shared.value, nothing, nothing, nothing, nothing)
         for batch in batches:
-            for toxic, text in zip(batch["toxic"], batch["text"]):
+            for toxic, kept, text in zip(batch["toxic"], batch["calibrate"], batch["text"]):
                 ids, size = model.numbers(text), len(shared.value) + 1
                 if len(ids):
                     pairs = np.unique(np.concatenate(([0], ids[:-1])) * size + ids)
                     yield pd.DataFrame({"before": pairs // size, "word": pairs % size,
-                                        "ordinary": 1 - toxic, "toxic": toxic})
+                                        "ordinary": 1 - toxic, "toxic": toxic,
+                                        "ordinary_learned": (1 - toxic) * (not kept), "toxic_learned": toxic * (not kept)})
 
-    pairs = texts.mapInPandas(count, "before long, word long, ordinary long, toxic long")
-    return pairs.groupBy("before", "word").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
+    figures = ("ordinary", "toxic", "ordinary_learned", "toxic_learned")
+    pairs = texts.mapInPandas(count, ", ".join(f"{c} long" for c in ("before", "word", *figures)))
+    return pairs.groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in figures])
 
 
 def _ratios(counts: DataFrame, words: dict[str, int], max_pairs: int) -> ToxicityModel:
@@ -138,7 +142,7 @@ def _ratios(counts: DataFrame, words: dict[str, int], max_pairs: int) -> Toxicit
     # A word counts once for each word it follows in a class, however often it is repeated.
     continued = table("word", *[F.sum((F.col(c) > 0).cast("long")).alias(c) for c in classes])
     contexts = table("before", *[F.sum(c).alias(c) for c in classes])
-    frequent = (counts.where(F.col("ordinary") + F.col("toxic") > DEVIATIONS)
+    frequent = (counts.where(F.col("ordinary") + F.col("toxic") >= LEAST_TEXTS)
                 .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "before", "word").limit(max_pairs).toPandas())
     before, word, *seen = (frequent[c].to_numpy(dtype=np.int64) for c in ("before", "word", *classes))
 
@@ -148,11 +152,11 @@ def _ratios(counts: DataFrame, words: dict[str, int], max_pairs: int) -> Toxicit
     word_p, rest, keep, pair_p = {}, {}, {}, {}
     for c, n in zip(classes, seen):
         total = max(continued[c].sum(), 1.0)
-        own = clearly_more(continued[c], total * shared)
+        own = clearly_more(continued[c], together, total / max(together.sum(), total))
         rest[c] = max(1 - own.sum() / total, 1e-6)
         word_p[c] = own / total + rest[c] * shared
         n_before = np.maximum(contexts[c], 1)
-        pair_own = clearly_more(n, contexts[c][before] * (seen[0] + seen[1]) / context_total[before])
+        pair_own = clearly_more(n, seen[0] + seen[1], (contexts[c] / context_total)[before])
         keep[c] = np.maximum(1 - np.bincount(before, pair_own, size) / n_before, 1e-6)
         pair_p[c] = pair_own / n_before[before] + keep[c][before] * word_p[c][word]
     keys = before * size + word
@@ -165,9 +169,14 @@ def _ratios(counts: DataFrame, words: dict[str, int], max_pairs: int) -> Toxicit
         float(np.log(rest["toxic"] / rest["ordinary"])))
 
 
-def clearly_more(count: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """What is left of the counts after the discount."""
-    return np.maximum(count - DISCOUNT - MARGIN * expected - DEVIATIONS * np.sqrt(expected), 0)
+def clearly_more(count: np.ndarray, both: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """What exceeds a class's share of the counts of both, where chance hardly explains it."""
+    share = np.clip(share, 1e-9, 1 - 1e-9)
+    part = np.clip(count / np.maximum(both, 1), 1e-12, 1 - 1e-12)
+    # Chernoff's bound of the chance to see so large a part.
+    evidence = both * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+    clear = (part * (1 - share) >= TIMES_AS_OFTEN * share * (1 - part)) & (evidence >= LEAST_EVIDENCE)
+    return np.where(clear, np.maximum(count - both * share - DISCOUNT, 0), 0)
 
 
 def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
@@ -178,20 +187,23 @@ def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
         for batch in batches:
             yield pd.DataFrame({"x": [shared.value.evidence(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    found = texts.mapInPandas(measure, "x double, toxic int").toPandas()
-    x, y = found["x"].to_numpy(dtype=float), found["toxic"].to_numpy(dtype=float)
-    slope, offset = fit_logistic(x, y)
+    found = (texts.mapInPandas(measure, "x double, toxic int")
+             .groupBy((F.round(F.col("x") / EVIDENCE_STEP) * EVIDENCE_STEP).alias("x"), "toxic").count().toPandas())
+    slope, offset = fit_logistic(*(found[c].to_numpy(dtype=float) for c in ("x", "toxic", "count")))
     return replace(model, slope=slope, offset=offset)
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def fit_logistic(x: np.ndarray, y: np.ndarray, times: np.ndarray) -> tuple[float, float]:
     """Slope and offset of a logistic curve, by Newton's method with a weak prior on the slope."""
-    scale = float(x.std()) if len(x) and x.std() > 0 else 1.0
+    mean = np.average(x, weights=times) if len(x) else 0.0
+    scale = float(np.sqrt(np.average((x - mean) ** 2, weights=times))) if len(x) else 0.0
+    scale = scale or 1.0
     rows = np.stack([x / scale, np.ones_like(x)], axis=1)
     prior, w = np.diag([1e-2, 1e-2]), np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(rows @ w, -50, 50)))
-        step = np.linalg.solve(rows.T @ (rows * (p * (1 - p))[:, None]) + prior, rows.T @ (y - p) - prior @ w)
+        step = np.linalg.solve(rows.T @ (rows * (times * p * (1 - p))[:, None]) + prior,
+                               rows.T @ (times * (y - p)) - prior @ w)
         w += np.clip(step, -2, 2)
     return max(float(w[0]), 0.0) / scale, float(w[1])
 
