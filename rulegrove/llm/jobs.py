@@ -59,10 +59,8 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """All documents in 16 shuffled shards whose row counts differ by one at most."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = read(spark, tables, "documents").select(
-        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    return shuffle_into_shards(docs, N_SHARDS, "doc_id").select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    return shuffle_into_shards(read(spark, tables, "documents"), N_SHARDS, "doc_id").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
 
 
