@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from rulegrove.llm.embedding_dedup import find_near_vectors
+from rulegrove.llm.importance import importance
 from rulegrove.llm.minhash_dedup import find_near_copies
 from rulegrove.llm.mixing import mix_sources
 from rulegrove.llm.packing import pack_documents
 from rulegrove.llm.secret_scan import KINDS, scan_secrets
 from rulegrove.llm.sentence_dedup import drop_repeated_passages
 from rulegrove.llm.sharding import shuffle_into_shards
+from rulegrove.llm.token_alignment import align_tokens
 from rulegrove.llm.topk_search import top_products
 from rulegrove.llm.toxicity import fit_toxicity, score_toxicity
 from rulegrove.llm.url_filter import judge_urls
@@ -104,3 +106,14 @@ def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share four fifths of their four-word shingles."""
     return find_near_copies(read(spark, tables, "documents"), words=4).select(
         "doc_id", "n_shingles", "component_id", "kept")
+
+
+def drawn_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by how much their words are like the benchmark's."""
+    return importance(read(spark, tables, "documents"), read(spark, tables, "benchmark"), longest=1, percent=10).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def aligned_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer correspond in every document."""
+    return align_tokens(read(spark, tables, "documents").select("doc_id", "text"))
