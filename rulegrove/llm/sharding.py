@@ -1,11 +1,12 @@
 """A uniform shuffle of a table into shards of exact sizes.
 
-The input's rows lie in blocks.  A random communication matrix says how many
-rows go from each block to each shard: its row sums are the blocks' sizes, its
-column sums the shards' sizes, and it has the distribution that a uniform
-shuffle of all rows would give (multivariate hypergeometric).  Blocks are then
-permuted locally, dealt out by their row of the matrix, and the shards
-permuted again.  No step orders more than a few thousand rows at once.
+The input's partitions are its blocks.  A random communication matrix says how
+many rows go from each block to each shard: its row sums are the blocks' sizes,
+its column sums the shards' sizes, and it has the distribution that a uniform
+shuffle of all rows would give (multivariate hypergeometric).  Blocks are
+permuted where they lie and dealt out by their row of the matrix; the rows are
+then exchanged once, and the shards permuted again, a few thousand rows at a
+time.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded, hash_bucket, unit_hash
 
-# Rows in one block, on average.
-BLOCK_ROWS = 4096
+# Rows of a shard that are put in order together, on average.
+CELL_ROWS = 4096
+# monotonically_increasing_id() holds the partition above this bit, the place in it below.
+PLACE_BITS = 33
 ADDED = ("shard", "slot")
 
 
@@ -27,36 +30,40 @@ def shuffle_into_shards(df: DataFrame, n_shards: int, key: str, seed: int = 29)
 
     Returns the input's columns with ``shard`` (from 0) and ``slot``, the row's
     place in its shard (from 0, without gaps).  Every assignment of rows to
-    slots is equally likely over the seeds; the same rows, seed and key give
+    slots is equally likely over the seeds; the same table, seed and key give
     the same result.  ``key`` names a column that tells most rows apart; rows
     that share it or have none are dealt like others, and equal rows are
     interchangeable.  No rows give no rows.  Input columns named ``shard`` or
     ``slot`` are replaced.
+
+    The input is read several times and must fall into the same partitions
+    each time, as tables do; write the result of joins or aggregations first.
+    A partition that has grown in between ends the job.
     """
     shielded = Shielded(df)
     spark = df.sparkSession
-    n_rows = df.count()
-    n_blocks = max(1, -(-n_rows // BLOCK_ROWS))
-    block = hash_bucket(seed, n_blocks, shielded[key])
+    # Equal rows lie side by side, so their order doesn't matter.
     everything = F.xxhash64(*[F.col(c) for c in shielded.frame.columns])
+    permuted = (shielded.frame.withColumn("u", unit_hash(seed + 1, shielded[key])).withColumn("row_hash", everything)
+                .sortWithinPartitions("u", "row_hash").withColumn("place", F.monotonically_increasing_id())
+                .withColumn("block", F.shiftright("place", PLACE_BITS)))
     with temporary_cuts(spark):
-        sizes = cut_lineage(shielded.frame.groupBy(block.alias("block")).agg(F.count("*").alias("n_rows")))
-        matrix = communication_matrix(sizes, n_blocks, shard_sizes(n_rows, n_shards), seed)
-        local = Window.partitionBy("block").orderBy(unit_hash(seed + 1, shielded[key]), "row_hash")
-        dealt = cut_lineage(
-            shielded.frame.withColumn("block", block).withColumn("row_hash", everything)
-            .withColumn("nth", F.row_number().over(local))
-            .join(matrix, "block")
-            .withColumn("shard", _shard_of("nth", "to_shards"))
-            .withColumn("cell", hash_bucket(seed + 2, -(-n_blocks // n_shards), shielded[key]))
-            .drop("block", "nth", "to_shards"), keep=True)
-        # A shard is permuted cell by cell; the rows of its earlier cells come first.
+        sizes = cut_lineage(shielded.frame.groupBy(F.spark_partition_id().cast("long").alias("block"))
+                            .agg(F.count("*").alias("n_rows")))
+        n_rows, n_blocks = sizes.agg(F.coalesce(F.sum("n_rows"), F.lit(0)), F.coalesce(F.max("block"), F.lit(0)) + 1).first()
+        matrix = cut_lineage(communication_matrix(sizes, n_blocks, shard_sizes(n_rows, n_shards), seed), keep=True)
+        n_cells = -(-n_rows // (n_shards * CELL_ROWS))
+        dealt = (permuted.join(matrix, "block")
+                 .withColumn("shard", _shard_of(F.col("place").bitwiseAND((1 << PLACE_BITS) - 1) + 1, "to_shards"))
+                 .withColumn("cell", hash_bucket(seed + 2, max(n_cells, 1), F.col("place"))))
+        # The rows of a shard's earlier cells come first.
         before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
         starts = cut_lineage(
             dealt.groupBy("shard", "cell").agg(F.count("*").alias("cell_rows"))
             .withColumn("start", F.coalesce(F.sum("cell_rows").over(before), F.lit(0))).drop("cell_rows"), keep=True)
-    again = Window.partitionBy("shard", "cell").orderBy(unit_hash(seed + 3, shielded[key]), "row_hash")
-    return (dealt.withColumn("in_cell", F.row_number().over(again)).join(starts, ["shard", "cell"])
+    again = Window.partitionBy("shard", "cell").orderBy(F.xxhash64(F.lit(seed + 3), "place"))
+    return (dealt.select(*shielded.frame.columns, "place", "shard", "cell")
+            .withColumn("in_cell", F.row_number().over(again)).join(starts, ["shard", "cell"])
             .select(*shielded.own(ADDED), F.col("shard").cast("int").alias("shard"),
                     (F.col("start") + F.col("in_cell") - 1).alias("slot")))
 
@@ -148,10 +155,12 @@ def hypergeometric(rows: Column, marked: Column, drawn: Column, u: Column) -> Co
         .otherwise(mode - walk(False, s["aim"] - 1 - s["above"])["at"])).cast("long"))[0]
 
 
-def _shard_of(nth: str, to_shards: str) -> Column:
+def _shard_of(nth: Column, to_shards: str) -> Column:
     """The shard of a block's nth row (from 1): the first whose rows, with those of earlier shards, reach it."""
     def step(s: Column, rows: Column) -> Column:
         return F.struct((s["left"] - rows).alias("left"),
                         (s["shard"] + (s["left"] > rows).cast("int")).alias("shard"))
-    start = F.struct(F.col(nth).cast("long").alias("left"), F.lit(0).alias("shard"))
-    return F.aggregate(to_shards, start, step, lambda s: s["shard"])
+    start = F.struct(nth.cast("long").alias("left"), F.lit(0).alias("shard"))
+    shard = F.aggregate(to_shards, start, step, lambda s: s["shard"])
+    return F.when(shard < F.size(to_shards), shard).otherwise(F.raise_error(F.lit(
+        "the input fell into other partitions than before: write it to a table first")).cast("int"))
