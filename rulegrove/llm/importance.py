@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 import zlib
-from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,19 +21,15 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded
-from rulegrove.llm.remembered import Remembered
 
 # Letters and digits stay, A-Z are lower-cased, other ASCII parts words; all bytes of other characters are letters.
 WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in bytes(range(256)).lower())
-REMEMBERED = 500_000
 # Lines that are at least this part of all are sent to every task; there are at most so many.
 FREQUENT = 4096
 # Copies of a row are returned in two steps of at most so many each.
 COPIES = 1 << 16
 ADDED = ("n_words", "n_features", "weight", "score", "rank")
 
-_checksums = Remembered(zlib.crc32, REMEMBERED)
-
 
 def words_of(line: bytes | None) -> list[bytes]:
     return (line or b"").translate(WORD_BYTES).split()
@@ -43,7 +38,7 @@ def words_of(line: bytes | None) -> list[bytes]:
 def runs(words: list[bytes], longest: int, breaks: frozenset[int] = frozenset()) -> list[int]:
     """Checksums of all runs of up to ``longest`` words; with ``breaks``, of those that reach over one."""
     if longest == 1:
-        return [] if breaks else list(map(_checksums.__getitem__, words))
+        return [] if breaks else list(map(zlib.crc32, words))
     found = []
     for start, word in enumerate(words):
         checksum, over = zlib.crc32(word), not breaks

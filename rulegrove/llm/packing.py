@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -22,10 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from rulegrove.lineage import cut_lineage, temporary_cuts
+from rulegrove.llm.byte_letters import byte_letters
 from rulegrove.llm.columns import Shielded
+from rulegrove.llm.remembered import Remembered
 
 # Words whose ids each Python worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
+# Words by which a tokenizer shows how it treats capitals, marks and letters beyond ASCII.
+SAMPLES = ("word", "Another", "WORDS.", "ends,", "Ärgerlich", "déjà.", "straße")
+BYTE_LETTERS = byte_letters()
 # Python's split() takes these separators for white space; tokenizers give them ids.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 WORD = re.compile(r"[\S\x1c-\x1f]+")
@@ -45,21 +51,41 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known = Remembered(self._tokenize, REMEMBERED)
+        self.marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("", ".", ",")}
+        # Plain words can go straight to the model if that gives what the whole tokenizer gives.
+        whole = self.tokenizer.encode_batch(list(SAMPLES), add_special_tokens=False)
+        self.direct = all(self._plain(word) == self._packed(found.ids) for word, found in zip(SAMPLES, whole))
+
+    @staticmethod
+    def _packed(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def _plain(self, word: str) -> bytes | None:
+        """The ids of a word of Latin letters, a mark behind it included; None for other words."""
+        mark = word[-1] if word[-1] in ".," else ""
+        letters = word[:-1] if mark else word
+        if not letters.isalpha() or max(letters) > "\xff":
+            return None
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = "".join(map(BYTE_LETTERS.__getitem__, letters.encode()))
+        return self._packed([token.id for token in self.tokenizer.model.tokenize(letters)]) + self.marks[mark]
+
+    def _tokenize(self, words: list[str]) -> list[bytes]:
+        found = list(map(self._plain, words)) if self.direct else [None] * len(words)
+        others = [i for i, ids in enumerate(found) if ids is None]
+        for i, whole in zip(others, self.tokenizer.encode_batch([words[i] for i in others], add_special_tokens=False)):
+            found[i] = self._packed(whole.ids)
+        return found
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; new words are tokenized for many texts at once."""
         texts = iter(texts)
         while some := [_words(t or "") for t in islice(texts, TEXTS_AT_ONCE)]:
-            words = set().union(*some)
-            new = list(words.difference(self.known))
-            if len(self.known) + len(new) > REMEMBERED:
-                self.known.clear()
-                new = list(words)
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            known = self.known.of(set().union(*some))
             for text in some:
-                yield b"".join(map(self.known.__getitem__, text))
+                yield b"".join(map(known.__getitem__, text))
 
 
 def _words(text: str) -> list[str]:

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 
 
-class Remembered(dict):
-    """``found[key]`` computes a missing value and keeps it.
+class Remembered:
+    """Values of keys, computed for many new ones at a time.
 
-    At most twice ``most`` values are held.  When the newer half is full, the
-    older one is forgotten; what is asked for again moves to the newer half,
-    so frequent keys stay.
+    At most ``most`` values are held beside those just asked for, and as many
+    that are a little older.  Older ones that are asked for again stay, so
+    frequent keys are hardly ever forgotten.
     """
 
-    def __init__(self, compute: Callable[[Hashable], object], most: int):
-        super().__init__()
-        self.compute, self.most, self.older = compute, most, {}
+    def __init__(self, compute: Callable[[list], Iterable], most: int):
+        self.compute, self.most, self.newer, self.older = compute, most, {}, {}
 
-    def __missing__(self, key: Hashable) -> object:
-        value = self.older.pop(key, None)
-        if value is None:
-            value = self.compute(key)
-        if len(self) >= self.most:
-            self.older = dict(self)
-            self.clear()
-        self[key] = value
-        return value
+    def of(self, keys: set[Hashable]) -> dict:
+        """A table that holds the values of all ``keys``."""
+        new = keys.difference(self.newer)
+        if len(self.newer) + len(new) > self.most:
+            self.older, self.newer = self.newer, {}
+            new = keys
+        again = new.intersection(self.older)
+        for key in again:
+            self.newer[key] = self.older[key]
+        fresh = list(new - again)
+        self.newer.update(zip(fresh, self.compute(fresh)))
+        return self.newer

@@ -39,7 +39,7 @@ CUT, LONG_SPACE = re.compile(r"(?<=\S)(?= )"), re.compile(r"\s ")
 # How the byte-level tokenizer parts a text before it merges bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Stretches that each Python worker remembers, and documents that it returns at a time.
-REMEMBERED, TEXTS_AT_ONCE = 250_000, 500
+REMEMBERED, TEXTS_AT_ONCE = 200_000, 500
 # Pairs that make up at least this part of all links of documents are sent to every task:
 # there are at most so many.  No other pair is frequent enough to fill a task.
 FREQUENT = 200_000
@@ -103,13 +103,16 @@ class Aligner:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode("utf-8")
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
         self.space_b = self.b.piece_to_id("▁")
-        self.known = Remembered(self.align, REMEMBERED)
+        self.known = Remembered(self._align_all, REMEMBERED)
 
-    def align(self, part: str) -> tuple[bytes, str, bytes] | tuple[()]:
-        """Figures, groups as text and links of a stretch that starts with a space; nothing if bytes differ."""
-        a = self.a.encode_ordinary(part)
-        # The model puts a space before the text, but none before an empty one.
-        b = self.b.encode(part[1:]) if len(part) > 1 else [self.space_b]
+    def _align_all(self, parts: list[str]) -> Iterator[tuple]:
+        """Each part of a text, without the space before it, aligned."""
+        # The model puts a space before every text but an empty one.
+        for part, b in zip(parts, self.b.encode(parts, num_threads=1)):
+            yield self.align(f" {part}", self.a.encode_ordinary(f" {part}"), b or [self.space_b])
+
+    def align(self, part: str, a: list[int], b: list[int]) -> tuple[bytes, bytes, bytes] | tuple[()]:
+        """Figures, groups as text and links of tokens a and b; nothing if they don't spell the part."""
         pieces_a, pieces_b = [self.bytes_a[i] for i in a], [self.bytes_b[i] for i in b]
         if not part.encode("utf-8", "replace") == b"".join(pieces_a) == b"".join(pieces_b):
             return ()
@@ -130,23 +133,32 @@ class Aligner:
             else:
                 different_b = Counter(ids_b).items()
                 links += [x for i, n in Counter(ids_a).items() for j, m in different_b for x in (i * PAIR + j, n * m)]
-        return (array("q", (len(a), len(b), len(groups), n_links)).tobytes(), ";".join(texts),
+        return (array("q", (len(a), len(b), len(groups), n_links)).tobytes(), ";".join(texts).encode(),
                 array("q", links).tobytes())
 
-    def text(self, text: str | None) -> tuple[np.ndarray, str, np.ndarray, np.ndarray]:
-        """Figures, groups, linked pairs of ids and how often each is linked."""
-        # Without white space before a space, every space is a cut.
-        padded = f" {text}"
-        parts = map(" ".__add__, text.split(" ")) if text and not LONG_SPACE.search(padded) else CUT.split(padded)
-        parts = list(map(self.known.__getitem__, parts)) if text else [()]
-        if not all(parts):
-            nothing = np.zeros(0, np.int64)
-            return np.zeros(len(FIGURES), np.int64), "", nothing, nothing
-        figures, groups, links = zip(*parts)
-        pairs, times = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2).T
-        pairs, place = np.unique(pairs, return_inverse=True)
-        return (np.frombuffer(b"".join(figures), np.int64).reshape(-1, len(FIGURES)).sum(axis=0), ";".join(groups),
-                pairs, np.bincount(place, times).astype(np.int64))
+    def texts(self, texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, bytes, np.ndarray, np.ndarray]]:
+        """Of each text the figures, groups, linked pairs of ids and how often each is linked."""
+        cut = [_parts(text) if text else [] for text in texts]
+        known = self.known.of(set().union(*cut))
+        for parts in cut:
+            aligned = list(map(known.__getitem__, parts))
+            if not aligned or not all(aligned):
+                nothing = np.zeros(0, np.int64)
+                yield np.zeros(len(FIGURES), np.int64), b"", nothing, nothing
+                continue
+            figures, groups, links = zip(*aligned)
+            pairs, times = np.frombuffer(b"".join(links), np.int64).reshape(-1, 2).T
+            pairs, place = np.unique(pairs, return_inverse=True)
+            yield (np.frombuffer(b"".join(figures), np.int64).reshape(-1, len(FIGURES)).sum(axis=0), b";".join(groups),
+                   pairs, np.bincount(place, times).astype(np.int64))
+
+
+def _parts(text: str) -> list[str]:
+    """The text, with a space before it, taken apart at its cuts; each part without its first space."""
+    # Without white space before a space, every space is a cut.
+    if text[0] == " " or LONG_SPACE.search(text):
+        return [part[1:] for part in CUT.split(f" {text}")]
+    return text.split(" ")
 
 
 @lru_cache(maxsize=1)
@@ -217,10 +229,9 @@ def _align(paths: tuple[str, str], text_column: str, others: list[str], with_gro
         for batch in batches:
             for start in range(0, len(batch), TEXTS_AT_ONCE):
                 some, found = batch.iloc[start:start + TEXTS_AT_ONCE], []
-                for text in some[text_column]:
-                    figures, groups, pairs, times = aligner.text(text)
-                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
-                    found.append((row, *figures, digest, groups if with_groups else None, pairs, times))
+                for figures, groups, pairs, times in aligner.texts(some[text_column].tolist()):
+                    digest = hashlib.sha256(groups).hexdigest() if groups else ""
+                    found.append((row, *figures, digest, groups.decode() if with_groups else None, pairs, times))
                     row += 1
                 names = ["row", *FIGURES, "groups_sha256", "groups", "pairs", "times"]
                 yield pd.concat([some[others].reset_index(drop=True), pd.DataFrame(found, columns=names)], axis=1)
