@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rulegrove.operators.bins import BinCatalog, bin_features
 from rulegrove.operators.cells import cell_class_counts
-from rulegrove.operators.scoring import broadcast_if_small, cell_map, predict, rule_keys
+from rulegrove.operators.scoring import cell_map, predict, rule_keys
 from rulegrove.operators.tree import grow_trees
 
 
@@ -79,8 +79,7 @@ class BinnedTreeModel(Model, _TreeParams):
             binned = binned.withColumn("_m", F.lit(0))
         # The map has (trees x cell codes) rows whatever the data size.
         n_trees = self.rules.select(*groups).distinct().count() if groups else 1
-        scored = predict(binned, broadcast_if_small(cmap, n_trees, self.catalog), self.catalog,
-                         groups or ["_m"])
+        scored = predict(binned, cmap, self.catalog, groups or ["_m"], n_models=n_trees)
         return scored.drop(*self.catalog.bin_columns(), *([] if groups else ["_m"]))
 
     def save_rules(self, path: str) -> None:

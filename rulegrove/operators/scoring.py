@@ -110,8 +110,10 @@ def _all_codes(catalog: BinCatalog) -> list[tuple[int, ...]]:
     return list(itertools.product(*[[*f.bins, NO_BIN] for f in catalog.features]))
 
 
-# Largest cell map broadcast to every task when scoring rows.
+# Largest cell map broadcast to every task when scoring rows, and the parts of
+# a cell's examples when a larger one is joined.
 MAX_BROADCAST_MAP_ROWS = 2_000_000
+SALTS = 64
 
 
 def n_codes(catalog: BinCatalog) -> int:
@@ -122,27 +124,26 @@ def n_codes(catalog: BinCatalog) -> int:
     return n
 
 
-def broadcast_if_small(cmap: DataFrame, n_models: int, catalog: BinCatalog) -> DataFrame:
-    """Broadcast a cell map whose size bound, models x cell codes, is small enough.
-
-    A larger map is left to a shuffle join: it has few distinct keys per
-    model, so adaptive execution splits the skewed partitions of the rows.
-    """
-    if n_models * n_codes(catalog) <= MAX_BROADCAST_MAP_ROWS:
-        return F.broadcast(cmap)
-    return cmap
-
-
-def predict(binned: DataFrame, cmap: DataFrame, catalog: BinCatalog,
-            join_cols: Sequence[str] = ()) -> DataFrame:
+def predict(binned: DataFrame, cmap: DataFrame, catalog: BinCatalog, join_cols: Sequence[str] = (),
+            n_models: int | None = None) -> DataFrame:
     """Score binned examples with every model of ``cmap`` (or the model of their group).
 
     ``join_cols`` are shared keys such as ``batch_id`` when each group is
     scored by its own tree; without them every example meets every model.
+
+    ``n_models`` bounds the map's size, models x cell codes.  A map within
+    ``MAX_BROADCAST_MAP_ROWS`` is sent to every task.  For a larger one, or
+    without a bound, the examples of each cell are spread over ``SALTS`` parts,
+    each of which meets a copy of the cell's predictions: there are only a few
+    hundred cells, and one of them may hold a third of all examples.
     """
     codes = [f"c_{f.name}" for f in catalog.features]
     ex = binned.select("*", *cell_codes(binned, catalog))
-    return ex.join(cmap, on=[*join_cols, *codes], how="inner").drop(*codes)
+    if n_models is not None and n_models * n_codes(catalog) <= MAX_BROADCAST_MAP_ROWS:
+        return ex.join(F.broadcast(cmap), on=[*join_cols, *codes]).drop(*codes)
+    salted = ex.withColumn("_salt", F.pmod(F.xxhash64(*ex.columns), F.lit(SALTS)).cast("int"))
+    copies = cmap.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(copies.hint("shuffle_hash"), on=[*join_cols, *codes, "_salt"]).drop(*codes, "_salt")
 
 
 def cell_code_counts(binned: DataFrame, catalog: BinCatalog,

@@ -88,19 +88,23 @@ def root_split_per_batch(spark: SparkSession, root: str) -> DataFrame:
 CHAMPION_STRETCH = 512
 
 
-def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH, prior: int | None = None,
-                   prior_map: DataFrame | None = None) -> DataFrame:
-    """select_champion over the batches of a run, in stretches of ``stretch`` batches.
+def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH) -> DataFrame:
+    """select_champion over the batches of a run, in stretches of ``stretch`` batches."""
+    return champion_decisions(run.counts.where(~F.col("is_train")), run.metrics, run.cmap, cat, stretch)
 
-    ``prior`` is the champion before the run's first batch, and ``prior_map``
-    its cell map.
+
+def champion_decisions(test_counts: DataFrame, sizes: DataFrame, maps: DataFrame, cat,
+                       stretch: int = CHAMPION_STRETCH, prior: int | None = None) -> DataFrame:
+    """Champion decision of every batch of ``sizes`` (batch_id, n_test).
+
+    ``test_counts`` holds the batches' test rows per cell code, ``maps`` the
+    trees' predictions.  ``prior`` is the champion before the first batch;
+    its predictions must be among ``maps``.
     """
     codes = [f"c_{f.name}" for f in cat.features]
-    test = run.counts.where(~F.col("is_train")).select("batch_id", *codes, "n0", "n1")
-    n_test = run.metrics.select(F.col("batch_id").alias("b"), "n_test")
-    cmap = run.cmap.select("batch_id", *codes, "prediction", "is_fallback")
-    if prior_map is not None:
-        cmap = cmap.unionByName(prior_map.select(*cmap.columns))
+    test = test_counts.select("batch_id", *codes, "n0", "n1")
+    n_test = sizes.select(F.col("batch_id").alias("b"), "n_test")
+    cmap = maps.select("batch_id", *codes, "prediction", "is_fallback")
     order = Window.orderBy("b")
     ranked = cut_lineage(n_test.withColumn(
         "_stretch", F.floor((F.row_number().over(order) - 1) / F.lit(stretch)).cast("int")))
@@ -109,10 +113,10 @@ def champion_table(run: GroupRun, cat, stretch: int = CHAMPION_STRETCH, prior: i
     for k in range((last or 0) + 1):
         part = ranked.where(F.col("_stretch") == k).select("b", "n_test")
         ids = part.select(F.col("b").alias("batch_id"))
-        maps = cmap.join(ids, "batch_id", "left_semi")
+        trees = cmap.join(ids, "batch_id", "left_semi")
         if prior is not None:
-            maps = maps.unionByName(cmap.where(F.col("batch_id") == F.lit(prior)))
-        pairs = pair_wrong_counts(test.join(ids, "batch_id", "left_semi"), maps, cat)
+            trees = trees.unionByName(cmap.where(F.col("batch_id") == F.lit(prior)))
+        pairs = pair_wrong_counts(test.join(ids, "batch_id", "left_semi"), trees, cat)
         chosen = cut_lineage(choose(pairs, part, initial=prior))
         prior = chosen.agg(F.max_by("champion_batch_id", "batch_id")).collect()[0][0]
         decisions.append(chosen)

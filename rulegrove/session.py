@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 # Version of the layout of job folders; a new layout never resumes from
 # checkpoints or tables written in an older one.
-LAYOUT_VERSION = 2
+LAYOUT_VERSION = 3
 
 # Optional session setting that keeps the job folders of one deployment (or
 # one test run) apart from others sharing the same checkpoint folder.

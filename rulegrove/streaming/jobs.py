@@ -23,15 +23,12 @@ from rulegrove.plans.learning import BIN_LOOKUP_SQL, FEATURE_NAMES
 from rulegrove.session import job_dir
 from rulegrove.sources.feed import parse_lines
 from rulegrove.sources.tables import read_bin_ranges, read_repost_history, read_tree_rules
-from rulegrove.streaming.learner import (METRICS_VERSIONS_SCHEMA, LearnerHandler, LearnerTables,
-                                         stage_lines)
-from rulegrove.streaming.sinks import (feed_stream, latest_batches, latest_per_key, read_or_empty,
-                                       run_to_end, write_epoch)
+from rulegrove.streaming.epochs import MERGE, EpochTable, latest_per_key
+from rulegrove.streaming.learner import LearnerHandler, LearnerTables, stage_lines, staging_table
+from rulegrove.streaming.sinks import feed_stream, run_to_end
 
 # Typed fields of a submission that the de-duplicating stream keeps.
-_SUBMISSION_FIELDS = (
-    ("image_id", T.LongType()), ("unixtime", T.LongType()), ("number_words_title", T.IntegerType()),
-    ("total_votes", T.IntegerType()), ("score", T.IntegerType()), ("number_of_comments", T.IntegerType()))
+_SUBMISSION_FIELDS = ("image_id", "unixtime", "number_words_title", "total_votes", "score", "number_of_comments")
 
 # Stored model used by the scoring stream.
 SCORING_MODEL_ID = 1
@@ -43,18 +40,17 @@ def _parsed_stream(spark: SparkSession, root: str) -> DataFrame:
 
 # -- ingest -----------------------------------------------------------------
 
-def _staging(spark: SparkSession, root: str) -> str:
+def _staged(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_ingest", root)
-    staged = f"{base}/staged"
+    staged = staging_table(f"{base}/staged")
     run_to_end(feed_stream(spark, root), f"{base}/checkpoint",
                lambda lines, epoch_id: stage_lines(lines, staged, epoch_id))
-    return staged
+    return staged.read(spark)
 
 
 def stream_ingest_submissions(spark: SparkSession, root: str) -> DataFrame:
     """Streaming ingest: parsed rows appended per micro-batch, rejects quarantined."""
-    staged = _staging(spark, root)
-    rows = spark.read.parquet(staged).where(F.col("outcome") == "valid").drop("epoch")
+    rows = _staged(spark, root).where(F.col("outcome") == "valid")
     return rows.select("batch_id", "line_id", "arrived_at", "image_id", "unixtime", "title",
                        "number_words_title", "total_votes", "score", "number_of_comments",
                        "username")
@@ -66,8 +62,7 @@ def stream_reject_lines(spark: SparkSession, root: str) -> DataFrame:
     The rows come from the same staged ingest as the submissions table, so a
     line is either a submission or a quarantined row, never both or neither.
     """
-    staged = _staging(spark, root)
-    rows = spark.read.parquet(staged).where(F.col("outcome") != "valid").drop("epoch")
+    rows = _staged(spark, root).where(F.col("outcome") != "valid")
     return rows.select("batch_id", "line_id", "arrived_at", F.col("outcome").alias("reason"),
                        "line")
 
@@ -80,24 +75,25 @@ def stream_dedup_submissions(spark: SparkSession, root: str) -> DataFrame:
     """
     base = job_dir(spark, "stream_dedup_submissions", root)
     parsed = _parsed_stream(spark, root)
-    row = F.struct("reason", "batch_id", "arrived_at", *[c for c, _ in _SUBMISSION_FIELDS])
+    row = F.struct("reason", "batch_id", "arrived_at", *_SUBMISSION_FIELDS)
     # A row without an arrival time comes after all others.
     first = parsed.groupBy("line_id").agg(
         F.min_by(row, F.struct(F.col("arrived_at").isNull(), F.col("arrived_at"))).alias("first"))
-    changes = f"{base}/submissions"
-    run_to_end(first.select("line_id", "first.*"), f"{base}/checkpoint",
-               lambda df, epoch_id: write_epoch(df, changes, epoch_id), output_mode="update")
-    log = read_or_empty(spark, changes, _changes_schema(
-        ("line_id", T.LongType()), ("reason", T.StringType()), ("batch_id", T.LongType()),
-        ("arrived_at", T.TimestampType()), *_SUBMISSION_FIELDS))
-    return latest_per_key(log, ["line_id"]).where(F.col("reason").isNull()).drop("reason")
+    submissions = _kept_up_to_date(first.select("line_id", "first.*"), base, ["line_id"])
+    return submissions.where(F.col("reason").isNull()).drop("reason")
 
 
 # -- running counts ------------------------------------------------------------
 
-def _changes_schema(*fields: tuple[str, T.DataType]) -> T.StructType:
-    return T.StructType([T.StructField(n, t) for n, t in fields]
-                        + [T.StructField("epoch", T.LongType())])
+def _kept_up_to_date(values: DataFrame, base: str, keys: list[str]) -> DataFrame:
+    """Run an update-mode aggregation to the end of its input; the current value of every key.
+
+    Values are stored as they change and merged as they pile up, so neither
+    the log nor the time to read it grows with the number of micro-batches.
+    """
+    table = EpochTable(f"{base}/values", values.schema, latest_per_key(keys))
+    run_to_end(values, f"{base}/checkpoint", table.write, output_mode="update")
+    return table.read(values.sparkSession).drop("epoch")
 
 
 def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -109,12 +105,7 @@ def stream_reject_counts(spark: SparkSession, root: str) -> DataFrame:
     base = job_dir(spark, "stream_reject_counts", root)
     rejects = (_parsed_stream(spark, root).where(F.col("reason").isNotNull())
                .groupBy("batch_id", "reason").agg(F.count(F.lit(1)).alias("n_rows")))
-    changes = f"{base}/changes"
-    run_to_end(rejects, f"{base}/checkpoint",
-               lambda df, epoch_id: write_epoch(df, changes, epoch_id), output_mode="update")
-    log = read_or_empty(spark, changes, _changes_schema(
-        ("batch_id", T.LongType()), ("reason", T.StringType()), ("n_rows", T.LongType())))
-    return latest_per_key(log, ["batch_id", "reason"])
+    return _kept_up_to_date(rejects, base, ["batch_id", "reason"])
 
 
 def stream_repost_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -123,63 +114,38 @@ def stream_repost_counts(spark: SparkSession, root: str) -> DataFrame:
     counts = (_parsed_stream(spark, root).where(F.col("reason").isNull())
               .groupBy("image_id")
               .agg(F.count(F.lit(1)).alias("n_posts"), F.max("batch_id").alias("last_batch_id")))
-    changes = f"{base}/changes"
-    run_to_end(counts, f"{base}/checkpoint",
-               lambda df, epoch_id: write_epoch(df, changes, epoch_id), output_mode="update")
-    log = read_or_empty(spark, changes, _changes_schema(
-        ("image_id", T.LongType()), ("n_posts", T.LongType()), ("last_batch_id", T.LongType())))
-    return latest_per_key(log, ["image_id"])
+    return _kept_up_to_date(counts, base, ["image_id"])
 
 
-# Epochs between two compactions of the history table.
-HISTORY_COMPACT_EVERY = 64
-
-_HISTORY_FIELDS = (("image_id", T.LongType()), ("n_posts", T.LongType()),
-                   ("updated_batch_id", T.LongType()))
+def _added_up(changes: DataFrame) -> DataFrame:
+    """Counts of several epochs as one row per image."""
+    return changes.groupBy("image_id").agg(
+        F.sum("n_posts").cast("bigint").alias("n_posts"), F.max("updated_batch_id").alias("updated_batch_id"),
+        F.max("epoch").alias("epoch"))
 
 
 class HistoryUpsert:
     """``foreachBatch`` merge of each micro-batch's counts into the history table.
 
-    The table is a compacted base plus one delta per epoch, merged by image_id
-    when read.  An epoch writes only its own delta (``deltas/epoch=<id>``,
-    replaced if the epoch runs again), so its cost follows the micro-batch,
-    not the history; every ``HISTORY_COMPACT_EVERY`` epochs the base is
-    rewritten as ``base/epoch=<id>`` from the previous base and the deltas.
+    An epoch writes only its own counts, so its cost follows the micro-batch,
+    not the history; they are added up as they pile up.
     """
 
-    def __init__(self, path: str, initial: DataFrame, compact_every: int = HISTORY_COMPACT_EVERY):
-        self.path = path
+    def __init__(self, path: str, initial: DataFrame, compact_every: int = MERGE):
         self.initial = initial
-        self.compact_every = compact_every
-
-    def current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
-        """The history as of epoch ``upto`` (all epochs when None)."""
-        bases = read_or_empty(spark, f"{self.path}/base", _changes_schema(*_HISTORY_FIELDS))
-        deltas = read_or_empty(spark, f"{self.path}/deltas", _changes_schema(*_HISTORY_FIELDS))
-        if upto is not None:
-            bases = bases.where(F.col("epoch") <= upto)
-            deltas = deltas.where(F.col("epoch") <= upto)
-        newest = bases.agg(F.max("epoch")).collect()[0][0]
-        if newest is None:
-            base, after = self.initial, deltas
-        else:
-            base = bases.where(F.col("epoch") == newest).drop("epoch")
-            after = deltas.where(F.col("epoch") > newest)
-        return (base.unionByName(after.drop("epoch"))
-                .groupBy("image_id")
-                .agg(F.sum("n_posts").cast("bigint").alias("n_posts"),
-                     F.max("updated_batch_id").alias("updated_batch_id")))
+        self.added = EpochTable(path, T.StructType.fromDDL("image_id bigint, n_posts bigint, updated_batch_id bigint"),
+                                _added_up, every=compact_every)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The initial history with all counts added."""
+        return _added_up(self.initial.withColumn("epoch", F.lit(None).cast("bigint"))
+                         .unionByName(self.added.read(spark))).drop("epoch")
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
         parsed = parse_lines(lines).where(F.col("reason").isNull()) \
             .withColumn("batch_id", batch_id(F.col("arrived_at")))
-        delta = parsed.groupBy("image_id").agg(F.count(F.lit(1)).alias("n_posts"),
-                                              F.max("batch_id").alias("updated_batch_id"))
-        write_epoch(delta, f"{self.path}/deltas", epoch_id)
-        if epoch_id % self.compact_every == self.compact_every - 1:
-            write_epoch(self.current(lines.sparkSession, upto=epoch_id),
-                        f"{self.path}/base", epoch_id)
+        self.added.write(parsed.groupBy("image_id").agg(
+            F.count(F.lit(1)).alias("n_posts"), F.max("batch_id").alias("updated_batch_id")), epoch_id)
 
 
 def stream_history_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -195,8 +161,8 @@ def stream_history_upsert(spark: SparkSession, root: str) -> DataFrame:
 # -- the learner ------------------------------------------------------------------
 
 def _learner(spark: SparkSession, root: str) -> LearnerTables:
-    tables = LearnerTables(job_dir(spark, "stream_learner", root))
     catalog = BinCatalog.from_table(read_bin_ranges(spark, root))
+    tables = LearnerTables(job_dir(spark, "stream_learner", root), catalog)
     rules = rule_keys(read_tree_rules(spark, root).where(F.col("model_id") == SCORING_MODEL_ID),
                       catalog)
     scoring = cell_map(rules, catalog, ["model_id"], order_col="leaf_no").drop("model_id")
@@ -205,9 +171,10 @@ def _learner(spark: SparkSession, root: str) -> LearnerTables:
     return tables
 
 
-def _metrics_series(spark: SparkSession, tables: LearnerTables) -> DataFrame:
-    """Metrics of every batch from the first to the last, empty batches filled in."""
-    metrics = latest_batches(read_or_empty(spark, tables.metrics, METRICS_VERSIONS_SCHEMA))
+def metrics_series(spark: SparkSession, tables: LearnerTables) -> DataFrame:
+    """Metrics and champion of every batch from the first to the last, empty batches filled in."""
+    metrics = tables.metrics.read(spark).drop("epoch").join(
+        tables.decisions.read(spark).drop("epoch"), "batch_id", "left")
     spine = (metrics.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"))
              .where(F.col("lo").isNotNull())
              .select(F.explode(F.sequence("lo", "hi")).alias("batch_id")))
@@ -228,25 +195,25 @@ def _metrics_series(spark: SparkSession, tables: LearnerTables) -> DataFrame:
 
 def stream_batch_errors(spark: SparkSession, root: str) -> DataFrame:
     """The main job: per 240-second batch, the held-out error of the tree learned from it."""
-    series = _metrics_series(spark, _learner(spark, root))
+    series = metrics_series(spark, _learner(spark, root))
     return series.select("batch_id", F.col("batch_time").alias("batch_start"), "status", "error")
 
 
 def stream_champion_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per-batch metrics of the streaming learner, with the champion decision."""
-    return _metrics_series(spark, _learner(spark, root))
+    return metrics_series(spark, _learner(spark, root))
 
 
 def stream_examples_per_batch(spark: SparkSession, root: str) -> DataFrame:
     """Examples of each batch, written by the streaming learner."""
     tables = _learner(spark, root)
-    return latest_batches(spark.read.parquet(tables.examples)).select("batch_id", *EXAMPLE_COLUMNS)
+    return tables.examples.read(spark).select("batch_id", *EXAMPLE_COLUMNS)
 
 
 def stream_cell_counts(spark: SparkSession, root: str) -> DataFrame:
     """Class counts per bin cell and batch, written by the streaming learner."""
     tables = _learner(spark, root)
-    return latest_batches(spark.read.parquet(tables.cells)).select(
+    return tables.cells.read(spark).select(
         "batch_id", "number_words_title_bin", "attention_bin", "rating_bin", "engagement_bin",
         "n0", "n1")
 
@@ -254,7 +221,7 @@ def stream_cell_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_score_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each batch's examples classified by the stored model, written by the streaming learner."""
     tables = _learner(spark, root)
-    return latest_batches(spark.read.parquet(tables.scores)).select(
+    return tables.scores.read(spark).select(
         "batch_id", "image_id", "prediction", "is_fallback", "label")
 
 

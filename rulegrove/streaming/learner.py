@@ -2,32 +2,29 @@
 
 One ``foreachBatch`` handler does the work of each micro-batch:
 
-1. Parse the new lines and stage them (valid and rejected alike) below
-   ``staged/epoch=<id>``.
-2. For every 240-second batch from the earliest that the micro-batch touched,
-   rebuild its outputs from *all* its staged rows (so neither a batch split
-   between micro-batches nor the order in which files land changes them): examples, cell
-   counts, the stored model's scores, the batch's tree, and its metrics.
-   Outputs are written whole per touched batch below ``epoch=<id>``; readers
-   keep each batch's rows from the newest epoch, and a replayed epoch
-   rewrites its own folder.
-3. Carry the champion: the champion as of the last stored batch before the
-   touched ones (metrics table) is rebuilt from its stored rules and
-   rescored on each touched batch's test rows in batch order (see
-   ``operators.champion``).
-4. Write the metrics rows last.
-
-The per-batch work is ordinary batch Spark; the driver only sees the first
-touched batch, the champion's id, and the metrics that it prints.
+1. Parse the new lines and stage them, valid and rejected alike.
+2. Learn every 240-second batch that the micro-batch touched, from *all* its
+   staged rows, so neither a batch split between micro-batches nor the order in
+   which files land changes it: examples, cell counts, the stored model's
+   scores, the batch's tree, its predictions and test counts, and its metrics.
+3. Decide the champion anew from the first touched batch on.  Errors of any
+   tree on any batch follow from the stored test counts and predictions, so no
+   other batch is learned again, and the replay ends where the champion is the
+   one that was stored before.
+
+All tables are ``EpochTable``s: a micro-batch that runs again replaces its own
+rows.  The driver only sees the ids of touched batches, the decisions of a
+stretch of batches, and the metrics that it prints.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from rulegrove.functions.batches import batch_id, batch_start
 from rulegrove.lineage import temporary_cuts
@@ -35,161 +32,163 @@ from rulegrove.operators.batch_learning import learn_groups
 from rulegrove.operators.bins import BinCatalog, bin_features
 from rulegrove.operators.cells import cell_class_counts
 from rulegrove.operators.examples import EXAMPLE_COLUMNS, build_examples, submission_features
-from rulegrove.operators.scoring import broadcast_if_small, cell_map, predict, rule_keys
-from rulegrove.plans.backfill import champion_table
+from rulegrove.operators.scoring import predict
+from rulegrove.plans.backfill import champion_decisions
 from rulegrove.sources.feed import SUBMISSION_COLUMNS, parse_lines
-from rulegrove.streaming.sinks import latest_batches, read_or_empty, write_epoch
-
-METRICS_SCHEMA = T.StructType([
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("batch_time", T.TimestampType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("n_lines", T.LongType()),
-    T.StructField("n_train", T.LongType()),
-    T.StructField("n_test", T.LongType()),
-    T.StructField("n_rules", T.LongType()),
-    T.StructField("error", T.DoubleType()),
-    T.StructField("champion_error", T.DoubleType()),
-    T.StructField("champion_id", T.LongType()),
-])
-
-# The metrics table as stored: one folder per epoch.
-METRICS_VERSIONS_SCHEMA = T.StructType([*METRICS_SCHEMA.fields, T.StructField("epoch", T.LongType())])
-
-
-@dataclass(frozen=True)
-class LearnerTables:
-    """Where the streaming learner keeps its tables."""
-    base: str
+from rulegrove.streaming.epochs import EpochTable, latest_batches
+from rulegrove.streaming.sinks import run_live
 
-    @property
-    def staged(self) -> str:
-        return f"{self.base}/staged"
+# Batches whose champion is decided together, and looked at by the driver.
+STRETCH = 256
 
-    @property
-    def examples(self) -> str:
-        return f"{self.base}/examples"
 
-    @property
-    def cells(self) -> str:
-        return f"{self.base}/cells"
+STAGED_COLUMNS = (
+    "line_id bigint, arrived_at timestamp, image_id bigint, unixtime bigint, rawtime string, title string, "
+    "number_words_title int, total_votes int, reddit_id string, subreddit string, score int, "
+    "number_of_comments int, username string, line string, batch_id bigint, outcome string")
 
-    @property
-    def scores(self) -> str:
-        return f"{self.base}/scores"
 
-    @property
-    def rules(self) -> str:
-        return f"{self.base}/rules"
+def staging_table(path: str) -> EpochTable:
+    """Every row of the feed with its outcome: ``valid``, or the reason of its rejection."""
+    return EpochTable(path, T.StructType.fromDDL(STAGED_COLUMNS), sort_by=["batch_id"])
 
-    @property
-    def metrics(self) -> str:
-        return f"{self.base}/metrics"
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.base}/checkpoint"
+def stage_lines(lines: DataFrame, staged: EpochTable, epoch_id: int) -> DataFrame:
+    """Parse a micro-batch and stage every row with its outcome."""
+    parsed = parse_lines(lines).withColumn("batch_id", batch_id(F.col("arrived_at")))
+    return staged.write(parsed.select(*SUBMISSION_COLUMNS, "line", "batch_id",
+                                      F.coalesce("reason", F.lit("valid")).alias("outcome")), epoch_id)
 
 
-def stage_lines(lines: DataFrame, staged_path: str, epoch_id: int) -> None:
-    """Parse a micro-batch and stage every row, with its outcome, below ``epoch=<id>``.
+class LearnerTables:
+    """What the streaming learner stores below ``base``; all but ``staged`` hold each batch's newest rows."""
+
+    def __init__(self, base: str, catalog: BinCatalog):
+        codes = ", ".join(f"c_{f.name} int" for f in catalog.features)
+        bins = ", ".join(f"{f.bin_column} int" for f in catalog.features)
+
+        def per_batch(name: str, columns: str) -> EpochTable:
+            return EpochTable(f"{base}/{name}", T.StructType.fromDDL(f"batch_id bigint, {columns}"), latest_batches)
+
+        self.checkpoint = f"{base}/checkpoint"
+        self.staged = staging_table(f"{base}/staged")
+        self.examples = per_batch("examples", (
+            "image_id bigint, number_words_title int, attention int, rating int, engagement int, "
+            "unixtime bigint, n_posts bigint, label int"))
+        self.cells = per_batch("cells", f"{bins}, n0 bigint, n1 bigint")
+        self.scores = per_batch("scores", "image_id bigint, prediction int, is_fallback boolean, label int")
+        self.rules = per_batch("rules", (
+            "path array<struct<feature:string,bin_idx:int>>, depth int, n0 bigint, n1 bigint, entropy double, label int"))
+        self.test_counts = per_batch("test_counts", f"{codes}, n0 bigint, n1 bigint")
+        self.maps = per_batch("maps", f"{codes}, prediction int, is_fallback boolean")
+        self.metrics = per_batch("metrics", (
+            "batch_time timestamp, status string, n_lines bigint, n_train bigint, n_test bigint, n_rules bigint, "
+            "error double"))
+        self.decisions = per_batch("decisions", "champion_error double, champion_id bigint")
+
+
+def batch_examples_from_rows(valid: DataFrame, ties: Sequence[str] = ("post_seq",)) -> DataFrame:
+    """One labelled example per (batch, image) from valid staged rows."""
+    return build_examples(submission_features(valid, keep=("batch_id",)), ["batch_id"], ties=ties)
 
-    Rows are sorted by batch within the epoch's files, so that later reads of
-    a few batches skip the other files and row groups by their statistics.
-    """
-    parsed = parse_lines(lines).withColumn("batch_id", batch_id(F.col("arrived_at")))
-    staged = parsed.select(*SUBMISSION_COLUMNS, "line", "batch_id",
-                           F.coalesce("reason", F.lit("valid")).alias("outcome"))
-    write_epoch(staged.sortWithinPartitions("batch_id"), staged_path, epoch_id)
 
+def start_learner(lines: DataFrame, tables: LearnerTables, catalog: BinCatalog, every: str = "240 seconds",
+                  **options) -> StreamingQuery:
+    """Learn from any stream of feed lines until the returned query is stopped.
 
-def batch_examples_from_rows(valid: DataFrame) -> DataFrame:
-    """One labelled example per (batch, image) from valid staged rows."""
-    return build_examples(submission_features(valid, keep=("batch_id",)), ["batch_id"])
+    ``lines`` has line_id, arrived_at and line (``sinks.arriving_now`` makes them of plain
+    text).  Each batch's metrics, champion and rules can be read from
+    ``tables`` as soon as it is learned; a query started again over the same
+    tables goes on where the last one ended.
+    """
+    return run_live(lines, tables.checkpoint, LearnerHandler(tables, catalog, **options), every)
 
 
 class LearnerHandler:
-    """The ``foreachBatch`` function of the streaming learner."""
+    """The ``foreachBatch`` function of the streaming learner.
+
+    ``scoring_map`` holds the predictions of a stored model that scores every
+    batch.  ``ties`` decides between an image's oldest lines of one time: the
+    last line by default, the features where lines have no ids.
+    """
 
-    def __init__(self, tables: LearnerTables, catalog: BinCatalog, scoring_map: DataFrame | None):
-        self.tables = tables
-        self.catalog = catalog
-        self.scoring_map = scoring_map
+    def __init__(self, tables: LearnerTables, catalog: BinCatalog, scoring_map: DataFrame | None = None,
+                 ties: Sequence[str] = ("post_seq",)):
+        self.tables, self.catalog, self.scoring_map, self.ties = tables, catalog, scoring_map, ties
 
     def __call__(self, lines: DataFrame, epoch_id: int) -> None:
         spark = lines.sparkSession
-        stage_lines(lines, self.tables.staged, epoch_id)
-        first = spark.read.parquet(f"{self.tables.staged}/epoch={epoch_id}").agg(F.min("batch_id")).first()[0]
-        if first is None:
+        new = stage_lines(lines, self.tables.staged, epoch_id)
+        # One number for each 240-second batch with new lines.
+        touched = sorted(r[0] for r in new.select("batch_id").where("batch_id is not null").distinct().collect())
+        if not touched:
             return
-        # Later batches that are stored already are decided again: their champion
-        # depends on this micro-batch.  A feed in order of arrival has none.
-        rows = (spark.read.parquet(self.tables.staged)
-                .where((F.col("epoch") <= epoch_id) & (F.col("batch_id") >= F.lit(first))).drop("epoch"))
+        batches = spark.createDataFrame([(b,) for b in touched], "batch_id bigint")
+        rows = (self.tables.staged.read(spark, upto=epoch_id).drop("epoch")
+                .where(F.col("batch_id").between(touched[0], touched[-1])).join(F.broadcast(batches), "batch_id"))
         with temporary_cuts(spark):
-            self.learn(spark, rows, first, epoch_id)
-
-    def prior_champion(self, spark: SparkSession, before: int):
-        """(champion batch id, its cell map) as of the last stored batch before ``before``.
-
-        Decisions are stored per batch in the metrics table and trees per
-        batch in the rules table, so a batch rebuilt because its lines
-        straddled two micro-batches is decided again from exactly the
-        champion that preceded it.
-        """
-        stored = read_or_empty(spark, self.tables.metrics, METRICS_VERSIONS_SCHEMA)
-        earlier = latest_batches(stored).where(
-            (F.col("batch_id") < F.lit(before)) & F.col("champion_id").isNotNull())
-        champion = earlier.agg(F.max_by("champion_id", "batch_id")).collect()[0][0]
-        if champion is None:
-            return None, None
-        rules = latest_batches(spark.read.parquet(self.tables.rules)).where(
-            F.col("batch_id") == F.lit(champion))
-        cmap = cell_map(rule_keys(rules, self.catalog), self.catalog, ["batch_id"])
-        return champion, cmap
-
-    def learn(self, spark: SparkSession, rows: DataFrame, first: int, epoch_id: int) -> None:
-        """Rebuild every output of the batches from ``first`` on from their staged rows."""
-        cat = self.catalog
+            self.learn(rows, epoch_id)
+            self.decide(spark, touched, epoch_id)
+
+    def learn(self, rows: DataFrame, epoch_id: int) -> None:
+        """Write every output of the batches in ``rows``, which holds all their staged rows."""
+        cat, tables = self.catalog, self.tables
         valid = rows.where(F.col("outcome") == "valid")
-        write_epoch(batch_examples_from_rows(valid).select("batch_id", *EXAMPLE_COLUMNS),
-                    self.tables.examples, epoch_id)
-        examples = spark.read.parquet(f"{self.tables.examples}/epoch={epoch_id}")
+        examples = tables.examples.write(
+            batch_examples_from_rows(valid, self.ties).select("batch_id", *EXAMPLE_COLUMNS), epoch_id)
         binned = bin_features(examples, cat)
-        write_epoch(cell_class_counts(binned, cat, ["batch_id"]), self.tables.cells, epoch_id)
+        tables.cells.write(cell_class_counts(binned, cat, ["batch_id"]), epoch_id)
         if self.scoring_map is not None:
-            # One model: the map has at most one row per cell code.
-            scored = predict(binned.select("batch_id", "image_id", "label", *cat.bin_columns()),
-                             broadcast_if_small(self.scoring_map, 1, cat), cat)
-            write_epoch(scored.select("batch_id", "image_id", "prediction", "is_fallback", "label"),
-                        self.tables.scores, epoch_id)
+            tables.scores.write(predict(binned.select("batch_id", "image_id", "label", *cat.bin_columns()),
+                                        self.scoring_map, cat, n_models=1), epoch_id)
 
         run = learn_groups(examples, cat, ["batch_id"])
-        write_epoch(run.tree.leaves.select(
-            "batch_id", "path", "depth", "n0", "n1", "entropy", "label"), self.tables.rules,
-            epoch_id)
-
-        prior_id, prior_map = self.prior_champion(spark, first)
-        decisions = champion_table(run, cat, prior=prior_id, prior_map=prior_map)
-
+        tables.rules.write(run.tree.leaves, epoch_id)
+        tables.test_counts.write(run.counts.where(~F.col("is_train")), epoch_id)
+        tables.maps.write(run.cmap, epoch_id)
         n_lines = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_lines"))
-        ok = run.metrics.join(decisions.drop("error"), "batch_id")
-        per_batch = n_lines.join(ok, "batch_id", "left")
-        order = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-        carried = F.coalesce(F.max("champion_batch_id").over(order),
-                             F.lit(prior_id).cast("bigint"))
-        is_ok = F.col("n_examples").isNotNull()
-        metrics = per_batch.select(
-            "batch_id", batch_start(F.col("batch_id")).alias("batch_time"),
-            F.when(is_ok, F.lit("ok")).otherwise(F.lit("no_valid_rows")).alias("status"),
-            F.col("n_lines").cast("bigint").alias("n_lines"),
-            F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
-            F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
-            F.coalesce("n_rules", F.lit(0)).cast("bigint").alias("n_rules"),
-            F.when(is_ok, F.col("error")).alias("error"),
-            F.when(is_ok, F.col("champion_error")).alias("champion_error"),
-            carried.cast("bigint").alias("champion_id"))
-        write_epoch(metrics, self.tables.metrics, epoch_id)
-        written = spark.read.parquet(f"{self.tables.metrics}/epoch={epoch_id}")
+        learned = F.col("n_examples").isNotNull()
+        written = tables.metrics.write(
+            n_lines.join(run.metrics, "batch_id", "left").select(
+                "batch_id", batch_start(F.col("batch_id")).alias("batch_time"),
+                F.when(learned, F.lit("ok")).otherwise(F.lit("no_valid_rows")).alias("status"), "n_lines",
+                *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_train", "n_test", "n_rules")],
+                F.when(learned, F.col("error")).alias("error")), epoch_id)
         for r in written.orderBy("batch_id").select("batch_id", "status", "error").collect():
             print(f"batch {r['batch_id']} {r['status']} error={r['error']}")
+
+    def decide(self, spark: SparkSession, touched: list[int], epoch_id: int) -> None:
+        """Write the champion decisions that the touched batches change, stretch by stretch."""
+        tables = self.tables
+        stored = tables.decisions.read(spark, upto=epoch_id - 1)
+        sizes = tables.metrics.read(spark, upto=epoch_id).where("status = 'ok'").select("batch_id", "n_test")
+        tests, maps = tables.test_counts.read(spark, upto=epoch_id), tables.maps.read(spark, upto=epoch_id)
+        decided: list[tuple] = []
+        at: int | None = touched[0]
+        while at is not None:
+            part = sizes.where(F.col("batch_id") >= at).orderBy("batch_id").limit(STRETCH)
+            ids = [r[0] for r in part.select("batch_id").collect()]
+            if not ids:
+                break
+            # The newest decision before: one just made, or a stored one that still holds.
+            known = stored.where(F.col("batch_id") < at).agg(F.max(F.struct("batch_id", "champion_id"))).first()[0]
+            if decided and (known is None or decided[-1][0] >= known[0]):
+                prior = decided[-1][2]
+            else:
+                prior = known[1] if known else None
+            inside = F.col("batch_id").between(ids[0], ids[-1])
+            found = champion_decisions(tests.where(inside), part, maps.where(inside | (F.col("batch_id") == F.lit(prior))),
+                                       self.catalog, prior=prior)
+            before = dict(stored.where(inside).select("batch_id", "champion_id").collect())
+            new = {r["batch_id"]: (r["batch_id"], r["champion_error"], r["champion_batch_id"]) for r in found.collect()}
+            for b in ids:
+                decided.append(new[b])
+                champion = new[b][2]
+                if before.get(b) == champion and champion not in touched:
+                    # From here to the next touched batch, all decisions stay as they are.
+                    at = next((t for t in touched if t > b), None)
+                    break
+            else:
+                at = ids[-1] + 1 if len(ids) == STRETCH else None
+        tables.decisions.write(spark.createDataFrame(
+            decided, "batch_id bigint, champion_error double, champion_id bigint"), epoch_id)

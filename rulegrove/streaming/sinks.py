@@ -1,19 +1,12 @@
-"""Streaming sources and exactly-once sinks built on files.
-
-``foreachBatch`` may run a micro-batch again after a failure.  Every sink here
-writes a micro-batch to a location keyed by its epoch id and replaces that
-location on a rerun, so a replayed epoch rewrites the same rows instead of
-adding them twice; the query's checkpoint decides which epochs are done.
-"""
+"""Streaming sources, and running a stream to the end of its input or until it is stopped."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from rulegrove.sources.tables import FEED_LINES_SCHEMA, table_path
 
@@ -51,39 +44,16 @@ def run_to_end(stream: DataFrame, checkpoint: str, handler: Callable | None = No
         raise query.exception()
 
 
-def write_epoch(df: DataFrame, path: str, epoch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch below ``path/epoch=<id>``, replacing an earlier attempt."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/epoch={epoch_id}")
-
-
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table written by a sink, or an empty frame before the first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def latest_per_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The newest version of each key in an epoch-keyed change log.
-
-    Update-mode aggregations emit the full current value of every key they
-    change, so the row of the largest epoch is the key's current value.
-    """
-    values = [c for c in changes.columns if c not in (*keys, "epoch")]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("epoch")).alias("v"))
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def run_live(stream: DataFrame, checkpoint: str, handler: Callable, every: str = "240 seconds") -> StreamingQuery:
+    """Start a query that hands over what has arrived ``every`` interval, until it is stopped."""
+    return (stream.writeStream.option("checkpointLocation", checkpoint)
+            .trigger(processingTime=every).foreachBatch(handler).start())
 
 
-def latest_batches(versions: DataFrame, group: str = "batch_id") -> DataFrame:
-    """Rows of each batch from the newest epoch that wrote the batch.
+def arriving_now(text: DataFrame) -> DataFrame:
+    """Feed lines of any stream of text lines (column ``value``), arriving when their micro-batch starts.
 
-    Outputs rebuilt per batch are written whole into the epoch that touched
-    the batch; a later epoch touching it again supersedes the earlier rows.
+    A micro-batch that runs again keeps its time, so its lines stay in their batch.
     """
-    newest = versions.groupBy(group).agg(F.max("epoch").alias("epoch"))
-    return versions.join(newest, [group, "epoch"]).drop("epoch")
+    return text.select(F.lit(None).cast("bigint").alias("line_id"), F.current_timestamp().alias("arrived_at"),
+                       F.col("value").alias("line"))
