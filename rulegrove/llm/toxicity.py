@@ -1,195 +1,171 @@
 """Toxicity scores from two Kneser-Ney language models.
 
-One bigram model is learned from texts marked toxic, one from ordinary ones.
-A text's score compares its log-likelihood under both, divided by its length.
-Each model interpolates its discounted bigrams with its own words, and those
-with the counts of both classes together, which speak for neither side.  A
-class keeps of a count what exceeds its share of the shared counts, if chance
-hardly explains it; the limit for that is the same for classes of any size.
+One model is learned from texts marked toxic, one from ordinary ones, and a
+text's score compares its log-likelihood under both, divided by its length.
+
+As in the lower orders of Kneser-Ney smoothing, a word counts once for each
+different pair of words that it follows, so repeats and copies add nothing.  Each
+class takes a constant discount off every count.  What all discounts together
+take off a word is its shared backoff count, and both classes spread the same
+part of their probability by those counts.  A rare word is nearly all backoff,
+which speaks for neither side; the more often a class uses a word beyond the
+discount, the more it counts.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded, unit_hash
 
 WORD = re.compile(r"[^\W\d_]+")
-DISCOUNT = 0.75
-# Least evidence that a class says something more often than its share, in natural
-# logarithms of the chance (4 uses of 4 at a share of a tenth, 13 of 13 at a half).
-LEAST_EVIDENCE = 9.0
-# How many times as often as the other class, both taken as equally large, it must say it.
-TIMES_AS_OFTEN = 4.0
-# Words seen in fewer training texts are treated as one.
-LEAST_TEXTS = 3
+CLASSES = ("ordinary", "toxic")
+# Taken off every count of the smaller class.
+DISCOUNT = 3.0
 # Share of the training texts that set the scale of the scores, by counts of the others.
 CALIBRATION = 0.3
 # The scale is fitted to how many texts have each evidence, in steps of this size.
 EVIDENCE_STEP = 1e-3
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Log-likelihood ratios (toxic over ordinary) of a bounded vocabulary, and the scale of the scores.
+def word_hashes(text: str | None) -> np.ndarray:
+    """32-bit hashes of a text's words, in order."""
+    found = WORD.findall((text or "").lower())
+    return np.fromiter((zlib.crc32(w.encode("utf-8", "replace")) for w in found), np.int64, len(found))
 
-    A word's number is its place in ``words`` plus one; 0 stands for all
-    others.  A known bigram has its own ratio in ``pair_ratio``; another one
-    has ``leave`` of its first word plus ``enter`` of its second.  ``neutral``
-    is the ratio of a word that neither class has as its own.
-    """
 
-    words: dict[str, int]
-    enter: np.ndarray
-    leave: np.ndarray
-    pairs: np.ndarray
-    pair_ratio: np.ndarray
-    neutral: float = 0.0
-    slope: float = 1.0
-    offset: float = 0.0
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Log-likelihood ratios (toxic over ordinary) of the words that either class uses beyond its
+    discount, by ascending hash, and the scale of the scores.  All other words have the ratio 0."""
 
-    def numbers(self, text: str | None) -> np.ndarray:
-        found = WORD.findall((text or "").lower())
-        return np.fromiter(map(self.words.get, found, [0] * len(found)), np.int64, len(found))
+    words: np.ndarray = field(default_factory=lambda: np.array([-1]))
+    ratios: np.ndarray = field(default_factory=lambda: np.zeros(1))
+    slope: float = 0.0
+    offset: float = -1.0
 
     def evidence(self, text: str | None) -> float:
-        """Mean log-likelihood ratio of a word; the neutral one for a text without words."""
-        ids = self.numbers(text)
-        if not len(ids):
-            return self.neutral
-        before = np.concatenate(([0], ids[:-1]))
-        keys = before * len(self.enter) + ids
-        at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
-        known = self.pairs[at] == keys
-        return float(np.where(known, self.pair_ratio[at], self.leave[before] + self.enter[ids]).mean())
+        """Mean log-likelihood ratio of a word; 0 for a text without words."""
+        own = word_hashes(text)
+        if not len(own):
+            return 0.0
+        at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
+        return float(np.where(self.words[at] == own, self.ratios[at], 0.0).mean())
 
     def score(self, texts: pd.Series) -> np.ndarray:
         x = np.array([self.evidence(t) for t in texts], dtype=float)
         return 1 / (1 + np.exp(-np.clip(self.slope * x + self.offset, -50, 50)))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_words: int = 500_000,
-                 max_pairs: int = 400_000, seed: int = 7) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 50_000, discount: float = DISCOUNT,
+                 seed: int = 7) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks 1 or 0.
 
-    All labelled texts are counted; ``max_words`` and ``max_pairs`` bound the
-    model's tables, the most frequent first.
-    Rows without a label or id are left out.  Without any text of one class
-    the model finds every text ordinary to the same degree.
+    At most about ``most_texts`` labelled texts of each class are learned from,
+    chosen by a hash of their ids, which bounds the model's size; all their
+    words count.  Rows without a label or id are left out.  Without texts of
+    both classes the model finds every text ordinary to the same degree.
     """
     spark = docs.sparkSession
     marked = (labels.where("toxic in (0, 1) and doc_id is not null")
               .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     with temporary_cuts(spark):
-        texts = cut_lineage(docs.select("doc_id", "text").join(marked, "doc_id")
-                            .withColumn("calibrate", unit_hash(seed + 1, F.col("doc_id")) < CALIBRATION))
-        common = (texts.mapInPandas(_distinct_words, "word string").groupBy("word").count()
-                  .where(F.col("count") >= LEAST_TEXTS).orderBy(F.desc("count"), "word").limit(max_words))
-        words = {r[0]: i + 1 for i, r in enumerate(common.collect())}
-        counts = cut_lineage(_pair_counts(texts, words))
+        known = cut_lineage(docs.select("doc_id").join(marked, "doc_id").distinct())
+        sizes = dict(known.groupBy("toxic").count().collect())
+        if len(sizes) < 2:
+            return ToxicityModel()
+        part = {c: min(1.0, most_texts / n) for c, n in sizes.items()}
+        chosen = known.where(unit_hash(seed, F.col("doc_id")) < F.when(F.col("toxic") == 1, part[1]).otherwise(part[0]))
+        texts = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn(
+            "calibrate", unit_hash(seed + 1, F.col("doc_id")) < CALIBRATION)
+        counts = cut_lineage(_counts(texts))
         # The scale is set on texts that the counts don't hold; then all are counted.
-        learned = counts.select("before", "word", *[F.col(f"{c}_learned").alias(c) for c in ("ordinary", "toxic")])
-        scaled = _calibrated(_ratios(learned.where("ordinary + toxic > 0"), words, max_pairs), texts.where("calibrate"))
-        return replace(_ratios(counts, words, max_pairs), slope=scaled.slope, offset=scaled.offset)
-
+        learned = counts.select("word", *[F.col(f"{c}_learned").alias(c) for c in CLASSES])
+        scaled = _calibrated(_ratios(learned, discount), texts.where("calibrate"), part)
+        return replace(_ratios(counts, discount), slope=scaled.slope, offset=scaled.offset)
 
-def _distinct_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for text in batch["text"]:
-            if found := set(WORD.findall((text or "").lower())):
-                yield pd.DataFrame({"word": sorted(found)})
 
+def _uses(text: str | None) -> np.ndarray:
+    """Every word's hash, below 32 bits that stand for the two words before it."""
+    own = word_hashes(text).astype(np.uint64)
+    one, two = (np.concatenate((np.zeros(k, np.uint64), own))[:len(own)] for k in (1, 2))
+    before = (one * np.uint64(0x9E3779B1) + two * np.uint64(0x85EBCA77)) >> np.uint64(7)
+    return (before << np.uint64(32) | own).view(np.int64)
 
-def _pair_counts(texts: DataFrame, words: dict[str, int]) -> DataFrame:
-    """In how many texts each pair of words follows one another, by class, and in how many not kept to calibrate."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        nothing = np.zeros(0)
-        model = ToxicityModel(shared.value, nothing, nothing, nothing, nothing)
+def _counts(texts: DataFrame) -> DataFrame:
+    """How many different pairs of words each word follows in each class, and in texts not kept to calibrate."""
+    def uses_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for toxic, kept, text in zip(batch["toxic"], batch["calibrate"], batch["text"]):
-                ids, size = model.numbers(text), len(shared.value) + 1
-                if len(ids):
-                    pairs = np.unique(np.concatenate(([0], ids[:-1])) * size + ids)
-                    yield pd.DataFrame({"before": pairs // size, "word": pairs % size,
-                                        "ordinary": 1 - toxic, "toxic": toxic,
-                                        "ordinary_learned": (1 - toxic) * (not kept), "toxic_learned": toxic * (not kept)})
-
-    figures = ("ordinary", "toxic", "ordinary_learned", "toxic_learned")
-    pairs = texts.mapInPandas(count, ", ".join(f"{c} long" for c in ("before", "word", *figures)))
-    return pairs.groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in figures])
-
-
-def _ratios(counts: DataFrame, words: dict[str, int], max_pairs: int) -> ToxicityModel:
-    """Turn counts into log-likelihood ratios; tables of the vocabulary's size reach the driver."""
-    classes, size = ("ordinary", "toxic"), len(words) + 1
-
-    def table(by: str, *figures: Column) -> dict[str, np.ndarray]:
-        found = counts.groupBy(by).agg(*figures).toPandas()
-        out = {c: np.zeros(size) for c in classes}
-        for c in classes:
-            out[c][found[by].to_numpy(dtype=np.int64)] = found[c]
-        return out
-
-    # A word counts once for each word it follows in a class, however often it is repeated.
-    continued = table("word", *[F.sum((F.col(c) > 0).cast("long")).alias(c) for c in classes])
-    contexts = table("before", *[F.sum(c).alias(c) for c in classes])
-    frequent = (counts.where(F.col("ordinary") + F.col("toxic") >= LEAST_TEXTS)
-                .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "before", "word").limit(max_pairs).toPandas())
-    before, word, *seen = (frequent[c].to_numpy(dtype=np.int64) for c in ("before", "word", *classes))
-
-    together = continued["ordinary"] + continued["toxic"]
-    shared = (together + 1) / (together.sum() + size)
-    context_total = np.maximum(contexts["ordinary"] + contexts["toxic"], 1)
-    word_p, rest, keep, pair_p = {}, {}, {}, {}
-    for c, n in zip(classes, seen):
-        total = max(continued[c].sum(), 1.0)
-        own = clearly_more(continued[c], together, total / max(together.sum(), total))
-        rest[c] = max(1 - own.sum() / total, 1e-6)
-        word_p[c] = own / total + rest[c] * shared
-        n_before = np.maximum(contexts[c], 1)
-        pair_own = clearly_more(n, seen[0] + seen[1], (contexts[c] / context_total)[before])
-        keep[c] = np.maximum(1 - np.bincount(before, pair_own, size) / n_before, 1e-6)
-        pair_p[c] = pair_own / n_before[before] + keep[c][before] * word_p[c][word]
-    keys = before * size + word
-    order = np.argsort(keys)
-    ratio = np.log(pair_p["toxic"]) - np.log(pair_p["ordinary"])
-    return ToxicityModel(
-        words, np.log(word_p["toxic"]) - np.log(word_p["ordinary"]),
-        np.log(keep["toxic"]) - np.log(keep["ordinary"]),
-        np.append(keys[order], np.iinfo(np.int64).max), np.append(ratio[order], 0.0),
-        float(np.log(rest["toxic"] / rest["ordinary"])))
-
-
-def clearly_more(count: np.ndarray, both: np.ndarray, share: np.ndarray | float) -> np.ndarray:
-    """What exceeds a class's share of the counts of both, where chance hardly explains it."""
-    share = np.clip(share, 1e-9, 1 - 1e-9)
-    part = np.clip(count / np.maximum(both, 1), 1e-12, 1 - 1e-12)
-    # Chernoff's bound of the chance to see so large a part.
-    evidence = both * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
-    clear = (part * (1 - share) >= TIMES_AS_OFTEN * share * (1 - part)) & (evidence >= LEAST_EVIDENCE)
-    return np.where(clear, np.maximum(count - both * share - DISCOUNT, 0), 0)
-
-
-def _calibrated(model: ToxicityModel, texts: DataFrame) -> ToxicityModel:
-    """Set slope and offset by logistic regression on texts that the counts don't hold."""
+            for (toxic, kept), rows in batch.groupby(["toxic", "calibrate"]):
+                uses = np.unique(np.concatenate([_uses(text) for text in rows["text"]]))
+                yield pd.DataFrame({"use": uses, "toxic": toxic, "learned": int(not kept)})
+
+    different = (texts.select("text", "toxic", "calibrate").mapInPandas(uses_of, "use long, toxic int, learned int")
+                 .groupBy("use", "toxic").agg(F.max("learned").alias("learned")))
+    figures = [F.sum(x).alias(name) for c, name in enumerate(CLASSES) for x, name in (
+        ((F.col("toxic") == c).cast("long"), name), (F.when(F.col("toxic") == c, F.col("learned")).otherwise(0), f"{name}_learned"))]
+    return different.groupBy(F.col("use").bitwiseAND(0xFFFFFFFF).alias("word")).agg(*figures)
+
+
+def _ratios(counts: DataFrame, discount: float) -> ToxicityModel:
+    """Turn counts into log-likelihood ratios; only words that have one reach the driver."""
+    spread = [counts.where(F.col(c) > 0).groupBy(F.col(c).alias("n")).count().toPandas().to_numpy(dtype=float) for c in CLASSES]
+    if not all(map(len, spread)):
+        return ToxicityModel()
+    discounts = equal_backoff(spread, discount)
+    total = [float((n * times).sum()) for n, times in (s.T for s in spread)]
+    taken = sum((F.least(F.col(c), F.lit(d)) / t for c, d, t in zip(CLASSES, discounts, total)), F.lit(0.0))
+    # Each class gives its backoff share to words in proportion to what was taken off them.
+    p = [F.greatest(F.col(c) - d, F.lit(0.0)) / t + taken / 2 for c, d, t in zip(CLASSES, discounts, total)]
+    found = (counts.where((F.col("ordinary") > discounts[0]) | (F.col("toxic") > discounts[1]))
+             .select("word", F.log(p[1] / p[0]).alias("ratio")).toPandas().sort_values("word"))
+    if not len(found):
+        return ToxicityModel()
+    return ToxicityModel(found["word"].to_numpy(), found["ratio"].to_numpy())
+
+
+def equal_backoff(spread: list[np.ndarray], discount: float) -> list[float]:
+    """A discount for each class, none below ``discount``, that leave both the same share of backoff.
+
+    ``spread`` holds rows of (count, words with that count).
+    """
+    def share(rows: np.ndarray, d: float) -> float:
+        return float((np.minimum(rows[:, 0], d) * rows[:, 1]).sum() / (rows[:, 0] * rows[:, 1]).sum())
+
+    aim, found = max(share(rows, discount) for rows in spread), []
+    for rows in spread:
+        low, high = discount, max(discount, float(rows[:, 0].max()))
+        for _ in range(60):
+            middle = (low + high) / 2
+            low, high = (middle, high) if share(rows, middle) < aim else (low, middle)
+        found.append(high)
+    return found
+
+
+def _calibrated(model: ToxicityModel, texts: DataFrame, part: dict[int, float]) -> ToxicityModel:
+    """Set slope and offset by logistic regression on texts that the counts don't hold.
+
+    ``part`` is the share of each class's texts that were chosen.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"x": [shared.value.evidence(t) for t in batch["text"]], "toxic": batch["toxic"]})
 
-    found = (texts.mapInPandas(measure, "x double, toxic int")
+    found = (texts.select("text", "toxic").mapInPandas(measure, "x double, toxic int")
              .groupBy((F.round(F.col("x") / EVIDENCE_STEP) * EVIDENCE_STEP).alias("x"), "toxic").count().toPandas())
-    slope, offset = fit_logistic(*(found[c].to_numpy(dtype=float) for c in ("x", "toxic", "count")))
+    times = found["count"] / found["toxic"].map(part)
+    slope, offset = fit_logistic(found["x"].to_numpy(float), found["toxic"].to_numpy(float), times.to_numpy(float))
     return replace(model, slope=slope, offset=offset)
 
 
