@@ -1,16 +1,22 @@
 """Finding secrets in texts: known forms, and strings that pass for random.
 
 Known forms (assignments to a password or key, access ids, long hexadecimal
-strings) are found by pattern.  Other long tokens go through a battery of
-randomness tests for the encoding they seem to be in: uniform use of the
-alphabet (chi-squared), runs above and below its middle, and correlation of
-neighbours.  A token that passes is still reported only if an ordinary word or
-path of its length would hardly look like it; those chances are controlled
-over the whole corpus by the Benjamini-Hochberg procedure.
+strings) are found by pattern.  Every other long token goes through a battery
+of randomness tests for the encoding it seems to be in: uniform use of the
+alphabet (chi-squared), runs, and correlation of neighbours.
+
+What passes may still be an ordinary word, path or number.  So each test also
+tells how much likelier random characters are to give what it looks at than
+ordinary text: the letters used, the runs of one kind of character, and how
+vowels and consonants follow each other.  The product of these ratios bounds
+the chance that ordinary text looks so random; it falls with a token's length,
+and is controlled over the whole corpus by the Benjamini-Hochberg procedure.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -21,20 +27,26 @@ TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 KINDS = ("assign", "access", "hex", "random")
 
 # Alphabets of the encodings a token may be in, the narrowest first.
+DIGITS, LOWER = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+UPPER = LOWER.upper()
+CHARACTERS = DIGITS + LOWER + UPPER + "+/-_"
 ALPHABETS = (
-    (r"[0-9]+", "0123456789"),
-    (r"[0-9a-f]+", "0123456789abcdef"),
-    (r"[0-9A-F]+", "0123456789ABCDEF"),
-    (r"[A-Z2-7]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    (r"[a-z]+", "abcdefghijklmnopqrstuvwxyz"),
-    (r"[A-Za-z0-9+/]+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
-    (r".+", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_+/"),
+    (r"[0-9]+", DIGITS), (r"[0-9a-f]+", DIGITS + LOWER[:6]), (r"[0-9A-F]+", DIGITS + UPPER[:6]),
+    (r"[a-z]+", LOWER), (r"[A-Z]+", UPPER), (r"[A-Z2-7]+", UPPER + "234567"),
+    (r"[0-9a-z]+", DIGITS + LOWER), (r"[0-9A-Z]+", DIGITS + UPPER), (r"[A-Za-z]+", LOWER + UPPER),
+    (r"[A-Za-z0-9]+", DIGITS + LOWER + UPPER), (r"[A-Za-z0-9+/]+", DIGITS + LOWER + UPPER + "+/"), (r".+", CHARACTERS),
 )
 # Standard deviations from its mean within which each test of randomness must lie.
 PASS_WITHIN = 4.0
-# Share of neighbours in ordinary words and paths that differ in kind (lower
-# case, upper case, digit, other).
-KIND_CHANGE = 0.1
+# Ordinary text: percent of each letter from a to z in English.
+LETTERS = (8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 0.98, 2.4, 0.15, 2.0, 0.07)
+VOWELS = "aeiouy"
+# In words, paths and names: chances that a small letter, capital, digit or other
+# character follows each of these, and starts a token; and that a vowel follows a
+# consonant, a vowel or no letter.
+FOLLOWS = ((0.90, 0.03, 0.03, 0.04), (0.25, 0.70, 0.02, 0.03), (0.03, 0.02, 0.90, 0.05), (0.60, 0.15, 0.15, 0.10))
+STARTS = (0.6, 0.2, 0.1, 0.1)
+VOWEL_AFTER = (0.55, 0.15, 0.42)
 # Evidence is counted in steps of a tenth of a decimal digit, up to 60 digits.
 EVIDENCE_STEPS, MOST_EVIDENCE = 10, 600
 
@@ -113,19 +125,18 @@ def _matches(text: Column, pattern: str, value_group: int = 0) -> Column:
 
 
 def random_tokens(text: Column) -> Column:
-    """Long tokens that pass the battery, as (start, end, evidence).
+    """All long tokens, as (start, end, evidence).
 
     ``evidence`` is minus the decimal logarithm, in steps of a tenth, of the
-    chance that ordinary text of that length looks as mixed as the token.
+    chance that ordinary text looks as random as the token; 0 for a token that
+    fails a test of randomness.
     """
-    tokens = F.filter(_matches(text, TOKEN), lambda t: t["value"].rlike("[0-9]") & t["value"].rlike("[A-Za-z]"))
-    return F.filter(F.transform(tokens, lambda t: F.struct(
-        t["start"].alias("start"), t["end"].alias("end"), _evidence(F.rtrim(t["value"], F.lit("="))).alias("evidence"))),
-        lambda t: t["evidence"] >= 0)
+    return F.transform(_matches(text, TOKEN), lambda t: F.struct(
+        t["start"].alias("start"), t["end"].alias("end"), _evidence(F.rtrim(t["value"], F.lit("="))).alias("evidence")))
 
 
 def _evidence(token: Column) -> Column:
-    """Evidence against ordinary text, or -1 for a token that fails a test of randomness."""
+    """Evidence against ordinary text, 0 for a token that fails a test of randomness."""
     alphabet = F.lit(ALPHABETS[-1][1])
     for pattern, letters in reversed(ALPHABETS[:-1]):
         alphabet = F.when(token.rlike(f"^{pattern}$"), F.lit(letters)).otherwise(alphabet)
@@ -135,8 +146,7 @@ def _evidence(token: Column) -> Column:
         F.length(token).cast("double").alias("n"), F.length(alphabet).cast("double").alias("k"),
         F.aggregate(F.array_distinct(chars), F.lit(0.0), lambda a, c: a + F.pow(
             F.length(token) - F.length(F.replace(token, c, F.lit(""))), F.lit(2.0))).alias("squares"),
-        F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(F.regexp_replace(
-            token, "[a-z]+", "a"), "[A-Z]+", "b"), "[0-9]+", "c"), "[+/_-]+", "d")).cast("double").alias("kinds"))
+        F.transform(chars, lambda c: F.position(c, F.lit(CHARACTERS)) - 1).alias("c"))
     return F.transform(F.array(facts), _judge)[0]
 
 
@@ -158,12 +168,41 @@ def _judge(f: Column) -> Column:
               / F.greatest(total(F.transform(v, lambda x: (x - middle) * (x - middle))), F.lit(1e-9)) * F.sqrt(n))
     passes = (F.abs(uniform) <= PASS_WITHIN) & (F.abs(runs_off) <= PASS_WITHIN) & (F.abs(serial) <= PASS_WITHIN)
 
-    # Ordinary text seldom changes between kinds of characters.  The chance of
-    # so many changes is bounded by the relative entropy (Chernoff's bound).
-    changed = F.least((f["kinds"] - 1) / (n - 1), F.lit(0.999))
-    surprise = changed * F.log(changed / KIND_CHANGE) + (1 - changed) * F.log((1 - changed) / (1 - KIND_CHANGE))
-    digits = F.when(changed > KIND_CHANGE, (n - 1) * surprise / F.log(F.lit(10.0))).otherwise(0.0)
-    return F.when(passes, F.least(F.floor(digits * EVIDENCE_STEPS), F.lit(MOST_EVIDENCE))).otherwise(-1).cast("int")
+    # What random characters are likelier to give than ordinary text, in decimal digits.
+    kinds, letters, starts, follows = (F.lit(x) for x in _ordinary_text())
+    kind = F.transform(f["c"], lambda c: F.get(kinds, c))
+    ordinary = (total(F.transform(f["c"], lambda c: F.get(letters, c))) + F.get(starts, F.get(kind, 0))
+                + total(F.zip_with(F.slice(kind, 1, F.size(kind) - 1), F.slice(kind, 2, F.size(kind)),
+                                   lambda a, b: F.get(follows, a * 6 + b))))
+    digits = F.greatest(-n * F.log10(k) - ordinary, F.lit(0.0))
+    return F.when(passes, F.least(F.floor(digits * EVIDENCE_STEPS), F.lit(MOST_EVIDENCE))).otherwise(0).cast("int")
+
+
+def _ordinary_text() -> tuple[list[int], list[float], list[float], list[float]]:
+    """Ordinary text as tables of decimal logarithms.
+
+    Every character of ``CHARACTERS`` has a kind (small vowel, small consonant,
+    capital vowel, capital consonant, digit, other) and a share among its kind;
+    then follow the chances of each kind at the start and after each kind.
+    """
+    vowels = sum(LETTERS[LOWER.index(v)] for v in VOWELS)
+    kinds, shares = [], []
+    for c in CHARACTERS:
+        if c.isalpha():
+            vowel = c.lower() in VOWELS
+            kinds.append(2 * c.isupper() + (not vowel))
+            shares.append(LETTERS[LOWER.index(c.lower())] / (vowels if vowel else sum(LETTERS) - vowels))
+        else:
+            kinds.append(4 if c in DIGITS else 5)
+            shares.append(1 / 10 if c in DIGITS else 1 / 4)
+
+    def next_kinds(group: tuple[float, ...], vowel: float) -> list[float]:
+        small, capital, digit, other = group
+        return [math.log10(p) for p in (small * vowel, small * (1 - vowel), capital * vowel, capital * (1 - vowel), digit, other)]
+
+    after = [(0, 1), (0, 0), (1, 1), (1, 0), (2, 2), (3, 2)]
+    return (kinds, [math.log10(p) for p in shares], next_kinds(STARTS, VOWEL_AFTER[2]),
+            [p for group, before in after for p in next_kinds(FOLLOWS[group], VOWEL_AFTER[before])])
 
 
 def _evidence_needed(tokens: DataFrame, false_discoveries: float) -> int:
