@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rulegrove.functions.batches import batch_id, batch_start
-from rulegrove.lineage import temporary_cuts
+from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.operators.batch_learning import learn_groups
 from rulegrove.operators.bins import BinCatalog, bin_features
 from rulegrove.operators.cells import cell_class_counts
@@ -39,7 +39,7 @@ from rulegrove.streaming.epochs import EpochTable, latest_batches
 from rulegrove.streaming.sinks import run_live
 
 # Batches whose champion is decided together, and looked at by the driver.
-STRETCH = 256
+STRETCH = 512
 
 
 STAGED_COLUMNS = (
@@ -166,8 +166,8 @@ class LearnerHandler:
         decided: list[tuple] = []
         at: int | None = touched[0]
         while at is not None:
-            part = sizes.where(F.col("batch_id") >= at).orderBy("batch_id").limit(STRETCH)
-            ids = [r[0] for r in part.select("batch_id").collect()]
+            part = cut_lineage(sizes.where(F.col("batch_id") >= at).orderBy("batch_id").limit(STRETCH))
+            ids = sorted(r[0] for r in part.select("batch_id").collect())
             if not ids:
                 break
             # The newest decision before: one just made, or a stored one that still holds.
@@ -177,8 +177,8 @@ class LearnerHandler:
             else:
                 prior = known[1] if known else None
             inside = F.col("batch_id").between(ids[0], ids[-1])
-            found = champion_decisions(tests.where(inside), part, maps.where(inside | (F.col("batch_id") == F.lit(prior))),
-                                       self.catalog, prior=prior)
+            trees = maps.where(inside | F.coalesce(F.col("batch_id") == F.lit(prior), F.lit(False)))
+            found = champion_decisions(cut_lineage(tests.where(inside)), part, cut_lineage(trees), self.catalog, prior=prior)
             before = dict(stored.where(inside).select("batch_id", "champion_id").collect())
             new = {r["batch_id"]: (r["batch_id"], r["champion_error"], r["champion_batch_id"]) for r in found.collect()}
             for b in ids:
