@@ -73,3 +73,48 @@ def mix_batches(batch_examples: DataFrame, history: DataFrame, k: int = REPOST_T
     mixed = with_running_total(batch_examples, history, count_col="n_posts")
     return (mixed.withColumn("n_posts", F.col("n_total")).drop("n_total")
             .withColumn("label", label_column(F.col("n_posts"), k)))
+
+
+def bounded_stays(per_day: DataFrame, days_kept: int) -> DataFrame:
+    """How each image fares in a history that forgets images not posted for ``days_kept`` days.
+
+    ``per_day``: image_id, day, n_posts, one row per image and day with posts.
+    Adds ``gap`` (days since the image's posts before; null for none),
+    ``n_stay`` (its posts since it last entered the history) and ``leaves``
+    (it isn't posted again before it is forgotten).
+    """
+    by_day = Window.partitionBy("image_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    followed = per_day.select(
+        "*", F.date_diff("day", F.lag("day").over(by_day)).alias("gap"),
+        F.coalesce(F.date_diff(F.lead("day").over(by_day), "day") > days_kept, F.lit(True)).alias("leaves"),
+        F.sum("n_posts").over(so_far).alias("_run"))
+    enters = F.col("gap").isNull() | (F.col("gap") > days_kept)
+    before = F.last(F.when(enters, F.col("_run") - F.col("n_posts")), ignorenulls=True).over(so_far)
+    return followed.withColumn("n_stay", F.col("_run") - before).drop("_run")
+
+
+def bounded_history_by_day(stays: DataFrame, days_kept: int) -> DataFrame:
+    """Daily figures of a bounded history from rows of :func:`bounded_stays`.
+
+    One row per calendar day from the first to the last: images posted, split
+    into new, known and missed ones (posted before, but forgotten by then),
+    images forgotten on the day, and images and posts in the history after it.
+    """
+    figures = ("n_images", "n_new", "n_known", "n_missed", "n_forgotten", "posts", "posts_forgotten")
+    posted = stays.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_images"), F.count_if(F.col("gap").isNull()).alias("n_new"),
+        F.count_if(F.col("gap") <= days_kept).alias("n_known"),
+        F.count_if(F.col("gap") > days_kept).alias("n_missed"), F.sum("n_posts").alias("posts"))
+    forgotten = stays.where("leaves").groupBy(F.date_add("day", days_kept).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_forgotten"), F.sum("n_stay").alias("posts_forgotten"))
+    days = (posted.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first IS NOT NULL")
+            .select(F.explode(F.sequence("first", "last")).alias("day")))
+    daily = (days.join(posted, "day", "left").join(forgotten, "day", "left")
+             .select("day", *[F.coalesce(f, F.lit(0)).cast("bigint").alias(f) for f in figures]))
+    # One row per calendar day.
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "day", *figures[:5],
+        F.sum(F.col("n_new") + F.col("n_missed") - F.col("n_forgotten")).over(so_far).alias("n_kept"),
+        F.sum(F.col("posts") - F.col("posts_forgotten")).over(so_far).alias("n_kept_posts"))

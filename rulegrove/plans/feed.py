@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rulegrove.defaults import TRAIN_PERCENT
 from rulegrove.functions.batches import batch_id, batch_start
+from rulegrove.functions.numbers import strict_int
+from rulegrove.lineage import cut_lineage
 from rulegrove.operators import examples as ex
 from rulegrove.plans.archive import TITLE_WORDS_SQL
 from rulegrove.session import job_dir
@@ -88,6 +90,31 @@ def feed_replays(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("n_received") >= 2))
 
 
+def sort_feed_by_date(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed line once, in order of posting time, also written as text files to replay.
+
+    Of a line that was sent again, the copy that arrived first counts.  Lines
+    without a readable time come last.  The text files lie in the job's folder
+    below ``lines``; read one after the other by name they give the order.
+    """
+    once = (read_feed_lines(spark, root).groupBy("line_id")
+            .agg(F.min_by("line", "arrived_at").alias("line")))
+    posted_at = strict_int(F.get(F.split("line", ",", -1), 1), "bigint")
+    ordered = once.withColumn("unixtime", posted_at).orderBy(F.asc_nulls_last("unixtime"), "line_id")
+    # The sort leaves sorted partitions that follow each other; the id holds
+    # the partition above its 33rd bit, and the row's place in it below.
+    placed = cut_lineage(ordered.withColumn("_id", F.monotonically_increasing_id())
+                         .withColumn("_part", F.shiftright("_id", 33)))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    in_part = F.col("_id") - F.shiftleft("_part", 33)
+    placed.orderBy("_id").select("line").write.mode("overwrite").text(
+        f"{job_dir(spark, 'sort_feed_by_date', root)}/lines")
+    return placed.join(F.broadcast(offsets), "_part").select(  # one row per partition
+        (F.col("_offset") + in_part + 1).alias("pos"), "line_id", "unixtime", "line")
+
+
 def micro_batches(spark: SparkSession, root: str) -> DataFrame:
     """Every 240-second batch from the first to the last arrival, empty ones included."""
     lines = read_feed_lines(spark, root).withColumn("batch_id", batch_id(F.col("arrived_at")))
@@ -235,3 +262,11 @@ SELECT p.batch_id, p.n_lines, coalesce(e.n_valid, 0) AS n_valid,
        (coalesce(e.n_examples, 0) * 80) // 100 AS n_train,
        coalesce(e.n_examples, 0) - (coalesce(e.n_examples, 0) * 80) // 100 AS n_test
 FROM per p LEFT JOIN ex e USING (batch_id)"""
+
+SORTED_FEED_SQL = """WITH once AS (
+  SELECT line_id, arg_min(line, arrived_at) AS line FROM feed_lines GROUP BY line_id
+), timed AS (
+  SELECT line_id, line, CASE WHEN regexp_full_match(string_split(line, ',')[2], '[+-]?[0-9]+')
+    THEN TRY_CAST(string_split(line, ',')[2] AS BIGINT) END AS unixtime FROM once
+)
+SELECT row_number() OVER (ORDER BY unixtime NULLS LAST, line_id) AS pos, line_id, unixtime, line FROM timed"""
