@@ -27,12 +27,19 @@ SEEDS = 2048
 HIGH_COSINE = 0.5
 # Products of whole numbers up to here are exact in double precision.
 EXACT = float(1 << 53)
+# Scores are held to this range; larger components count as LARGEST.
+LONG, LARGEST = np.iinfo(np.int64), 1e150
+# Pairs whose products are worked out at once beyond double precision.
+PAIRS_AT_ONCE = 1 << 16
 SCORES = "query_id long, vec_id long, score long"
 
 
 def whole_numbers(scale: int):
     """Components times ``scale``, rounded down."""
-    return lambda x: np.floor(scale * x)
+    def change(x: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.clip(np.floor(scale * x), -LARGEST, LARGEST)
+    return change
 
 
 def top_products(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64,
@@ -46,7 +53,7 @@ def top_products(vectors: DataFrame, is_query: str, k: int = 20, scale: int = 64
 
     Null ids or vectors, and null or non-finite components, take no part;
     vectors of another dimension aren't compared; repeated rows count once.
-    Scores must stay below 2**53.
+    Scores are exact; those beyond the range of a long count as its nearest end.
     """
     spark = vectors.sparkSession
     with temporary_cuts(spark):
@@ -89,11 +96,12 @@ def _first_thresholds(seeds: pd.DataFrame, k: int):
         ids, same = rows["id"].to_numpy(), seeds[seeds["dim"] == key[0]]
         least = np.full(len(q), -np.inf)
         if len(same) > k:
-            scores = q @ matrix(same["packed"]).T
+            scores = q @ matrix(same["packed"]).T - _error(q.shape[1], length, same["length"].to_numpy())
             scores[ids[:, None] == same["id"].to_numpy()[None, :]] = -np.inf
             # A seed may be stored twice under one id: only different ids count.
             if same["id"].is_unique:
-                least = np.partition(scores, -k, axis=1)[:, -k]
+                # All scores beyond a long are ties.
+                least = np.minimum(np.partition(scores, -k, axis=1)[:, -k], np.nextafter(2.0 ** 63, 0))
         reach = np.where(length > 0, least / np.maximum(length, 1e-9), np.where(least > 0, np.inf, -np.inf)).min()
         return pd.DataFrame([(key[1], key[0], ids.tobytes(), q.tobytes(), length.tobytes(), least.tobytes(),
                               float(reach) * (1 - 1e-9) if reach > 0 else -1.0)],
@@ -129,33 +137,64 @@ def _search_block(block, buckets: pd.DataFrame, k: int) -> pd.DataFrame:
         row, col, score = _pairs_above(q[active], length[active], least[active], c, lengths)
         other = ids[active][row] != vec_ids[col]
         fresh = pd.DataFrame({"query_id": ids[active][row][other], "vec_id": vec_ids[col][other],
-                              "score": score[other].astype(np.int64)})
+                              "score": score[other]})
         best = (pd.concat([best, fresh]).drop_duplicates().sort_values(["query_id", "score", "vec_id"],
                                                                       ascending=[True, False, True])
                 .groupby("query_id", sort=False).head(k))
         full = best.groupby("query_id")["score"].agg(["size", "min"])
-        full = full[full["size"] == k]["min"]
+        full = full[full["size"] == k]["min"].astype(float)
+        # A long may have been rounded up.
+        full = full.where(full.abs() < EXACT, np.nextafter(full, -np.inf))
         least = np.maximum(least, full.reindex(ids).fillna(-np.inf).to_numpy())
     return best
 
 
+def _error(dim: int, length: np.ndarray, lengths: np.ndarray) -> np.ndarray | float:
+    """How far products in double precision may be off, for every pair of vectors of these lengths."""
+    if not len(length) or not len(lengths) or length.max() * lengths.max() < EXACT / 2:
+        return 0.0
+    reach = np.outer(length, lengths)
+    return np.where(reach < EXACT / 2, 0.0, reach * dim * 2.0 ** -51)
+
+
 def _pairs_above(q: np.ndarray, length: np.ndarray, least: np.ndarray, c: np.ndarray,
                  lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All (query, candidate, product) whose product reaches the query's threshold."""
-    if length.max() * lengths[0] >= EXACT:
-        raise ValueError("inner products exceed 2**53; use a smaller scale")
+    """All (query, candidate, product) whose product may reach the query's threshold."""
     cosine = least / np.maximum(length * lengths[0], 1e-9)
     # Candidates are sorted by length: none after the last that any query can use.
-    c = c[: int(np.count_nonzero(lengths * (1 + 1e-9) >= np.min(least / np.maximum(length, 1e-9))))]
+    n = int(np.count_nonzero(lengths * (1 + 1e-9) >= np.min(least / np.maximum(length, 1e-9))))
+    c, lengths = c[:n], lengths[:n]
+    error = _error(q.shape[1], length, lengths)
     if np.median(cosine) < HIGH_COSINE:
         scores = q @ c.T
-        row, col = np.nonzero(scores >= least[:, None])
-        return row, col, scores[row, col]
-    # The coordinates in which these queries are largest, and bounds for the others.
-    order = np.argsort(-np.square(q).sum(axis=0))
-    first, rest = order[: max(1, len(order) // 4)], order[max(1, len(order) // 4):]
-    bound = q[:, first] @ c[:, first].T + np.outer(np.linalg.norm(q[:, rest], axis=1), np.linalg.norm(c[:, rest], axis=1))
-    row, col = np.nonzero(bound * (1 + 1e-9) + 1e-6 >= least[:, None])
-    score = np.einsum("ij,ij->i", q[row], c[col])
+        row, col = np.nonzero(scores + error >= least[:, None])
+        score = scores[row, col]
+    else:
+        # The coordinates in which these queries are largest, and bounds for the others.
+        order = np.argsort(-np.square(q).sum(axis=0))
+        first, rest = order[: max(1, len(order) // 4)], order[max(1, len(order) // 4):]
+        bound = q[:, first] @ c[:, first].T + np.outer(np.linalg.norm(q[:, rest], axis=1), np.linalg.norm(c[:, rest], axis=1))
+        row, col = np.nonzero(bound * (1 + 1e-9) + error + 1e-6 >= least[:, None])
+        score = np.einsum("ij,ij->i", q[row], c[col])
+    if np.ndim(error):
+        return row, col, _exact_products(q, c, row, col, score, error[row, col])
     keep = score >= least[row]
-    return row[keep], col[keep], score[keep]
+    return row[keep], col[keep], score[keep].astype(np.int64)
+
+
+def _exact_products(q: np.ndarray, c: np.ndarray, row: np.ndarray, col: np.ndarray,
+                    score: np.ndarray, error: np.ndarray) -> np.ndarray:
+    """Products of the pairs as whole numbers, from their values in double precision."""
+    top = 2.0 ** 63
+    exact = np.where(score > 0, LONG.max, LONG.min)
+    exact[error == 0] = score[error == 0]
+    small = [np.abs(x).max(axis=1, initial=0) < top for x in (q, c)]
+    fits = small[0][row] & small[1][col] & (np.abs(score) + error < top)
+    whole = np.flatnonzero(fits & (error > 0))
+    for i in np.split(whole, range(PAIRS_AT_ONCE, len(whole), PAIRS_AT_ONCE)):
+        # Whole numbers wrap around at 2**64, so a sum that fits is right whatever its parts.
+        exact[i] = np.einsum("ij,ij->i", q[row[i]].astype(np.int64), c[col[i]].astype(np.int64))
+    for i in np.flatnonzero(~fits & (error > 0) & (np.abs(score) - error < top)):
+        product = sum(int(x) * int(y) for x, y in zip(q[row[i]], c[col[i]]))
+        exact[i] = min(max(product, LONG.min), LONG.max)
+    return exact
