@@ -15,6 +15,9 @@ from rulegrove.llm.columns import Shielded
 # A sentence with the white space after it; together they are the whole text.
 SENTENCE = r"(?s).+?(?:[.!?]+(?=\s)\s*|\n\s*|\z)"
 ADDED = ("n_sentences", "n_removed", "first_seen_in")
+# At most FREQUENT runs can each make up more than 1/FREQUENT of all repeated
+# ones; the documents that hold such a run are spread over PARTS tasks.
+FREQUENT, PARTS = 1000, 64
 
 
 def sentences(text: Column) -> Column:
@@ -52,9 +55,16 @@ def drop_repeated_passages(docs: DataFrame, run: int = 12, least_chars: int = 60
         .select("id", "text_key", "run.*"))
     with temporary_cuts(spark):
         repeated = cut_lineage(runs.groupBy("h", "g").agg(F.count("*").alias("times"), F.min("id").alias("first_id"))
-                               .where("times > 1").drop("times"))
+                               .where("times > 1"))
+        all_times = repeated.agg(F.sum("times")).first()[0] or 0
+        frequent = F.col("times") * FREQUENT > all_times
+        part = F.pmod(F.xxhash64("id", "text_key"), F.lit(PARTS)).cast("int")
+        spread = (runs.join(F.broadcast(repeated.where(frequent).select("h", "g", F.lit(True).alias("frequent"))),
+                            ["h", "g"], "left").withColumn("part", F.when(F.col("frequent"), part).otherwise(0)))
+        copies = repeated.withColumn("part", F.explode(F.sequence(
+            F.lit(0), F.when(frequent, PARTS - 1).otherwise(0)))).drop("times")
         in_document = Window.partitionBy("id", "text_key", "h", "g").orderBy("at")
-        later = (runs.join(repeated, ["h", "g"]).withColumn("nth", F.row_number().over(in_document))
+        later = (spread.join(copies, ["h", "g", "part"]).withColumn("nth", F.row_number().over(in_document))
                  .where((F.col("nth") > 1) | ~F.coalesce(F.col("id") == F.col("first_id"), F.col("first_id").isNull())))
         marks = cut_lineage(later.groupBy("id", "text_key").agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set(
