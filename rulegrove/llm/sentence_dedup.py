@@ -54,6 +54,7 @@ def drop_repeated_passages(docs: DataFrame, run: int = 12, least_chars: int = 60
         .select("id", "text_key", F.explode(_runs(run, least_chars, long_sentence)).alias("run"))
         .select("id", "text_key", "run.*"))
     with temporary_cuts(spark):
+        runs = cut_lineage(runs)
         repeated = cut_lineage(runs.groupBy("h", "g").agg(F.count("*").alias("times"), F.min("id").alias("first_id"))
                                .where("times > 1"))
         all_times = repeated.agg(F.sum("times")).first()[0] or 0
