@@ -45,8 +45,8 @@ def mix_sources(docs: DataFrame, max_repeats: float = 2.0, target_entropy: float
 
     A null source is a source of its own; null and empty texts count one
     token; repeated rows are drawn like others; no rows give no rows.  Input
-    columns named like an added one are replaced.  A budget that is too large
-    for ``max_repeats`` at exponent 1 repeats all sources alike.
+    columns named like an added one are replaced.  A budget that can't be met
+    within ``max_repeats`` passes over all sources is an error.
     """
     shielded = Shielded(docs)
     sized = shielded.frame.withColumn("tokens", token_count(shielded["text"]))
@@ -106,6 +106,8 @@ def find_exponent(shares: DataFrame, max_repeats: float, target_entropy: float |
         # The figure falls as the exponent grows: keep the part where it crosses the limit.
         first = next((i for i, x in enumerate(found) if x <= limit), None)
         if first is None:
+            if target_entropy is None and found[-1] > max_repeats * (1 + 1e-9):
+                raise ValueError(f"the budget needs {found[-1]:.3g} passes over the sources, more than {max_repeats}")
             return high
         if first == 0:
             return low
