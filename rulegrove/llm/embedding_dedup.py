@@ -1,10 +1,10 @@
-"""Near-duplicate vectors by cosine, compared within cells of similar vectors.
+"""Near-duplicate vectors by cosine, compared in blocks of similar vectors.
 
-Spherical k-means on a bounded sample places the cells' centres.  Every vector
-belongs to the cell of its nearest centre and also visits those cells from
-which a near vector could have been parted by a border.  Within a cell, blocks
-of vectors are compared by matrix products; only counts and a few links per
-vector leave a block, never all pairs.
+Spherical k-means on a bounded sample places the cells' centres, and every vector
+belongs to the cell of its nearest centre.  Each cell is stored as blocks of vectors.
+Two blocks meet unless their directions and widths rule out a near pair, and are
+then compared by a matrix product.  A vector is stored once however many others it
+meets; only counts and a few links per vector leave a pair of blocks, never all pairs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from rulegrove.lineage import cut_lineage, temporary_cuts
 from rulegrove.llm.columns import Shielded, hash_bucket, unit_hash
@@ -22,19 +23,22 @@ from rulegrove.llm.vectors import matrix, pack_vectors
 
 # Vectors to a cell on average, most cells, and vectors that place each centre.
 CELL_ROWS, MOST_CELLS, SAMPLE_PER_CELL = 1024, 2048, 32
-# Vectors of a cell that one task compares with as many others.
-BLOCK_ROWS = 1024
-# Room for rounding when a vector's distance from a border is compared.
+# Most vectors of a block, and components in all of them; long vectors make smaller blocks.
+BLOCK_ROWS, BLOCK_COMPONENTS = 1024, 1 << 18
+# Blocks that a task holds at once, and groups of blocks that small inputs are spread over.
+BLOCKS_AT_ONCE, SPREAD = 64, 12
+# Similarities to centres that are held at once.
+PRODUCTS_AT_ONCE = 1 << 22
+# Room for rounding when angles are compared.
 ROUNDING = 1e-5
+BLOCK = "dim int, block long, middle array<double>, width double, ids binary, copies binary, packed binary"
 ADDED = ("n_links", "component_id", "kept")
 
 
-def unit_vector(x: np.ndarray) -> np.ndarray | None:
-    largest = np.abs(x).max()
-    if largest == 0:
-        return None
-    x = x / largest
-    return x / np.sqrt(x @ x)
+def unit_rows(x: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1, in double precision."""
+    x = x / np.abs(x).max(axis=1, keepdims=True).astype(float)
+    return x / np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
 
 
 def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str = "vec_id",
@@ -53,26 +57,25 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column:
     """
     spark = vectors.sparkSession
     shielded = Shielded(vectors)
+    # Single precision is stored as such, which takes half the room.
+    kind = np.float32 if vectors.schema[vector_column].dataType == ArrayType(FloatType()) else np.float64
+    packed = (pack_vectors(vectors, id_column, vector_column, lambda x: x.astype(kind) if x.any() else None)
+              .drop("length").withColumn("key", F.unhex(F.md5("packed"))))
     with temporary_cuts(spark):
-        packed = cut_lineage(pack_vectors(vectors, id_column, vector_column, unit_vector).drop("length")
-                             .withColumn("key", F.unhex(F.md5("packed"))))
         distinct = cut_lineage(packed.groupBy("dim", "key").agg(
             F.min("id").alias("id"), F.count("*").alias("copies"), F.any_value("packed").alias("packed")))
-        dims = [r[0] for r in distinct.select("dim").distinct().collect()]
-        centres = {d: _fit_centres(distinct.where(F.col("dim") == d), seed) for d in dims}
-        placed = cut_lineage(_placed(distinct, centres, least_cosine))
-        sizes = placed.groupBy("dim", "cell").agg(
-            F.ceil(F.count_if("home") / BLOCK_ROWS).alias("home_parts"),
-            F.ceil(F.count_if(~F.col("home")) / BLOCK_ROWS).alias("visitor_parts"))
-        # Parts of a cell's own vectors meet all parts, those of visitors only the cell's own.
-        own, visiting = F.col("home_parts"), F.col("visitor_parts")
-        blocks = (placed.join(sizes.where("home_parts > 0"), ["dim", "cell"])
-                  .withColumn("part", F.when(F.col("home"), hash_bucket(seed, own, F.col("id")))
-                              .otherwise(own + hash_bucket(seed, F.greatest(visiting, F.lit(1)), F.col("id"))))
-                  .withColumn("other", F.explode(F.sequence(
-                      F.lit(0).cast("long"), own - 1 + F.when(F.col("home"), visiting).otherwise(0))))
-                  .groupBy("dim", "cell", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
-        found = cut_lineage(blocks.applyInPandas(_compare(least_cosine), "id long, links long, linked_to long"))
+        centres = {dim: _fit_centres(distinct.where(F.col("dim") == dim), n, kind, seed)
+                   for dim, n in distinct.groupBy("dim").count().collect()}
+        placed = _placed(distinct, centres, kind)
+        most = F.greatest(F.lit(1), F.least(F.lit(BLOCK_ROWS), F.floor(BLOCK_COMPONENTS / F.col("dim"))))
+        sizes = cut_lineage(placed.groupBy("dim", "cell").agg(F.count("*").alias("n"))
+                            .select("dim", "cell", F.ceil(F.col("n") / most).alias("parts")))
+        blocks = cut_lineage(placed.join(F.broadcast(sizes), ["dim", "cell"])
+                             .groupBy("dim", "cell", hash_bucket(seed, F.col("parts"), F.col("key")).alias("part"))
+                             .applyInPandas(_block(kind), BLOCK))
+        n_blocks = sizes.agg(F.sum("parts")).first()[0] or 1
+        found = cut_lineage(_pairs_of_blocks(blocks, n_blocks, least_cosine).mapInPandas(
+            _compare(least_cosine, kind), "id long, links long, linked_to long"))
         components = connected_components(found.select("id", "linked_to"))
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
         groups = (distinct.select("key", "id", "copies").join(links, "id", "left")
@@ -90,14 +93,20 @@ def find_near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column:
                     component.alias("component_id"), F.coalesce(component == key, F.lit(True)).alias("kept")))
 
 
-def _fit_centres(distinct: DataFrame, seed: int) -> np.ndarray:
-    """Spherical k-means on at most MOST_CELLS times SAMPLE_PER_CELL vectors."""
-    n_cells = min(MOST_CELLS, max(1, -(-distinct.count() // CELL_ROWS)))
+def _nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The number of each row's nearest centre."""
+    step = max(1, PRODUCTS_AT_ONCE // len(centres))
+    return np.concatenate([np.argmax(x[i:i + step] @ centres.T, axis=1) for i in range(0, len(x), step)])
+
+
+def _fit_centres(distinct: DataFrame, n: int, kind: type, seed: int) -> np.ndarray:
+    """Spherical k-means on at most MOST_CELLS times SAMPLE_PER_CELL of ``n`` vectors."""
+    n_cells = min(MOST_CELLS, -(-n // CELL_ROWS))
     rows = distinct.orderBy(unit_hash(seed, F.col("id")), "id").limit(n_cells * SAMPLE_PER_CELL).select("packed").toPandas()
-    x = matrix(rows["packed"])
+    x = unit_rows(matrix(rows["packed"], kind))
     centres = x[:n_cells].copy()
     for _ in range(8):
-        nearest = np.argmax(x @ centres.T, axis=1)
+        nearest = _nearest(x, centres)
         for cell in np.unique(nearest):
             middle = x[nearest == cell].sum(axis=0)
             if np.any(middle):
@@ -105,49 +114,87 @@ def _fit_centres(distinct: DataFrame, seed: int) -> np.ndarray:
     return centres
 
 
-def _placed(distinct: DataFrame, centres: dict[int, np.ndarray], least_cosine: float) -> DataFrame:
-    """Rows (dim, cell, home, id, copies, packed): a vector's own cell and those that it visits."""
+def _placed(distinct: DataFrame, centres: dict[int, np.ndarray], kind: type) -> DataFrame:
+    """Every vector with the ``cell`` of its nearest centre."""
     shared = distinct.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for dim, rows in batch.groupby("dim"):
-                c = shared.value[dim]
-                near = matrix(rows["packed"]) @ c.T
-                home = np.argmax(near, axis=1)
-                apart = np.sqrt(np.maximum(2 - 2 * c @ c.T, 0))
-                # A vector with a near one beyond a border is no farther from it than the sine of their angle.
-                step = np.sqrt(1 - max(least_cosine, 0.0) ** 2)
-                lead = near[np.arange(len(rows)), home][:, None] - near
-                # One side of each border is enough: the vector of the later cell visits the earlier one.
-                visits = (lead <= step * apart[home] + ROUNDING) & (np.arange(len(c))[None, :] < home[:, None])
-                visits[np.arange(len(rows)), home] = True
-                row, cell = np.nonzero(visits)
-                out = rows.iloc[row][["dim", "id", "copies", "packed"]]
-                yield out.assign(cell=cell, home=home[row] == cell)
-
-    return distinct.select("dim", "id", "copies", "packed").mapInPandas(
-        place, "dim int, cell long, home boolean, id long, copies long, packed binary")
-
-
-def _compare(least_cosine: float):
-    """Links between two parts of a cell, or within one."""
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        x, ids, copies = matrix(rows["packed"]), rows["id"].to_numpy(), rows["copies"].to_numpy()
-        if key[2] == key[3]:
-            linked = x @ x.T >= least_cosine
+                yield rows.assign(cell=_nearest(unit_rows(matrix(rows["packed"], kind)), shared.value[dim]))
+
+    return distinct.mapInPandas(place, "dim int, key binary, id long, copies long, packed binary, cell long")
+
+
+def _block(kind: type):
+    """One row for all vectors of a part of a cell, with their mean direction and the widest angle to it."""
+    def block(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        x = unit_rows(matrix(rows["packed"], kind))
+        middle = x.sum(axis=0)
+        middle = middle / np.linalg.norm(middle) if np.any(middle) else x[0]
+        return pd.DataFrame({
+            "dim": [key[0]], "block": [key[1] << 32 | key[2]], "middle": [middle],
+            "width": [np.arccos(np.clip((x @ middle).min(), -1, 1))], "ids": [rows["id"].to_numpy().tobytes()],
+            "copies": [rows["copies"].to_numpy().tobytes()], "packed": [b"".join(rows["packed"])]})
+    return block
+
+
+def _pairs_of_blocks(blocks: DataFrame, n_blocks: int, least_cosine: float) -> DataFrame:
+    """Each pair of blocks that may hold a near pair, and each block with itself."""
+    groups = max(-(-n_blocks // BLOCKS_AT_ONCE), min(SPREAD, -(-n_blocks // 4)))
+    dealt = blocks.repartition(groups)
+    low, high = (dealt.select([F.col(c).alias(f"{side}_{c}") for c in blocks.columns]) for side in ("low", "high"))
+
+    def angle(a: Column, b: Column) -> Column:
+        product = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+        return F.acos(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product)))
+
+    widest = F.col("low_width") + F.col("high_width") + float(np.arccos(np.clip(least_cosine, -1, 1))) + ROUNDING
+    # As a range, since joining by equal dimensions would send all blocks to one task.
+    same_dim = F.col("low_dim").between(F.col("high_dim"), F.col("high_dim"))
+    return low.join(high.hint("shuffle_replicate_nl"), same_dim & (F.col("low_block") <= F.col("high_block"))
+                    & (angle(F.col("low_middle"), F.col("high_middle")) <= widest))
+
+
+def _compare(least_cosine: float, kind: type):
+    """Links between two blocks, or within one."""
+    def links(pair) -> pd.DataFrame:
+        dim, same = pair.low_dim, pair.low_block == pair.high_block
+        x, y = (unit_rows(np.frombuffer(v, kind).reshape(-1, dim)) for v in (pair.low_packed, pair.high_packed))
+        rows, columns, linked = near_pairs(x, y, least_cosine)
+        ids, copies = ([np.frombuffer(v, np.int64)[some] for v, some in ((a, rows), (b, columns))]
+                       for a, b in ((pair.low_ids, pair.high_ids), (pair.low_copies, pair.high_copies)))
+        if same:
+            # Every vector is near itself, so rows and columns are the same.
             np.fill_diagonal(linked, False)
+            ids, copies = ids[0], copies[0]
         else:
-            low = rows["part"].to_numpy() == key[2]
-            linked = np.zeros((len(x), len(x)), bool)
-            linked[np.ix_(low, ~low)] = x[low] @ x[~low].T >= least_cosine
-            linked |= linked.T
+            n, ids, copies = len(rows), np.concatenate(ids), np.concatenate(copies)
+            both = np.zeros((len(ids), len(ids)), bool)
+            both[:n, n:], both[n:, :n] = linked, linked.T
+            linked = both
         some = np.flatnonzero(linked.any(axis=1))
         linked, ids = linked[np.ix_(some, some)], ids[some]
         return pd.DataFrame({"id": ids, "links": linked @ copies[some], "linked_to": smallest_reachable(linked, ids)})
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for pair in batch.itertuples():
+                yield links(pair)
     return compare
 
 
+def near_pairs(x: np.ndarray, y: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of ``x`` and of ``y`` that may have near ones in the other, and which of them are near.
+
+    A product in single precision finds the rows; what counts is the one in double precision.
+    """
+    room = (x.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    near = x.astype(np.float32) @ y.astype(np.float32).T >= least_cosine - room
+    rows, columns = np.flatnonzero(near.any(axis=1)), np.flatnonzero(near.any(axis=0))
+    return rows, columns, x[rows] @ y[columns].T >= least_cosine
+
+
 def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """The smallest id that each row of a symmetric matrix of links can reach."""
     reached = ids.copy()

@@ -33,6 +33,6 @@ def pack_vectors(df: DataFrame, id_column: str, vector_column: str,
             .where("id is not null").mapInPandas(pack, "id long, dim int, length double, packed binary"))
 
 
-def matrix(packed: pd.Series) -> np.ndarray:
+def matrix(packed: pd.Series, kind: type = float) -> np.ndarray:
     """The packed rows of one dimension as a matrix."""
-    return np.frombuffer(b"".join(packed), dtype=float).reshape(len(packed), -1)
+    return np.frombuffer(b"".join(packed), dtype=kind).reshape(len(packed), -1)
