@@ -84,7 +84,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 50_000, d
             return ToxicityModel()
         part = {c: min(1.0, most_texts / n) for c, n in sizes.items()}
         chosen = known.where(unit_hash(seed, F.col("doc_id")) < F.when(F.col("toxic") == 1, part[1]).otherwise(part[0]))
-        texts = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn(
+        # The chosen ids are few, so they go to the texts: no text is shuffled.
+        texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn(
             "calibrate", unit_hash(seed + 1, F.col("doc_id")) < CALIBRATION)
         counts = cut_lineage(_counts(texts))
         # The scale is set on texts that the counts don't hold; then all are counted.
