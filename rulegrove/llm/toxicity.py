@@ -30,6 +30,8 @@ WORD = re.compile(r"[^\W\d_]+")
 CLASSES = ("ordinary", "toxic")
 # Taken off every count of the smaller class.
 DISCOUNT = 3.0
+# Most of a class's counts that the discount may take; beyond that it is halved, as in small corpora.
+MOST_BACKOFF = 0.9
 # Share of the training texts that set the scale of the scores, by counts of the others.
 CALIBRATION = 0.3
 # The scale is fitted to how many texts have each evidence, in steps of this size.
@@ -137,12 +139,15 @@ def _ratios(counts: DataFrame, discount: float) -> ToxicityModel:
 def equal_backoff(spread: list[np.ndarray], discount: float) -> list[float]:
     """A discount for each class, none below ``discount``, that leave both the same share of backoff.
 
-    ``spread`` holds rows of (count, words with that count).
+    ``spread`` holds rows of (count, words with that count).  Where ``discount`` would
+    take nearly all of a class, so that no word could speak for a side, a smaller one holds.
     """
     def share(rows: np.ndarray, d: float) -> float:
         return float((np.minimum(rows[:, 0], d) * rows[:, 1]).sum() / (rows[:, 0] * rows[:, 1]).sum())
 
-    aim, found = max(share(rows, discount) for rows in spread), []
+    while (aim := max(share(rows, discount) for rows in spread)) > MOST_BACKOFF:
+        discount /= 2
+    found = []
     for rows in spread:
         low, high = discount, max(discount, float(rows[:, 0].max()))
         for _ in range(60):
@@ -155,7 +160,8 @@ def equal_backoff(spread: list[np.ndarray], discount: float) -> list[float]:
 def _calibrated(model: ToxicityModel, texts: DataFrame, part: dict[int, float]) -> ToxicityModel:
     """Set slope and offset by logistic regression on texts that the counts don't hold.
 
-    ``part`` is the share of each class's texts that were chosen.
+    ``part`` is the share of each class's texts that were chosen.  Without texts of
+    both classes the model stays as it is.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -165,6 +171,8 @@ def _calibrated(model: ToxicityModel, texts: DataFrame, part: dict[int, float])
 
     found = (texts.select("text", "toxic").mapInPandas(measure, "x double, toxic int")
              .groupBy((F.round(F.col("x") / EVIDENCE_STEP) * EVIDENCE_STEP).alias("x"), "toxic").count().toPandas())
+    if found["toxic"].nunique() < 2:
+        return model
     times = found["count"] / found["toxic"].map(part)
     slope, offset = fit_logistic(found["x"].to_numpy(float), found["toxic"].to_numpy(float), times.to_numpy(float))
     return replace(model, slope=slope, offset=offset)
