@@ -28,7 +28,7 @@ from rulegrove.llm.columns import Shielded
 from rulegrove.llm.remembered import Remembered
 
 # Words whose ids each Python worker remembers.
-REMEMBERED = 700_000
+REMEMBERED = 200_000
 # Words by which a tokenizer shows how it treats capitals, marks and letters beyond ASCII.
 SAMPLES = ("word", "Another", "WORDS.", "ends,", "Ärgerlich", "déjà.", "straße")
 BYTE_LETTERS = byte_letters()
@@ -146,7 +146,8 @@ def _cut_into_pieces(path: str, capacity: int, end_id: int, text_column: str, ot
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokens, part = tokenizer_at(path), TaskContext.get().partitionId()
         seen, end = np.zeros(capacity + 1, np.int64), np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        # Few texts at a time, so that a task never holds the ids of a whole batch.
+        for batch in (whole.iloc[i:i + TEXTS_AT_ONCE] for whole in batches for i in range(0, len(whole), TEXTS_AT_ONCE)):
             rows, found = [], []
             for row, packed in enumerate(tokens.ids(batch[text_column])):
                 ids = np.frombuffer(packed + end, dtype="<u4")
