@@ -13,12 +13,15 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
+from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
@@ -27,14 +30,16 @@ from rulegrove.llm.byte_letters import byte_letters
 from rulegrove.llm.columns import Shielded
 from rulegrove.llm.remembered import Remembered
 
-# Words whose ids each Python worker remembers.
+# Words, or parts of them, whose ids each Python worker remembers.
 REMEMBERED = 200_000
 # Words by which a tokenizer shows how it treats capitals, marks and letters beyond ASCII.
-SAMPLES = ("word", "Another", "WORDS.", "ends,", "Ärgerlich", "déjà.", "straße")
+SAMPLES = ("word", "Another", "WORDS.", "Ärgerlich", "déjà.", "straße", "what?!", *(f"ends{mark}" for mark in punctuation))
 BYTE_LETTERS = byte_letters()
-# Python's split() takes these separators for white space; tokenizers give them ids.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-WORD = re.compile(r"[\S\x1c-\x1f]+")
+# White space as tokenizers see it; the separators U+001C to U+001F have ids.
+SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+LATIN = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]"
+# Beyond Latin-1 an accent may stand alone, and some letters take it in only as capitals or only as small ones.
+BEYOND_LATIN = r"[^\x00-\x{ff}]"
 TEXTS_AT_ONCE = 500
 PIECE = "piece int, start long, length long, ids_crc32 long, part long, nth long"
 ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
@@ -43,54 +48,67 @@ ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset"
 class WordTokenizer:
     """Ids of whole texts from a tokenizer that never joins words across white space.
 
-    Every word is tokenized once and its ids are remembered, packed as
-    little-endian 32-bit numbers; white space itself has no id.
+    Ids are packed as little-endian 32-bit numbers; white space itself has
+    none.  Ids of words are remembered; where the tokenizer allows it, words
+    that differ only in capitals or in the marks behind them share their ids.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.known = Remembered(self._tokenize, REMEMBERED)
-        self.marks = {mark: self._packed(self.tokenizer.encode(mark, add_special_tokens=False).ids) for mark in ("", ".", ",")}
-        # Plain words can go straight to the model if that gives what the whole tokenizer gives.
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Added tokens are found by their exact spelling, so their marks stay and no capitals turn into one.
+        marks = "".join(mark for mark in punctuation if not any(mark in token for token in added))
+        self.marks_behind = rf"({LATIN})([{re.escape(marks)}]+)(\s|$)"
+        self.keeps_capitals = "|".join([BEYOND_LATIN, *(f"(?i:{re.escape(token)})" for token in added)])
+        # Letters can go straight to the model, and marks by themselves, if that gives what the whole tokenizer gives.
+        self.direct = bool(marks)
         whole = self.tokenizer.encode_batch(list(SAMPLES), add_special_tokens=False)
-        self.direct = all(self._plain(word) == self._packed(found.ids) for word, found in zip(SAMPLES, whole))
+        parts = self._words(SAMPLES).to_pylist()
+        self.direct &= all(b"".join(self._tokenize(some)) == self._packed(found.ids) for some, found in zip(parts, whole))
 
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
         return array("I", ids).tobytes()
 
-    def _plain(self, word: str) -> bytes | None:
-        """The ids of a word of Latin letters, a mark behind it included; None for other words."""
-        mark = word[-1] if word[-1] in ".," else ""
-        letters = word[:-1] if mark else word
-        if not letters.isalpha() or max(letters) > "\xff":
-            return None
+    def _letters(self, letters: str) -> bytes:
+        """The ids of Latin letters."""
         letters = letters.lower()
         if not letters.isascii():
             letters = "".join(map(BYTE_LETTERS.__getitem__, letters.encode()))
-        return self._packed([token.id for token in self.tokenizer.model.tokenize(letters)]) + self.marks[mark]
+        return self._packed([token.id for token in self.model.tokenize(letters)])
 
-    def _tokenize(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._plain, words)) if self.direct else [None] * len(words)
+    def _tokenize(self, words: Sequence[str]) -> list[bytes]:
+        found = [self._letters(word) if self.direct and word.isalpha() and (word.isascii() or max(word) <= "\xff") else None
+                 for word in words]
         others = [i for i, ids in enumerate(found) if ids is None]
         for i, whole in zip(others, self.tokenizer.encode_batch([words[i] for i in others], add_special_tokens=False)):
             found[i] = self._packed(whole.ids)
         return found
 
+    def _words(self, texts: Sequence[str]) -> pa.Array:
+        """The texts cut at the white space that has no id, and where that changes no id before the marks that end a word."""
+        texts = pa.array(texts, pa.large_string())
+        if self.direct:
+            texts = pc.replace_substring_regex(texts, self.marks_behind, r"\1 \2\3")
+            texts = pc.if_else(pc.match_substring_regex(texts, self.keeps_capitals), texts, pc.utf8_lower(texts))
+        return pc.split_pattern_regex(texts, SPACE)
+
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of each text; new words are tokenized for many texts at once."""
+        """The ids of each text; each different word of many texts is looked up once."""
         texts = iter(texts)
-        while some := [_words(t or "") for t in islice(texts, TEXTS_AT_ONCE)]:
-            known = self.known.of(set().union(*some))
-            for text in some:
-                yield b"".join(map(known.__getitem__, text))
-
-
-def _words(text: str) -> list[str]:
-    """The text cut at the white space that has no id."""
-    return WORD.findall(text) if SEPARATORS.search(text) else text.split()
+        while some := [t or "" for t in islice(texts, TEXTS_AT_ONCE)]:
+            words = self._words(some)
+            different = words.flatten().dictionary_encode()
+            spelled = different.dictionary.to_numpy(zero_copy_only=False).tolist()
+            known = self.known.of(set(spelled))
+            found = list(map(known.__getitem__, spelled))
+            numbers, ends = different.indices.to_numpy(), words.offsets.to_numpy()
+            for start, end in pairwise(ends):
+                yield b"".join(map(found.__getitem__, numbers[start:end].tolist()))
 
 
 @lru_cache(maxsize=1)
