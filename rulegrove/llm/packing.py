@@ -31,16 +31,18 @@ from rulegrove.llm.columns import Shielded
 from rulegrove.llm.remembered import Remembered
 
 # Words, or parts of them, whose ids each Python worker remembers.
-REMEMBERED = 200_000
+REMEMBERED = 400_000
 # Words by which a tokenizer shows how it treats capitals, marks and letters beyond ASCII.
 SAMPLES = ("word", "Another", "WORDS.", "Ärgerlich", "déjà.", "straße", "what?!", *(f"ends{mark}" for mark in punctuation))
 BYTE_LETTERS = byte_letters()
-# White space as tokenizers see it; the separators U+001C to U+001F have ids.
+# White space as tokenizers see it; the separators U+001C to U+001F have ids, though Arrow counts them as white space.
+SEPARATORS = r"[\x1c-\x1f]"
 SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 LATIN = r"[A-Za-z\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{ff}]"
 # Beyond Latin-1 an accent may stand alone, and some letters take it in only as capitals or only as small ones.
 BEYOND_LATIN = r"[^\x00-\x{ff}]"
-TEXTS_AT_ONCE = 500
+# Texts that a task holds at once; in more of them, each different word is looked up less often.
+TEXTS_AT_ONCE = 2000
 PIECE = "piece int, start long, length long, ids_crc32 long, part long, nth long"
 ADDED = ("piece", "start", "length", "ids_crc32", "ids", "sequence_id", "offset")
 
@@ -95,7 +97,9 @@ class WordTokenizer:
         if self.direct:
             texts = pc.replace_substring_regex(texts, self.marks_behind, r"\1 \2\3")
             texts = pc.if_else(pc.match_substring_regex(texts, self.keeps_capitals), texts, pc.utf8_lower(texts))
-        return pc.split_pattern_regex(texts, SPACE)
+        if pc.any(pc.match_substring_regex(texts, SEPARATORS)).as_py():
+            return pc.split_pattern_regex(texts, SPACE)
+        return pc.utf8_split_whitespace(texts)
 
     def ids(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; each different word of many texts is looked up once."""
@@ -103,12 +107,15 @@ class WordTokenizer:
         while some := [t or "" for t in islice(texts, TEXTS_AT_ONCE)]:
             words = self._words(some)
             different = words.flatten().dictionary_encode()
-            spelled = different.dictionary.to_numpy(zero_copy_only=False).tolist()
-            known = self.known.of(set(spelled))
-            found = list(map(known.__getitem__, spelled))
-            numbers, ends = different.indices.to_numpy(), words.offsets.to_numpy()
-            for start, end in pairwise(ends):
-                yield b"".join(map(found.__getitem__, numbers[start:end].tolist()))
+            found = self.known.each(different.dictionary.to_numpy(zero_copy_only=False).tolist())
+            ids, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+            starts, numbers = np.cumsum(sizes) - sizes, different.indices.to_numpy()
+            for start, end in pairwise(words.offsets.to_numpy().tolist()):
+                own = numbers[start:end]
+                n = sizes[own]
+                # From where a word's ids go in this text to where they are stored.
+                moved = np.repeat(starts[own] - np.cumsum(n) + n, n)
+                yield ids[moved + np.arange(len(moved))].tobytes()
 
 
 @lru_cache(maxsize=1)

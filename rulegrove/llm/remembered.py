@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 
 class Remembered:
@@ -28,3 +28,12 @@ class Remembered:
         fresh = list(new - again)
         self.newer.update(zip(fresh, self.compute(fresh)))
         return self.newer
+
+    def each(self, keys: Sequence[Hashable]) -> list:
+        """The values of different ``keys``, in their order; none may be None."""
+        found = list(map(self.newer.get, keys))
+        missing = [i for i, value in enumerate(found) if value is None]
+        known = self.of({keys[i] for i in missing})
+        for i in missing:
+            found[i] = known[keys[i]]
+        return found

@@ -8,7 +8,9 @@ from array import array
 
 import pytest
 
+from rulegrove.llm import packing
 from rulegrove.llm.packing import WordTokenizer
+from rulegrove.llm.remembered import Remembered
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +33,12 @@ def test_ids_are_the_tokenizers_own(tokens):
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(5000)]
     whole = [array("I", tokens.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() for text in texts]
     assert list(tokens.ids([None, *texts])) == [b"", *whole]
+
+
+def test_words_of_a_large_vocabulary_are_remembered(tokens, monkeypatch):
+    asked = []
+    monkeypatch.setattr(tokens, "known", Remembered(lambda words: asked.extend(words) or [b"1234"] * len(words), packing.REMEMBERED))
+    texts = [" ".join(f"w{i}" for i in range(first, first + 175)) for first in range(0, 350_000, 175)]
+    for _ in range(2):
+        assert sum(map(len, tokens.ids(texts))) == 4 * 350_000
+    assert len(asked) == 350_000
