@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from rulegrove.lineage import cut_lineage, temporary_cuts
+from rulegrove.lineage import cut_lineage, rows_at_once, temporary_cuts
 from rulegrove.llm.byte_letters import byte_letters
 from rulegrove.llm.columns import Shielded
 from rulegrove.llm.remembered import Remembered
@@ -150,8 +150,9 @@ def pack_documents(docs: DataFrame, capacity: int = 4096, end_id: int = 1, token
     schema = ", ".join([*(f"{c} {shielded.frame.schema[c].dataType.simpleString()}" for c in others), PIECE,
                         *["ids array<int>"] * with_ids])
     with temporary_cuts(docs.sparkSession):
-        pieces = cut_lineage(shielded.frame.mapInPandas(
-            _cut_into_pieces(path, capacity, end_id, text_column, others, with_ids), schema), keep=True)
+        with rows_at_once(docs.sparkSession, TEXTS_AT_ONCE):
+            pieces = cut_lineage(shielded.frame.mapInPandas(
+                _cut_into_pieces(path, capacity, end_id, text_column, others, with_ids), schema), keep=True)
         # Number the pieces of each length: within the task that cut them, then by tasks.
         per_part = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
         earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

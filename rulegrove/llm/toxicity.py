@@ -62,9 +62,8 @@ class ToxicityModel:
         at = np.minimum(np.searchsorted(self.words, own), len(self.words) - 1)
         return float(np.where(self.words[at] == own, self.ratios[at], 0.0).mean())
 
-    def score(self, texts: pd.Series) -> np.ndarray:
-        x = np.array([self.evidence(t) for t in texts], dtype=float)
-        return 1 / (1 + np.exp(-np.clip(self.slope * x + self.offset, -50, 50)))
+    def score(self, text: str | None) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.slope * self.evidence(text) + self.offset, -50, 50))))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most_texts: int = 50_000, discount: float = DISCOUNT,
@@ -201,9 +200,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.score(texts))
+    # Row by row: Arrow would hold ten thousand whole texts at once, in the JVM and in Python.
+    @F.udf("double", useArrow=False)
+    def score(text: str | None) -> float:
+        return shared.value.score(text)
 
     shielded = Shielded(docs)
     return shielded.frame.withColumn("score", score(shielded[text])).select(*shielded.own(("score",)), "score")
